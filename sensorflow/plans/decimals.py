@@ -25,3 +25,14 @@ def decimal_daily_sums(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("name", F.to_date("time").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count("value").alias("n_values"),
                  F.try_sum("value").cast(DECIMAL_TYPE).alias("total")))
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+DECIMAL_AS_DOUBLE_SQL = """
+SELECT name, time, CAST(CAST(value AS VARCHAR) AS DOUBLE) AS value FROM decimal_readings"""
+
+DECIMAL_DAILY_SUMS_SQL = """
+SELECT name, CAST(time AS DATE) AS day, count(*) AS n_rows, count(value) AS n_values,
+       CAST(sum(value) AS DECIMAL(38,18)) AS total
+FROM decimal_readings GROUP BY name, CAST(time AS DATE)"""

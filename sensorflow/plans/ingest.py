@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import series as Z
 from sensorflow.plans.lines import wire_lines
+from sensorflow.plans.oracle import good_lines_cte
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import stream_table, table_path
 from sensorflow.store import IngestError, ReadingsTable
@@ -79,3 +80,37 @@ def ingested_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     table = new_table(spark, "hourly").ensure()
     stream_wire_lines(spark, folder, table)
     return Z.collect_series(table.readings(), F.date_trunc("hour", "time"), "hour")
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+
+INGEST_RESULT_CTE = good_lines_cte() + """,
+ingested AS (
+  SELECT name, time, value FROM (
+    SELECT name, time, value,
+           row_number() OVER (PARTITION BY name, time ORDER BY src DESC, seq DESC, arrived DESC, value DESC) AS rn
+    FROM good)
+  WHERE rn = 1)"""
+
+INGEST_LINE_STREAM_SQL = f"WITH {INGEST_RESULT_CTE}\nSELECT name, time, value FROM ingested"
+
+INGEST_INTO_EXISTING_SQL = f"""WITH {INGEST_RESULT_CTE}
+SELECT name, time, value FROM ingested
+UNION ALL
+SELECT s.name, s.time, s.value FROM stored_readings s
+WHERE NOT EXISTS (SELECT 1 FROM ingested i WHERE i.name = s.name AND i.time = s.time)"""
+
+ENSURE_READINGS_TABLE_SQL = "SELECT name, time, value FROM stored_readings"
+
+INGEST_FAIL_FAST_SQL = f"""WITH {INGEST_RESULT_CTE}
+SELECT name, time, value FROM ingested
+WHERE NOT EXISTS (SELECT 1 FROM judged WHERE reason IS NOT NULL)"""
+
+DECIMAL_INGEST_SQL = f"""WITH {INGEST_RESULT_CTE}
+SELECT name, time, TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)) AS value FROM ingested"""
+
+INGESTED_HOURLY_SERIES_SQL = f"""WITH {INGEST_RESULT_CTE}
+SELECT name, date_trunc('hour', time) AS hour, list(time ORDER BY time) AS times,
+       list(value ORDER BY time) AS "values"
+FROM ingested GROUP BY name, date_trunc('hour', time)"""

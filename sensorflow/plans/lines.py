@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.lines import arrival_time as arrival_ms
 from sensorflow.operators import parse as P
 from sensorflow.operators import reports as R
+from sensorflow.plans.oracle import good_lines_cte, judged_lines_cte
 from sensorflow.schemas import BAD_NUMBER, MISSING_VALUE
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
@@ -137,3 +138,90 @@ def file_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return (files.join(per_file, "src", "left")
                  .select("src", "modified_at", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                                  for c in counts]))
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+
+LINE_FIELDS_SQL = """
+SELECT src, seq, split_part(line, ',', 1) AS field0,
+       CASE WHEN strpos(line, ',') > 0 THEN split_part(line, ',', 2) END AS field1,
+       CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields
+FROM wire_lines"""
+
+VALIDATE_LINES_SQL = f"""WITH {judged_lines_cte()}
+SELECT src, seq, line, arrived, reason IS NULL AS ok, reason FROM judged"""
+
+PARSE_READINGS_SQL = f"""WITH {good_lines_cte()}
+SELECT name, time, value, src, seq FROM good"""
+
+QUARANTINE_BAD_LINES_SQL = f"""WITH {judged_lines_cte()}
+SELECT line, arrived, src, seq, reason FROM judged WHERE reason IS NOT NULL"""
+
+FLOAT32_VALUE_SQL = f"""WITH {judged_lines_cte(columns="line", timed=False)}
+SELECT DISTINCT split_part(line, ',', 2) AS text, value
+FROM judged WHERE strpos(line, ',') > 0"""
+
+ARRIVAL_TIME_SQL = """
+SELECT src, seq, arrived, date_trunc('millisecond', arrived) AS time FROM wire_lines"""
+
+EXPLODE_TOKENS_SQL = """
+WITH t AS (
+  SELECT src, seq,
+         CASE WHEN rtrim(line, ',') = '' AND line <> '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(rtrim(line, ','), ',') END AS toks
+  FROM untimed_lines)
+SELECT src, seq, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM t"""
+
+DEDUPE_REPLAYED_DELIVERIES_SQL = """
+SELECT src, seq, line, arrived FROM (
+  SELECT *, row_number() OVER (PARTITION BY src, seq ORDER BY arrived, line) AS rn FROM wire_lines)
+WHERE rn = 1"""
+
+CLOCK_JUMP_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT line, arrived, src, seq FROM wire_lines),
+p AS (SELECT src, arrived, lag(arrived) OVER (PARTITION BY src ORDER BY seq, arrived, line) AS prev FROM d)
+SELECT src, count(*) AS n_lines, count(*) FILTER (WHERE arrived < prev) AS n_back,
+       max(CASE WHEN arrived < prev THEN (epoch_us(prev) - epoch_us(arrived)) // 1000 END) AS max_back_ms
+FROM p GROUP BY src HAVING count(*) FILTER (WHERE arrived < prev) > 0"""
+
+REJECT_REASONS_BY_SOURCE_SQL = f"""WITH {judged_lines_cte()}
+SELECT src, reason, count(*) AS n FROM judged WHERE reason IS NOT NULL GROUP BY src, reason"""
+
+_DISTINCT_GOOD = "dedup AS (SELECT DISTINCT line, arrived, src, seq FROM wire_lines),\n" + good_lines_cte("dedup")
+
+RECONCILE_INGEST_SQL = f"""WITH {_DISTINCT_GOOD}
+SELECT name, count(*) AS received, count(DISTINCT time) AS stored,
+       count(*) - count(DISTINCT time) AS overwritten
+FROM good GROUP BY name"""
+
+BURST_LOSS_BY_SENSOR_DAY_SQL = f"""WITH {_DISTINCT_GOOD}
+SELECT name, CAST(time AS DATE) AS day, count(*) AS received, count(DISTINCT time) AS stored,
+       count(*) - count(DISTINCT time) AS overwritten
+FROM good GROUP BY name, CAST(time AS DATE)"""
+
+TOP_SENSORS_BY_LINES_SQL = f"""WITH {_DISTINCT_GOOD},
+r AS (SELECT name, count(*) AS received FROM good GROUP BY name)
+SELECT CAST(row_number() OVER (ORDER BY received DESC, name) AS INTEGER) AS rank, name, received
+FROM r ORDER BY received DESC, name LIMIT 10"""
+
+_WHITE_SPACE_SQL = " || ".join(f"chr({c})" for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004,
+    0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+
+NAME_VARIANT_REPORT_SQL = f"""WITH {good_lines_cte()},
+c AS (SELECT name, count(*) AS n FROM good GROUP BY name),
+n AS (SELECT name, n, lower(trim(nfc_normalize(name), {_WHITE_SPACE_SQL})) AS norm_name FROM c)
+SELECT norm_name, list(name ORDER BY name) AS spellings, CAST(sum(n) AS BIGINT) AS n_lines
+FROM n GROUP BY norm_name HAVING count(*) >= 2"""
+
+APPROX_TOP_SENSORS_SQL = f"""WITH {good_lines_cte()}
+SELECT name, count(*) AS n_est FROM good GROUP BY name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM good)"""
+
+FILE_INGEST_REPORT_SQL = f"""WITH {judged_lines_cte("untimed_lines", "src, seq, line", timed=False)}
+SELECT f.src, f.modified_at, count(j.line) AS n_lines,
+       count(j.line) FILTER (WHERE j.reason IS NULL) AS n_good,
+       count(j.line) FILTER (WHERE j.reason = 'missing_value') AS n_missing_value,
+       count(j.line) FILTER (WHERE j.reason = 'bad_number') AS n_bad_number
+FROM line_files f LEFT JOIN judged j ON f.src = j.src GROUP BY f.src, f.modified_at"""

@@ -77,3 +77,44 @@ def nonfinite_values_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(v == F.lit(float("inf")), 1)).alias("n_pos_inf"),
         F.count(F.when(v == F.lit(float("-inf")), 1)).alias("n_neg_inf"))
     return counts.filter(F.col("n_nan") + F.col("n_pos_inf") + F.col("n_neg_inf") > 0)
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+
+def last_write_wins_sql(time: str = "time") -> str:
+    return f"""
+SELECT name, time, value FROM (
+  SELECT name, {time} AS time, value,
+         row_number() OVER (PARTITION BY name, {time} ORDER BY batch_id DESC, src DESC, seq DESC) AS rn
+  FROM reading_log)
+WHERE rn = 1"""
+
+
+LAST_WRITE_WINS_SQL = last_write_wins_sql()
+
+LAST_WRITE_WINS_PER_SECOND_SQL = last_write_wins_sql("date_trunc('second', time)")
+
+COUNT_READINGS_SQL = "SELECT count(*) AS n FROM (SELECT DISTINCT name, time FROM reading_log)"
+
+MERGE_LOG_INTO_READINGS_SQL = f"""
+WITH l AS ({LAST_WRITE_WINS_SQL})
+SELECT name, time, value FROM l
+UNION ALL
+SELECT s.name, s.time, s.value FROM stored_readings s
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.name = s.name AND l.time = s.time)"""
+
+CLUSTER_BY_SENSOR_SQL = LAST_WRITE_WINS_SQL
+
+LOG_BATCH_AUDIT_SQL = """
+SELECT batch_id, count(*) AS n_rows, count(DISTINCT (src, seq)) AS n_deliveries,
+       count(*) - count(DISTINCT (src, seq)) AS n_repeated, count(DISTINCT (name, time)) AS n_keys,
+       count(DISTINCT (src, seq)) - count(DISTINCT (name, time)) AS n_overwritten
+FROM reading_log GROUP BY batch_id"""
+
+NONFINITE_VALUES_BY_SENSOR_SQL = f"""
+WITH l AS ({LAST_WRITE_WINS_SQL})
+SELECT name, count(*) AS n_keys, count(*) FILTER (WHERE isnan(value)) AS n_nan,
+       count(*) FILTER (WHERE value = CAST('Infinity' AS DOUBLE)) AS n_pos_inf,
+       count(*) FILTER (WHERE value = CAST('-Infinity' AS DOUBLE)) AS n_neg_inf
+FROM l GROUP BY name HAVING count(*) FILTER (WHERE NOT isfinite(value)) > 0"""

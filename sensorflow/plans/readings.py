@@ -146,3 +146,58 @@ def ewma_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's series smoothed by an EWMA of weight 0.2 in time order."""
     return S.ewma(stored(spark, folder), ["name"], "time", "value", EWMA_WEIGHT).select(
         "name", "time", "value", "smooth")
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+SCAN_READINGS_SQL = "SELECT name, time, value FROM stored_readings"
+
+PROJECT_SERIES_SQL = "SELECT time, value FROM stored_readings"
+
+CHART_VIEWER_READ_SQL = PROJECT_SERIES_SQL
+
+ORDERED_SERIES_SQL = """
+SELECT row_number() OVER (ORDER BY name, time) AS pos, name, time, value FROM stored_readings"""
+
+SENSOR_RANGE_READ_SQL = f"""
+SELECT row_number() OVER (ORDER BY time) AS pos, time, value FROM stored_readings
+WHERE name = '{SENSOR_RANGE_NAME}'
+  AND time >= TIMESTAMPTZ '{SENSOR_RANGE_START}+00' AND time < TIMESTAMPTZ '{SENSOR_RANGE_END}+00'"""
+
+COLLECT_SERIES_DAILY_SQL = """
+SELECT name, CAST(time AS DATE) AS day, list(time ORDER BY time) AS times, list(value ORDER BY time) AS "values"
+FROM stored_readings GROUP BY name, CAST(time AS DATE)"""
+
+
+def chart_points_sql(table: str, width: int, time: str = "time", tie: str | None = None) -> str:
+    order = f"(epoch_ms({time}), {tie})" if tie else f"epoch_ms({time})"
+    return f"""
+WITH t AS (SELECT name, value, epoch_ms({time}) AS t, {order} AS o FROM {table}),
+b AS (SELECT name, min(t) AS t0, max(t) AS t1 FROM t GROUP BY name),
+x AS (SELECT t.*, CAST((t.t - b.t0) * {width} // (b.t1 - b.t0 + 1) AS INTEGER) AS bucket
+      FROM t JOIN b ON t.name = b.name)
+SELECT name, bucket, arg_min(value, o) AS v_first, arg_max(value, o) AS v_last,
+       min(value) AS v_min, max(value) AS v_max
+FROM x GROUP BY name, bucket"""
+
+
+CHART_POINTS_SQL = chart_points_sql("stored_readings", CHART_WIDTH)
+
+SENSOR_DAILY_STATS_SQL = """
+SELECT name, CAST(time AS DATE) AS day, count(*) AS n_rows,
+       count(*) FILTER (WHERE isfinite(value)) AS n_finite,
+       min(value) FILTER (WHERE isfinite(value)) AS min_value,
+       max(value) FILTER (WHERE isfinite(value)) AS max_value,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean_value
+FROM stored_readings GROUP BY name, CAST(time AS DATE)"""
+
+LATEST_READING_PER_SENSOR_SQL = """
+SELECT name, max(time) AS time, arg_max(value, time) AS value FROM stored_readings GROUP BY name"""
+
+READING_GAPS_SQL = """
+WITH p AS (SELECT name, time, lag(time) OVER (PARTITION BY name ORDER BY time) AS prev FROM stored_readings)
+SELECT name, prev AS gap_start, time AS gap_end, (epoch_us(time) - epoch_us(prev)) // 1000 AS gap_ms
+FROM p WHERE prev IS NOT NULL AND epoch_us(time) - epoch_us(prev) >= 3600000000"""
+
+DECIMAL_VALUE_SQL = """
+SELECT name, time, value, TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)) AS dec FROM stored_readings"""

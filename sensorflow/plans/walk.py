@@ -55,3 +55,20 @@ def walk_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Draws as the timed, float32-rounded readings the ingest would store."""
     d = with_level(with_index(walk_steps(spark, folder)))
     return d.select("name", cadence().alias("time"), F.col("level").cast("float").cast("double").alias("value"))
+
+
+# -- DuckDB statements of the results above, compared with the jobs in tests --
+
+SAMPLE_INDEX_SQL = """
+SELECT name, seq, step, row_number() OVER (PARTITION BY name ORDER BY seq) AS i FROM walk_steps"""
+
+_LEVEL = ("CAST(sum(CAST(step AS DECIMAL(38,18)) - 0.5) OVER "
+          "(PARTITION BY name ORDER BY seq ROWS UNBOUNDED PRECEDING) AS DOUBLE)")
+_TIME = (f"TIMESTAMPTZ '{CADENCE_START}+00' + to_milliseconds("
+         f"(row_number() OVER (PARTITION BY name ORDER BY seq) - 1) * {CADENCE_MS})")
+
+RUNNING_LEVEL_SQL = f"SELECT name, seq, {_LEVEL} AS level FROM walk_steps"
+
+CADENCE_TIMES_SQL = f"SELECT name, seq, {_TIME} AS time FROM walk_steps"
+
+WALK_READINGS_SQL = f"SELECT name, {_TIME} AS time, CAST(CAST({_LEVEL} AS FLOAT) AS DOUBLE) AS value FROM walk_steps"

@@ -13,10 +13,11 @@ only its own partition, so replaying a batch after a crash replaces what the
 first attempt wrote instead of adding to it; the ingest needs no shuffle and
 no streaming state, and overwritten readings stay in the log for reports.
 
-The log, quarantine and streaming checkpoint live in a *state folder* named
-in the table's properties.  Resetting the table drops it and starts a new
-state folder, so old rows can never reappear; folders are deleted only when
-this process created them.
+The log, quarantine and streaming checkpoint live in a *state folder*; a
+small pointer file ``<root>/<namespace>/<name>/CURRENT`` names the one in
+use, so a restarted job finds its log and checkpoint again.  Resetting the
+table drops it and starts a new state folder, so old rows can never
+reappear; folders are deleted only when this process created them.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ from sensorflow.operators.keyed import upsert
 from sensorflow.operators.parse import judge_lines, readings_from_good
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
 
-STATE_PROPERTY = "sensorflow.state"
 # Order in which log rows of one key win: the greatest source capture, then
 # position, then arrival, then value.
 WRITE_ORDER = ("src", "seq", "arrived", "value")
@@ -79,17 +79,27 @@ class ReadingsTable:
         """
         self.ensure_namespace()
         if not self.exists():
-            state = f"{self.root}/{self.namespace}/{self.name}/{uuid.uuid4().hex[:12]}"
-            fsutil.mkdirs(self.spark, state)
+            state = self._new_state()
             base = location or fsutil.mkdirs(self.spark, f"{state}/base")
-            for part in ("log", "quarantine"):
-                fsutil.mkdirs(self.spark, f"{state}/{part}")
             vtype = self.value_type.simpleString()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified} (name STRING, time TIMESTAMP, value {vtype}) "
-                f"USING parquet LOCATION '{base}' TBLPROPERTIES ('{STATE_PROPERTY}' = '{state}')")
+                f"USING parquet LOCATION '{base}'")
         return self
 
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/{self.namespace}/{self.name}/CURRENT"
+
+    def _new_state(self) -> str:
+        """Start a new state folder (log, quarantine, checkpoint) and point the table at it."""
+        state = f"{self.root}/{self.namespace}/{self.name}/{uuid.uuid4().hex[:12]}"
+        fsutil.mkdirs(self.spark, state)
+        for part in ("log", "quarantine"):
+            fsutil.mkdirs(self.spark, f"{state}/{part}")
+        fsutil.write_text(self.spark, self._pointer, state)
+        return state
+
     def reset(self) -> "ReadingsTable":
         """Drop the table with its files, log, quarantine and checkpoint, then create it empty."""
         if self.exists():
@@ -99,13 +109,12 @@ class ReadingsTable:
             fsutil.remove_made(self.spark, state)
         return self.ensure()
 
-    def _property(self, key: str) -> str:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified} ('{key}')").collect()
-        return rows[0]["value"]
-
     @property
     def state_path(self) -> str:
-        return self._property(STATE_PROPERTY)
+        state = fsutil.read_text(self.spark, self._pointer)
+        if not state:
+            raise RuntimeError(f"{self.qualified} has no state folder under {self.root}; call ensure() first")
+        return state.strip()
 
     @property
     def location(self) -> str:
@@ -193,7 +202,7 @@ class ReadingsTable:
         the log and quarantine start again in a fresh state folder, so a
         crash at any step leaves either the old or the new table whole.
         """
-        new_base = f"{self.state_path}/base-{uuid.uuid4().hex[:8]}"
+        new_base = f"{self.root}/{self.namespace}/{self.name}/base-{uuid.uuid4().hex[:8]}"
         fsutil.mkdirs(self.spark, new_base)
         rows = self.readings()
         if clustered:
@@ -201,9 +210,6 @@ class ReadingsTable:
         else:
             rows.write.mode("overwrite").parquet(new_base)
         self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{new_base}'")
-        state = f"{self.root}/{self.namespace}/{self.name}/{uuid.uuid4().hex[:12]}"
-        for part in ("log", "quarantine"):
-            fsutil.mkdirs(self.spark, f"{state}/{part}")
-        self.spark.sql(f"ALTER TABLE {self.qualified} SET TBLPROPERTIES ('{STATE_PROPERTY}' = '{state}')")
+        self._new_state()
         self.spark.catalog.refreshTable(self.qualified)
 
