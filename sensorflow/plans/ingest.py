@@ -12,6 +12,7 @@ from sensorflow.operators import series as Z
 from sensorflow.plans.lines import wire_lines
 from sensorflow.plans.oracle import good_lines_cte
 from sensorflow.session import work_dir
+from sensorflow.sources.files import load_lines, replay_lines
 from sensorflow.sources.tables import stream_table, table_path
 from sensorflow.store import IngestError, ReadingsTable
 from sensorflow.streaming.ingest import ingest_batch, ingest_stream, run_to_end
@@ -75,6 +76,32 @@ def decimal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return table.base()
 
 
+def bulk_load_into(spark: SparkSession, root: str, table: ReadingsTable) -> DataFrame:
+    """Load every recorded line file under ``root`` into ``table`` in one batch."""
+    ingest_batch(load_lines(spark, root), table)
+    return table.readings()
+
+
+def replay_into(spark: SparkSession, root: str, table: ReadingsTable, files_per_trigger: int = 1,
+                available_now: bool = True):
+    """Stream the recorded files under ``root`` into ``table``, ``files_per_trigger`` per batch.
+
+    The stream's checkpoint lists the files already read, so each file is
+    read once, also across restarts.  Returns the started query.
+    """
+    return ingest_stream(replay_lines(spark, root, files_per_trigger), table,
+                         available_now=available_now, numbered=False)
+
+
+def reset_and_ingest(spark: SparkSession, folder: str, table: ReadingsTable) -> DataFrame:
+    """The original start-up: create the namespace if absent, drop and recreate the
+    table with a new log, quarantine and checkpoint, then stream the wire lines in."""
+    table.ensure_namespace()
+    table.reset()
+    stream_wire_lines(spark, folder, table)
+    return table.readings()
+
+
 def ingested_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the wire lines, then build each sensor's hourly arrays of times and values."""
     table = new_table(spark, "hourly").ensure()
