@@ -13,15 +13,17 @@ only its own partition, so replaying a batch after a crash replaces what the
 first attempt wrote instead of adding to it; the ingest needs no shuffle and
 no streaming state, and overwritten readings stay in the log for reports.
 
-The log, quarantine and streaming checkpoint live in a *state folder*; a
-small pointer file ``<root>/<namespace>/<name>/CURRENT`` names the one in
-use, so a restarted job finds its log and checkpoint again.  Resetting the
+The log, quarantine and streaming checkpoint live in a *state folder*.  The
+table's comment names it for the running session, and a small pointer file
+``<root>/<namespace>/<name>/CURRENT`` names it (with the base location) for
+a job restarted in a new process, which re-registers the table from it.  Resetting the
 table drops it and starts a new state folder, so old rows can never
 reappear; folders are deleted only when this process created them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark import StorageLevel
@@ -35,6 +37,7 @@ from sensorflow.operators.keyed import upsert
 from sensorflow.operators.parse import judge_lines, readings_from_good
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
 
+STATE_COMMENT = "sensorflow readings table; state folder: "
 # Order in which log rows of one key win: the greatest source capture, then
 # position, then arrival, then value.
 WRITE_ORDER = ("src", "seq", "arrived", "value")
@@ -75,46 +78,65 @@ class ReadingsTable:
         """Create the namespace and the table if absent; an existing table is left untouched.
 
         ``location`` registers existing readings files as the table's base
-        instead of a new, empty folder.
+        instead of a new, empty folder.  A table known from an earlier run
+        under the same root is registered again with its base and state.
         """
         self.ensure_namespace()
-        if not self.exists():
-            state = self._new_state()
-            base = location or fsutil.mkdirs(self.spark, f"{state}/base")
-            vtype = self.value_type.simpleString()
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified} (name STRING, time TIMESTAMP, value {vtype}) "
-                f"USING parquet LOCATION '{base}'")
+        if self.exists():
+            return self
+        saved = self._saved()
+        if saved:
+            self._create(saved["base"], saved["state"])
+            return self
+        state = self._new_state_folder()
+        base = location or fsutil.mkdirs(self.spark, f"{state}/base")
+        self._create(base, state)
         return self
 
+    def _create(self, base: str, state: str) -> None:
+        vtype = self.value_type.simpleString()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified} (name STRING, time TIMESTAMP, value {vtype}) "
+            f"USING parquet LOCATION '{base}' COMMENT '{STATE_COMMENT}{state}'")
+        self._save(base, state)
+
     @property
     def _pointer(self) -> str:
         return f"{self.root}/{self.namespace}/{self.name}/CURRENT"
 
-    def _new_state(self) -> str:
-        """Start a new state folder (log, quarantine, checkpoint) and point the table at it."""
+    def _saved(self) -> dict | None:
+        text = fsutil.read_text(self.spark, self._pointer)
+        return json.loads(text) if text else None
+
+    def _save(self, base: str, state: str) -> None:
+        fsutil.write_text(self.spark, self._pointer, json.dumps({"base": base, "state": state}))
+
+    def _new_state_folder(self) -> str:
+        """A new state folder with an empty log and quarantine."""
         state = f"{self.root}/{self.namespace}/{self.name}/{uuid.uuid4().hex[:12]}"
         fsutil.mkdirs(self.spark, state)
         for part in ("log", "quarantine"):
             fsutil.mkdirs(self.spark, f"{state}/{part}")
-        fsutil.write_text(self.spark, self._pointer, state)
         return state
 
     def reset(self) -> "ReadingsTable":
         """Drop the table with its files, log, quarantine and checkpoint, then create it empty."""
+        self.ensure_namespace()
         if self.exists():
             state, location = self.state_path, self.location
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified}")
             fsutil.remove_made(self.spark, location)
             fsutil.remove_made(self.spark, state)
-        return self.ensure()
+        state = self._new_state_folder()
+        self._create(fsutil.mkdirs(self.spark, f"{state}/base"), state)
+        return self
 
     @property
     def state_path(self) -> str:
-        state = fsutil.read_text(self.spark, self._pointer)
-        if not state:
-            raise RuntimeError(f"{self.qualified} has no state folder under {self.root}; call ensure() first")
-        return state.strip()
+        comment = self.spark.catalog.getTable(f"{self.namespace}.{self.name}").description or ""
+        if not comment.startswith(STATE_COMMENT):
+            raise RuntimeError(f"{self.qualified} is not a readings table of this package")
+        return comment[len(STATE_COMMENT):]
 
     @property
     def location(self) -> str:
@@ -210,6 +232,8 @@ class ReadingsTable:
         else:
             rows.write.mode("overwrite").parquet(new_base)
         self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{new_base}'")
-        self._new_state()
+        state = self._new_state_folder()
+        self.spark.sql(f"COMMENT ON TABLE {self.qualified} IS '{STATE_COMMENT}{state}'")
+        self._save(new_base, state)
         self.spark.catalog.refreshTable(self.qualified)
 
