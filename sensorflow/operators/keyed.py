@@ -24,7 +24,9 @@ def latest_per_key(df: DataFrame, order: Sequence[str | Column], key: Sequence[s
                    values: Sequence[str] = ("value",)) -> DataFrame:
     """Keep, per key, the value columns of the row with the greatest ``order``."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    rank = F.struct(*order_cols)
+    # A single ordering column is used as it is: with a fixed-width ordering and
+    # value the aggregate runs as a hash aggregate instead of a sort aggregate.
+    rank = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     aggs = [F.max_by(F.col(v), rank).alias(v) for v in values]
     return df.groupBy(*key).agg(*aggs)
 

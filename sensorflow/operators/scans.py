@@ -86,8 +86,12 @@ def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk:
     """Add ``prefix + c`` for each of ``cols``: the value in the previous row of the key by
     ``order`` (null on the key's first row)."""
     d = df.withColumn(CHUNK, chunk)
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    # One max_by per column keeps fixed-width payloads in a hash aggregate.
     last = d.groupBy(*key, CHUNK).agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+        *[(F.max(c) if len(order) == 1 and c == order[0] else F.max_by(c, rank)).alias(f"_last_{c}")
+          for c in cols])
+    last = last.select(*key, CHUNK, F.struct(*[F.col(f"_last_{c}").alias(c) for c in cols]).alias("_last"))
     carried = last.select(*key, CHUNK,
                           F.lag("_last").over(Window.partitionBy(*key).orderBy(CHUNK)).alias("_prev"))
     within = Window.partitionBy(*key, CHUNK).orderBy(*order)
@@ -133,8 +137,9 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
     the average has the closed form ``d^r * (c + sum_{j<=r} alpha * d^-j * v_j)``
     with ``d = 1 - alpha``, ``r`` the count of finite values so far in the chunk
     and ``c`` the carry into the chunk; ``d^-1000`` stays far inside double
-    range.  The carries are folded in order over the per-chunk summaries of
-    each key (one row per second that has readings).
+    range.  The carries are folded in order over the per-chunk summaries
+    (one row per key and second that has readings), sorted by key and chunk,
+    in one pass per partition.
     """
     decay = 1.0 - alpha
     fin = is_finite(F.col(value_col))
@@ -156,26 +161,32 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
         T.StructField(CHUNK, T.LongType()), T.StructField("_c", T.DoubleType()),
         T.StructField("_start", T.BooleanType())])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(CHUNK)
-        carry = None
-        cs, starts = [], []
-        for m, acc_end, first in zip(pdf["_m"].tolist(), pdf["_acc_end"].tolist(), pdf["_first"].tolist()):
-            if carry is None:
-                c_eff = None if first is None or pd.isna(first) else float(first)
-                starts.append(True)
-            else:
-                c_eff = carry
-                starts.append(False)
-            cs.append(c_eff)
-            if c_eff is not None and m > 0:
-                carry = decay ** m * (c_eff + acc_end)
-        res = pdf[[*key, CHUNK]].copy()
-        res["_c"] = pd.Series(cs, index=pdf.index, dtype="float64")
-        res["_start"] = starts
-        return res
-
-    carries = summary.groupBy(*key).applyInPandas(fold, carry_schema)
+    def fold(batches):
+        # Partitions arrive sorted by key, then chunk; the carry restarts at each new key.
+        last_key, carry = None, None
+        for pdf in batches:
+            keys = list(zip(*(pdf[k].tolist() for k in key)))
+            cs, starts = [], []
+            for k, m, acc_end, first in zip(keys, pdf["_m"].tolist(), pdf["_acc_end"].tolist(),
+                                            pdf["_first"].tolist()):
+                if k != last_key:
+                    last_key, carry = k, None
+                if carry is None:
+                    c_eff = None if first is None or first != first else float(first)
+                    starts.append(True)
+                else:
+                    c_eff = carry
+                    starts.append(False)
+                cs.append(c_eff)
+                if c_eff is not None and m > 0:
+                    carry = decay ** m * (c_eff + acc_end)
+            out = pdf[[*key, CHUNK]].copy()
+            out["_c"] = pd.Series(cs, index=pdf.index, dtype="float64")
+            out["_start"] = starts
+            yield out
+
+    carries = (summary.repartition(*key).sortWithinPartitions(*key, CHUNK)
+               .mapInPandas(fold, carry_schema))
     smooth = (F.when(F.col("_c").isNull(), F.lit(None).cast("double"))
               .when(F.col("_start") & (F.col("_r") == 0), F.lit(None).cast("double"))
               .otherwise(F.pow(F.lit(decay), F.col("_r")) * (F.col("_c") + F.col("_acc"))))

@@ -47,7 +47,7 @@ def chart_points(readings: DataFrame, width: int, tie: Sequence[str] = (),
     with_t = readings.withColumn("_t", t)
     bounds = with_t.groupBy("name").agg(F.min("_t").alias("_t0"), F.max("_t").alias("_t1"))
     bucket = F.expr(f"(_t - _t0) * {int(width)} div (_t1 - _t0 + 1)").cast("int")
-    order = F.struct(F.col("_t"), *[F.col(c) for c in tie])
+    order = F.struct(F.col("_t"), *[F.col(c) for c in tie]) if tie else F.col("_t")
     return (with_t.join(bounds, "name")
                   .withColumn("bucket", bucket)
                   .groupBy("name", "bucket")

@@ -20,8 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.maxConcurrentOutputFiles": "16",
 }
 
 
@@ -44,8 +45,7 @@ def build_session(app_name: str = "sensorflow", master: str | None = None,
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
     """Set the runtime SQL settings on an existing session (time zone first of all)."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, SESSION_DEFAULTS[key])
+    spark.conf.set("spark.sql.session.timeZone", SESSION_DEFAULTS["spark.sql.session.timeZone"])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,7 +5,10 @@ primary key and no ``MERGE``, so the table is kept as two parts:
 
 * a **base** snapshot, the catalog table itself (``namespace.name``), and
 * an **append log** of micro-batches, one Parquet partition ``batch_id=N`` per
-  batch, beside a **quarantine** of rejected lines in the same layout.
+  batch, which holds the batch's good readings (``kind=reading``) and its
+  rejected lines, the **quarantine** (``kind=rejected``).  A batch is judged
+  and written in one pass; the log and the quarantine are partition-pruned
+  reads of it.
 
 The readings as they stand are the keyed view over both: per key, the latest
 log row by ``(src, seq, arrived, value)``, else the base row.  A batch rewrites
@@ -26,7 +29,6 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,10 +36,13 @@ from pyspark.sql import types as T
 from sensorflow import fsutil
 from sensorflow.functions.values import decimal_value
 from sensorflow.operators.keyed import upsert
-from sensorflow.operators.parse import judge_lines, readings_from_good
+from sensorflow.functions.lines import arrival_time, float32_value, sensor_name, value_text
+from sensorflow.operators.parse import judge_lines
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
 
 STATE_COMMENT = "sensorflow readings table; state folder: "
+READING = "reading"
+REJECTED = "rejected"
 # Order in which log rows of one key win: the greatest source capture, then
 # position, then arrival, then value.
 WRITE_ORDER = ("src", "seq", "arrived", "value")
@@ -115,8 +120,7 @@ class ReadingsTable:
         """A new state folder with an empty log and quarantine."""
         state = f"{self.root}/{self.namespace}/{self.name}/{uuid.uuid4().hex[:12]}"
         fsutil.mkdirs(self.spark, state)
-        for part in ("log", "quarantine"):
-            fsutil.mkdirs(self.spark, f"{state}/{part}")
+        fsutil.mkdirs(self.spark, f"{state}/log")
         return state
 
     def reset(self) -> "ReadingsTable":
@@ -147,10 +151,6 @@ class ReadingsTable:
     def log_path(self) -> str:
         return f"{self.state_path}/log"
 
-    @property
-    def quarantine_path(self) -> str:
-        return f"{self.state_path}/quarantine"
-
     @property
     def checkpoint_path(self) -> str:
         return f"{self.state_path}/checkpoint"
@@ -160,13 +160,20 @@ class ReadingsTable:
         self.spark.catalog.refreshTable(self.qualified)
         return self.spark.table(self.qualified)
 
+    def _intake(self) -> DataFrame:
+        schema = T.StructType(
+            [f for f in log_schema(self.value_type).fields if f.name != "batch_id"]
+            + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+               T.StructField("batch_id", T.LongType()), T.StructField("kind", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.log_path)
+
     def log(self) -> DataFrame:
         """Every good reading written so far, with ``src, seq, arrived, batch_id``."""
-        return self.spark.read.schema(log_schema(self.value_type)).parquet(self.log_path)
+        return self._intake().filter(F.col("kind") == READING).select(*log_schema(self.value_type).names)
 
     def quarantine(self) -> DataFrame:
         """Every rejected line, with its reason and ``batch_id``."""
-        return self.spark.read.schema(quarantine_schema()).parquet(self.quarantine_path)
+        return self._intake().filter(F.col("kind") == REJECTED).select(*quarantine_schema().names)
 
     def batch_ids(self) -> list[int]:
         names = fsutil.child_names(self.spark, self.log_path)
@@ -178,28 +185,34 @@ class ReadingsTable:
 
     # -- writes --------------------------------------------------------------
     def write_batch(self, raw: DataFrame, batch_id: int, on_error: str = "quarantine") -> None:
-        """Judge one batch of raw lines; write good readings to the log partition
-        ``batch_id`` and bad lines to the quarantine partition of the same id.
+        """Judge one batch of raw lines and write it to the log partition ``batch_id``:
+        good readings under ``kind=reading``, bad lines with their reason under
+        ``kind=rejected``.  Rewriting a batch replaces what an earlier attempt wrote.
 
         With ``on_error="fail"`` the batch is checked first and a bad line
         raises :class:`IngestError` before anything is written.
         """
-        judged = judge_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if on_error == "fail":
-                first_bad = (judged.filter(~F.col("ok")).orderBy("src", "seq")
-                             .select("reason", "line", "src", "seq").limit(1).collect())
-                if first_bad:
-                    raise IngestError(*first_bad[0])
-            good = readings_from_good(judged.filter("ok"))
-            if isinstance(self.value_type, T.DecimalType):
-                good = good.withColumn("value", decimal_value("value"))
-            (good.select("name", "time", "value", "src", "seq", "arrived")
-                 .write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}"))
-            (judged.filter(~F.col("ok")).select("line", "arrived", "src", "seq", "reason")
-                   .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
-        finally:
-            judged.unpersist()
+        judged = judge_lines(raw)
+        if on_error == "fail":
+            first_bad = (judged.filter(~F.col("ok")).orderBy("src", "seq")
+                         .select("reason", "line", "src", "seq").limit(1).collect())
+            if first_bad:
+                raise IngestError(*first_bad[0])
+        value = float32_value(value_text("line"))
+        if isinstance(self.value_type, T.DecimalType):
+            value = decimal_value(value)
+        ok = F.col("ok")
+        rows = judged.select(
+            F.when(ok, sensor_name("line")).alias("name"),
+            F.when(ok, arrival_time("arrived")).alias("time"),
+            F.when(ok, value).alias("value"),
+            "src", "seq", "arrived",
+            F.when(~ok, F.col("line")).alias("line"),
+            "reason",
+            F.when(ok, F.lit(READING)).otherwise(F.lit(REJECTED)).alias("kind"))
+        # Static overwrite: the whole batch folder is replaced, whatever an earlier attempt left.
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind")
+             .parquet(f"{self.log_path}/batch_id={batch_id}"))
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()
