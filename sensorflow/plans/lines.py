@@ -125,6 +125,20 @@ def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return counts.filter(F.col("n_est") >= F.lit(0.01) * total)
 
 
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture with repeated deliveries: positions delivered more than once, the extra
+    deliveries, and positions whose deliveries differ in line or arrival."""
+    per_position = (read_table(spark, folder, "wire_lines", ["src", "seq", "line", "arrived"])
+                    .groupBy("src", "seq")
+                    .agg(F.count(F.lit(1)).alias("_n"),
+                         F.count_distinct("line", "arrived").alias("_variants")))
+    return (per_position.filter(F.col("_n") > 1)
+            .groupBy("src")
+            .agg(F.count(F.lit(1)).alias("n_positions"),
+                 F.sum(F.col("_n") - 1).alias("n_extra"),
+                 F.count(F.when(F.col("_variants") > 1, 1)).alias("n_differing")))
+
+
 def file_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per recorded file: lines, good lines and rejects by reason; empty files get zeros."""
     judged = P.judge_lines(read_table(spark, folder, "untimed_lines", ["src", "line"]))
@@ -225,3 +239,10 @@ SELECT f.src, f.modified_at, count(j.line) AS n_lines,
        count(j.line) FILTER (WHERE j.reason = 'missing_value') AS n_missing_value,
        count(j.line) FILTER (WHERE j.reason = 'bad_number') AS n_bad_number
 FROM line_files f LEFT JOIN judged j ON f.src = j.src GROUP BY f.src, f.modified_at"""
+
+REDELIVERY_REPORT_SQL = """
+WITH p AS (SELECT src, seq, count(*) AS n, count(DISTINCT (line, arrived)) AS variants
+           FROM wire_lines GROUP BY src, seq)
+SELECT src, count(*) AS n_positions, CAST(sum(n - 1) AS BIGINT) AS n_extra,
+       count(*) FILTER (WHERE variants > 1) AS n_differing
+FROM p WHERE n > 1 GROUP BY src"""

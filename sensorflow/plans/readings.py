@@ -23,6 +23,7 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 EWMA_WEIGHT = 0.2
 CHART_WIDTH = 800
+STALE_HOURS = 24
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,6 +141,21 @@ def export_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def stale_sensors_of(readings: DataFrame, silence_hours: float) -> DataFrame:
+    """Sensors whose latest reading is at least ``silence_hours`` before the table's latest
+    reading, with how long they have been silent."""
+    latest = readings.groupBy("name").agg(F.max("time").alias("last_time"))
+    table_end = readings.agg(F.max("time")).scalar()
+    silent_us = F.unix_micros(table_end) - F.unix_micros("last_time")
+    return (latest.withColumn("silent_ms", F.floor(silent_us / 1000).cast("long"))
+                  .filter(silent_us >= F.lit(int(silence_hours * HOUR_US))))
+
+
+def stale_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors silent for a day or more before the table's latest reading."""
+    return stale_sensors_of(read_table(spark, folder, "stored_readings", ["name", "time"]), STALE_HOURS)
+
+
 def ewma_smoothing(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's series smoothed by an EWMA of weight 0.2 in time order."""
     return S.ewma(stored(spark, folder), ["name"], "time", "value", EWMA_WEIGHT).select(
@@ -199,3 +215,8 @@ FROM p WHERE prev IS NOT NULL AND epoch_us(time) - epoch_us(prev) >= 3600000000"
 
 DECIMAL_VALUE_SQL = """
 SELECT name, time, value, TRY_CAST(CAST(value AS VARCHAR) AS DECIMAL(38,18)) AS dec FROM stored_readings"""
+
+STALE_SENSORS_SQL = f"""
+WITH l AS (SELECT name, max(time) AS last_time FROM stored_readings GROUP BY name)
+SELECT name, last_time, (epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time)) // 1000 AS silent_ms
+FROM l WHERE epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time) >= {STALE_HOURS} * 3600000000"""

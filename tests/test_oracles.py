@@ -27,6 +27,7 @@ CASES = [
     (lines.name_variant_report, lines.NAME_VARIANT_REPORT_SQL),
     (lines.approx_top_sensors, lines.APPROX_TOP_SENSORS_SQL),
     (lines.file_ingest_report, lines.FILE_INGEST_REPORT_SQL),
+    (lines.redelivery_report, lines.REDELIVERY_REPORT_SQL),
     (readings.scan_readings, readings.SCAN_READINGS_SQL),
     (readings.project_series, readings.PROJECT_SERIES_SQL),
     (readings.chart_viewer_read, readings.CHART_VIEWER_READ_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (readings.latest_reading_per_sensor, readings.LATEST_READING_PER_SENSOR_SQL),
     (readings.reading_gaps, readings.READING_GAPS_SQL),
     (readings.decimal_value, readings.DECIMAL_VALUE_SQL),
+    (readings.stale_sensors, readings.STALE_SENSORS_SQL),
     (log.last_write_wins, log.LAST_WRITE_WINS_SQL),
     (log.last_write_wins_per_second, log.LAST_WRITE_WINS_PER_SECOND_SQL),
     (log.count_readings, log.COUNT_READINGS_SQL),
