@@ -73,7 +73,7 @@ def decimal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     table = new_table(spark, "decimal", decimal=True).ensure()
     stream_wire_lines(spark, folder, table)
     table.compact(clustered=True)
-    return table.base()
+    return table.base().orderBy("name", "time")
 
 
 def bulk_load_into(spark: SparkSession, root: str, table: ReadingsTable) -> DataFrame:

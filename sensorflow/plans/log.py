@@ -52,7 +52,9 @@ def cluster_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{table.state_path}/clustered"
     table.write_clustered(view, path)
     spark.sql(f"ALTER TABLE {table.qualified} SET LOCATION '{path}'")
-    return table.base()
+    # Files hold contiguous (name, time) ranges; ordering the read makes a sensor spanning
+    # several files come back in time order too.
+    return table.base().orderBy("name", "time")
 
 
 def log_batch_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,7 +44,7 @@ def build_session(app_name: str = "sensorflow", master: str | None = None,
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings on an existing session (time zone first of all)."""
+    """Set the runtime SQL settings jobs rely on: the UTC session time zone."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_DEFAULTS["spark.sql.session.timeZone"])
 
 

@@ -1,4 +1,8 @@
-"""Input tables, one Parquet dataset per table under a folder."""
+"""Input tables, one Parquet dataset per table under a folder.
+
+Reading sets the session time zone to UTC: stamps are truncated and grouped
+into hours and days in UTC.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sensorflow.schemas import WIRE_LINE
-from sensorflow.session import ship_package
+from sensorflow.session import apply_runtime_defaults, ship_package
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +20,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder``; ``columns`` prunes the scan to what a job needs."""
     ship_package(spark)
+    apply_runtime_defaults(spark)
     df = spark.read.parquet(table_path(folder, name))
     return df.select(*columns) if columns else df
 
@@ -28,6 +33,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     files of other tables in the folder are never read.
     """
     ship_package(spark)
+    apply_runtime_defaults(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -204,3 +204,17 @@ def test_explode_tokens(spark):
         got.setdefault(r.seq, []).append((r.pos, r.token))
     assert got[0] == [(0, "a"), (1, "1")] and got[1] == [(0, "a"), (1, ""), (2, "3")]
     assert 2 not in got and got[3] == [(0, "")] and got[4] == [(0, "a"), (1, "1\r")]
+
+
+def test_merge_is_idempotent(spark, sf001):
+    from sensorflow.plans.log import LOG_ORDER, merge_log_into_readings, reading_log
+    merged = merge_log_into_readings(spark, sf001)
+    again = K.upsert(merged, reading_log(spark, sf001), LOG_ORDER)
+    assert merged.exceptAll(again).count() == 0 and again.exceptAll(merged).count() == 0
+
+
+def test_clustered_table_reads_back_in_time_order(spark, sf001):
+    from sensorflow.plans.log import cluster_by_sensor
+    table = cluster_by_sensor(spark, sf001)
+    hot = [r.time for r in table.filter(F.col("name") == "plant1/boiler-01/temp").collect()]
+    assert hot == sorted(hot) and len(hot) > 0
