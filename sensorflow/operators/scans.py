@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow.functions.values import is_finite
+from sensorflow.session import partitions_for
 
 CHUNK = "_chunk"
 SEQ_CHUNK_ROWS = 1 << 16
@@ -110,7 +111,8 @@ def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos") -> D
     position is its partition's offset plus its index within the partition.
     ``order`` must be unique per row for the numbering to be repeatable.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    ordered = (df.repartitionByRange(partitions_for(df), *order).sortWithinPartitions(*order)
+               .checkpoint())
     pid = F.spark_partition_id()
     indexed = ordered.select("*", pid.alias("_pid"),
                              (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("_row"))

@@ -113,3 +113,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for repartitioning ``df`` so each holds about ``target_bytes``.
+
+    Uses the optimizer's size estimate of the plan and never goes below the
+    session's shuffle partitions; adaptive execution may still merge small ones.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(1 << 20, -(-size // target_bytes)))

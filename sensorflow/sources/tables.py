@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sensorflow import fsutil
 from sensorflow.schemas import WIRE_LINE
 from sensorflow.session import apply_runtime_defaults, ship_package
 
 
+# Files per micro-batch when streaming a table stored as many files: bounds
+# the size of one batch, and so of one log partition.
+FILES_PER_TRIGGER = 1000
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -26,15 +32,20 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] |
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType = WIRE_LINE,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read table ``name`` as a stream with a declared schema.
 
-    A table stored as one file is picked out of its folder by name, so new
-    files of other tables in the folder are never read.
+    A table stored as a folder of files is streamed file by file, at most
+    ``files_per_trigger`` files per micro-batch; a table stored as one file
+    is picked out of its folder by name, so files of other tables in the
+    folder are never read.
     """
     ship_package(spark)
     apply_runtime_defaults(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    if fsutil.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

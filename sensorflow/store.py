@@ -39,6 +39,7 @@ from sensorflow.operators.keyed import upsert
 from sensorflow.functions.lines import arrival_time, float32_value, sensor_name, value_text
 from sensorflow.operators.parse import judge_lines
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
+from sensorflow.session import partitions_for
 
 STATE_COMMENT = "sensorflow readings table; state folder: "
 READING = "reading"
@@ -227,7 +228,7 @@ class ReadingsTable:
         bucket, and Parquet min/max statistics on ``name`` and ``time`` let a
         read of one sensor and period skip all other files and row groups.
         """
-        (rows.repartitionByRange("name", "time").sortWithinPartitions("name", "time")
+        (rows.repartitionByRange(partitions_for(rows), "name", "time").sortWithinPartitions("name", "time")
              .write.mode("overwrite").parquet(path))
 
     def compact(self, clustered: bool = True) -> None:
