@@ -3,9 +3,9 @@
 A line is split at every comma with no trimming, quoting or case folding.  The
 sensor name is the first piece; the value is the second piece read as a
 float32 number.  Which texts count as numbers follows the grammar of the JVM's
-``Float.parseFloat``, the parser the original ingest job used, so a line is
-accepted or rejected exactly as it was there -- except that Spark's own cast
-also accepts ``nan``, ``inf`` and friends, which this grammar rules out.
+``Float.parseFloat``, so a line is accepted or rejected exactly as a JVM
+ingest accepts it; Spark's own cast also accepts ``nan``, ``inf`` and
+friends, which this grammar rules out.
 """
 
 from __future__ import annotations

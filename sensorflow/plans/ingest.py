@@ -59,7 +59,7 @@ def ensure_readings_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_fail_fast(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest in parity mode: any bad line stops the job and nothing is stored."""
+    """Ingest in fail-fast mode: any bad line stops the job and nothing is stored."""
     table = new_table(spark, "failfast").ensure()
     try:
         ingest_batch(wire_lines(spark, folder), table, on_error="fail")
@@ -94,7 +94,7 @@ def replay_into(spark: SparkSession, root: str, table: ReadingsTable, files_per_
 
 
 def reset_and_ingest(spark: SparkSession, folder: str, table: ReadingsTable) -> DataFrame:
-    """The original start-up: create the namespace if absent, drop and recreate the
+    """Start-up from scratch: create the namespace if absent, drop and recreate the
     table with a new log, quarantine and checkpoint, then stream the wire lines in."""
     table.ensure_namespace()
     table.reset()

@@ -41,7 +41,7 @@ def project_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chart_viewer_read(spark: SparkSession, folder: str) -> DataFrame:
-    """The viewer's read: report the row count, then return the mixed series."""
+    """A chart read: report the table's row count, then return the mixed series of all sensors."""
     readings = read_table(spark, folder, "stored_readings", ["time", "value"])
     print(f"readings: {readings.count()} rows", file=sys.stderr)
     return readings

@@ -107,6 +107,7 @@ def test_latest_judgement_ties_go_to_faulty(spark):
 
 
 def _synthetic(spark, shapes, hours=48, per_hour=20, seed=3):
+    """Made-up readings for the test: one series per shape function."""
     rng = random.Random(seed)
     rows = []
     for name, fn in shapes.items():

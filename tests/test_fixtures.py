@@ -48,6 +48,7 @@ def test_float32_rounding(spark):
         assert got[text] == expected, text
 
 
+# Made-up lines for the test, many of them deliberately malformed.
 EDGE = [
     ("a,1,x", 1.0), ("a,1,", 1.0), (",5", 5.0), ("a , 2.5 ", 2.5), ("a,1e3", 1000.0),
     ("a,NaN", "nan"), ("a,Infinity", math.inf), ("a,1e39", math.inf), ("a,-Infinity", -math.inf),

@@ -17,6 +17,7 @@ T0 = dt.datetime(2026, 3, 2)
 
 @pytest.fixture(scope="module")
 def series(spark):
+    # Made-up series for the test, with NaN, infinities and spikes mixed in.
     rng = random.Random(7)
     rows = []
     for name, n, gap_ms in (("hot", 3000, 37), ("mid", 200, 4000), ("one", 1, 10), ("tiny", 3, 1)):
