@@ -51,14 +51,22 @@ def time_chunk(ts: str | Column, width_ms: int = MINUTE_MS) -> Column:
     return F.floor(F.unix_millis(ts) / F.lit(width_ms)).cast("long")
 
 
+def _chunked(df: DataFrame, chunk: Column | str) -> DataFrame:
+    """Add the chunk column, or use it as it is when ``chunk`` names the column already there
+    (so that a partitioning on it, set up by the caller, is reused)."""
+    if isinstance(chunk, str):
+        return df if chunk == CHUNK else df.withColumnRenamed(chunk, CHUNK)
+    return df.withColumn(CHUNK, chunk)
+
+
 def _before(key: Sequence[str]) -> Window:
     return Window.partitionBy(*key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column,
+def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column | str,
                   out: str = "i") -> DataFrame:
     """Add ``out``: the 1-based position of each row among the rows of its key, by ``order``."""
-    d = df.withColumn(CHUNK, chunk)
+    d = _chunked(df, chunk)
     sizes = d.groupBy(*key, CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(*key, CHUNK, F.coalesce(F.sum("_n").over(_before(key)), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*key, CHUNK).orderBy(*order)
@@ -67,10 +75,10 @@ def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
              .drop(CHUNK, "_off"))
 
 
-def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column,
+def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column | str,
                 value: Column, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the rows of the key up to and including this one."""
-    d = df.withColumn(CHUNK, chunk).withColumn("_v", value)
+    d = _chunked(df, chunk).withColumn("_v", value)
     sums = d.groupBy(*key, CHUNK).agg(F.sum("_v").alias("_s"))
     offsets = sums.select(*key, CHUNK,
                           F.coalesce(F.sum("_s").over(_before(key)), F.lit(0).cast(d.schema["_v"].dataType))
@@ -82,11 +90,11 @@ def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]
              .drop(CHUNK, "_off", "_v"))
 
 
-def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column,
+def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column | str,
                  cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: the value in the previous row of the key by
-    ``order`` (null on the key's first row)."""
-    d = df.withColumn(CHUNK, chunk)
+    ``order`` (null on the key's first row).  ``order`` must be unique within a key."""
+    d = _chunked(df, chunk)
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     # One max_by per column keeps fixed-width payloads in a hash aggregate.
     last = d.groupBy(*key, CHUNK).agg(

@@ -85,28 +85,34 @@ def watermark_windows(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
 
 
 def partial_sessions(good: DataFrame) -> DataFrame:
-    """Sessions of one batch of good readings: rows of a sensor less than five minutes
-    apart by arrival belong together.  Returns ``name, start, last, n``.
-
-    Sessions depend only on a sensor's distinct arrival times, so rows are
-    first counted per ``(name, arrived)``; the scans then run over a unique
-    order and repeated deliveries only add to the count.
+    """Partial sessions of one batch of good readings, as ``name, start, last, n``.
+
+    Rows are split by sensor and hour of arrival; within each such chunk, rows
+    less than five minutes apart belong together.  Sessions that continue
+    across an hour boundary (or a batch boundary) come out as several
+    partials, which :func:`merge_sessions` joins again.  Sessions depend only
+    on distinct arrival times, so rows are counted per ``(name, arrived)``
+    first.  The repartition on ``(name, chunk)`` serves the count, the scan
+    and the grouping, so a batch is shuffled once and a large sensor is spread
+    over many chunks.
     """
-    rows = good.groupBy("name", "arrived").agg(F.count(F.lit(1)).alias("_c"))
     chunk = S.time_chunk("arrived", 3_600_000)
-    with_prev = S.previous_row(rows, ["name"], ["arrived"], chunk, ["arrived"])
-    new = (F.col("prev_arrived").isNull()
-           | (F.unix_micros("arrived") - F.unix_micros("prev_arrived") >= SESSION_GAP_US)).cast("long")
-    numbered = S.running_sum(with_prev.withColumn("_new", new), ["name"], ["arrived"], chunk,
-                             F.col("_new"), "_sid")
-    return (numbered.groupBy("name", "_sid")
+    rows = (good.select("name", "arrived").withColumn(S.CHUNK, chunk)
+                .repartition("name", S.CHUNK)
+                .groupBy("name", S.CHUNK, "arrived").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy("name", S.CHUNK).orderBy("arrived")
+    prev = F.lag("arrived").over(w)
+    new = (prev.isNull() | (F.unix_micros("arrived") - F.unix_micros(prev) >= SESSION_GAP_US)).cast("long")
+    numbered = rows.withColumn("_new", new).withColumn(
+        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (numbered.groupBy("name", S.CHUNK, "_sid")
                     .agg(F.min("arrived").alias("start"), F.max("arrived").alias("last"),
                          F.sum("_c").alias("n"))
-                    .drop("_sid"))
+                    .drop(S.CHUNK, "_sid"))
 
 
 def merge_sessions(partials: DataFrame) -> DataFrame:
-    """Merge partial sessions from several batches into final sessions.
+    """Merge partial sessions (from several chunks or batches) into final sessions.
 
     A partial covers ``[start, last + gap)``; partials of a sensor whose spans
     overlap belong to one session, which is exactly the session the rows
