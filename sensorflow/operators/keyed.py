@@ -46,13 +46,17 @@ def last_write_wins(log: DataFrame, resolution: str | None = None,
 
 def upsert(stored: DataFrame, log: DataFrame, order: Sequence[str]) -> DataFrame:
     """Stored readings overlaid with a log: a key present in the log takes its latest
-    log value, other keys keep their stored value.  Idempotent."""
-    own = ("name", "time", "value")
-    extra = [c for c in order if c not in own]
-    base = stored.select(*own, F.lit(0).alias("_layer"),
-                         *[F.lit(None).cast(log.schema[c].dataType).alias(c) for c in extra])
-    new = log.select(*own, F.lit(1).alias("_layer"), *extra)
-    return latest_per_key(base.unionByName(new), ["_layer", *order])
+    log value, other keys keep their stored value.  Idempotent.
+
+    Written as ``stored`` without the log's keys, plus the log's keyed view:
+    when the log is small next to the stored table (the usual case for an
+    incremental ingest), adaptive execution broadcasts the log's keys and the
+    stored table is only scanned, never shuffled; a large log gives a
+    sort-merge anti join instead.
+    """
+    latest = latest_per_key(log, order)
+    kept = stored.select(*KEY, "value").join(latest.select(*KEY), list(KEY), "left_anti")
+    return kept.unionByName(latest.select(*KEY, "value"))
 
 
 def count_keys(df: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
