@@ -150,3 +150,26 @@ def test_forecast_beats_last_mean_on_held_out_hour(spark):
     last_mean = history.filter(F.col("time") >= F.lit(T0 + dt.timedelta(hours=23))).agg(F.avg("value")).first()[0]
     assert abs(fc - held) < abs(last_mean - held)
     assert abs(fc - held) < 0.5
+
+
+def test_export_round_trip(spark, sf001):
+    from sensorflow.operators import parse as P
+    exported = readings.export_wire_lines(spark, sf001)
+    raw = exported.select("line", F.col("time").alias("arrived"), F.lit("export").alias("src"),
+                          F.lit(0).cast("long").alias("seq"))
+    back = P.parse_readings(raw)
+    stored = read_table(spark, sf001, "stored_readings").filter(~F.col("name").contains(","))
+    pairs = stored.join(back.select("name", "time", F.col("value").alias("back")), ["name", "time"])
+    assert pairs.count() == stored.count()
+    assert pairs.filter(~F.col("value").eqNullSafe(F.col("back")) & ~(F.isnan("value") & F.isnan("back"))).count() == 0
+
+
+def test_ewma_on_stored_readings(spark, sf001):
+    from tests.test_scans import sequential_ewma
+    got = readings.ewma_smoothing(spark, sf001).collect()
+    per = {}
+    for r in sorted(got, key=lambda r: (r.name, r.time)):
+        per.setdefault(r.name, []).append(r)
+    for rows in per.values():
+        for r, e in zip(rows, sequential_ewma([r.value for r in rows], 0.2)):
+            assert (r.smooth is None) if e is None else r.smooth == pytest.approx(e, rel=1e-9, abs=1e-12)

@@ -219,3 +219,15 @@ def test_clustered_table_reads_back_in_time_order(spark, sf001):
     table = cluster_by_sensor(spark, sf001)
     hot = [r.time for r in table.filter(F.col("name") == "plant1/boiler-01/temp").collect()]
     assert hot == sorted(hot) and len(hot) > 0
+
+
+def test_compact_keeps_readings(spark):
+    table = _table(spark, "compact-fixture")
+    ingest_batch(burst_lines(spark), table)
+    ingest_batch(burst_lines(spark, offset=1000, src="cap-1"), table)
+    before = sorted(table.readings().collect())
+    table.compact(clustered=True)
+    assert table.log().count() == 0
+    assert sorted(table.readings().collect()) == before
+    ingest_batch(burst_lines(spark, offset=2000, src="cap-2"), table)
+    assert sum(r.value for r in table.readings().collect()) == 2962 + 38 * 2000
