@@ -220,3 +220,16 @@ STALE_SENSORS_SQL = f"""
 WITH l AS (SELECT name, max(time) AS last_time FROM stored_readings GROUP BY name)
 SELECT name, last_time, (epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time)) // 1000 AS silent_ms
 FROM l WHERE epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time) >= {STALE_HOURS} * 3600000000"""
+
+EWMA_SMOOTHING_SQL = f"""
+WITH RECURSIVE o AS (
+  SELECT name, time, value, row_number() OVER (PARTITION BY name ORDER BY time) AS rn FROM stored_readings),
+s(name, rn, time, value, smooth) AS (
+  SELECT name, rn, time, value, CASE WHEN isfinite(value) THEN value END FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.name, o.rn, o.time, o.value,
+         CASE WHEN NOT isfinite(o.value) THEN s.smooth
+              WHEN s.smooth IS NULL THEN o.value
+              ELSE {EWMA_WEIGHT} * o.value + {1 - EWMA_WEIGHT} * s.smooth END
+  FROM s JOIN o ON o.name = s.name AND o.rn = s.rn + 1)
+SELECT name, time, value, smooth FROM s"""

@@ -40,6 +40,7 @@ CASES = [
     (readings.reading_gaps, readings.READING_GAPS_SQL),
     (readings.decimal_value, readings.DECIMAL_VALUE_SQL),
     (readings.stale_sensors, readings.STALE_SENSORS_SQL),
+    (readings.ewma_smoothing, readings.EWMA_SMOOTHING_SQL),
     (log.last_write_wins, log.LAST_WRITE_WINS_SQL),
     (log.last_write_wins_per_second, log.LAST_WRITE_WINS_PER_SECOND_SQL),
     (log.count_readings, log.COUNT_READINGS_SQL),
