@@ -78,3 +78,18 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def total_size(spark: SparkSession, paths: list[str]) -> int:
+    """Total bytes of the files ``paths``, listing each distinct folder once."""
+    by_folder: dict[str, set[str]] = {}
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        by_folder.setdefault(folder, set()).add(name)
+    total = 0
+    for folder, names in by_folder.items():
+        fs, p = _fs(spark, folder)
+        if not fs.exists(p):
+            continue
+        total += sum(s.getLen() for s in fs.listStatus(p) if s.getPath().getName() in names)
+    return total

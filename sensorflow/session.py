@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from sensorflow import fsutil
+
 log = logging.getLogger(__name__)
 
 # Settings every session of this package relies on: UTC times (millisecond
@@ -115,19 +117,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Bytes of input (compressed Parquet) per partition of a range repartition;
+# decoded rows in the shuffle take a few times this.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partitions for repartitioning ``df`` so each holds about ``target_bytes``.
+    """Partitions for repartitioning ``df`` so each holds about ``target_bytes`` of its input.
 
-    Uses the optimizer's size estimate of the plan and never goes below the
-    session's shuffle partitions; adaptive execution may still merge small ones.
+    Sized from the files the plan reads (an upper bound of what it holds after
+    filters), never below the session's shuffle partitions; adaptive execution
+    may still merge small ones.
     """
     spark = df.sparkSession
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
+    files = df.inputFiles()
+    if not files:
         return floor
-    return max(floor, min(1 << 20, -(-size // target_bytes)))
+    size = fsutil.total_size(spark, list(files))
+    return max(floor, -(-size // target_bytes))

@@ -72,7 +72,7 @@ def spark_rows(df):
 
 
 def duck_rows(con, sql: str):
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, [tuple(_norm(v) for v in r.values()) for r in table.to_pylist()]
 
 
