@@ -15,7 +15,10 @@ log = logging.getLogger(__name__)
 # Settings every session of this package relies on: UTC times (millisecond
 # stamps and day boundaries are UTC), adaptive execution for runtime
 # re-planning (partition coalescing, skew-join splitting, broadcast decisions
-# taken on measured sizes), and Arrow for the few pandas helpers.
+# taken on measured sizes), Arrow for the few pandas helpers, and the RocksDB
+# state store for streaming aggregations, whose state (one entry per sensor or
+# window) then lives on executor disks rather than in the JVM heap, with only
+# changes written to the checkpoint per batch.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +28,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.maxConcurrentOutputFiles": "16",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
