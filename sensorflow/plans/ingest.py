@@ -50,6 +50,20 @@ def ingest_into_existing(spark: SparkSession, folder: str) -> DataFrame:
     return table.readings()
 
 
+def compact_readings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the wire lines into the existing readings table, then fold the ingest log into
+    a new base clustered by sensor and time and start an empty log; return the new base.
+
+    Compaction bounds what every read of the table must merge (the log grows with
+    each batch) and gives sensor reads a clustered layout; the readings are the
+    same before and after.  It runs while no ingest writes to the table.
+    """
+    table = new_table(spark, "compact").ensure(location=table_path(folder, "stored_readings"))
+    stream_wire_lines(spark, folder, table)
+    table.compact()
+    return table.base()
+
+
 def ensure_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create the namespace and table if absent; the existing table stays as it is."""
     table = new_table(spark, "ensure").ensure(location=table_path(folder, "stored_readings"))
@@ -122,7 +136,7 @@ ingested AS (
 
 INGEST_LINE_STREAM_SQL = f"WITH {INGEST_RESULT_CTE}\nSELECT name, time, value FROM ingested"
 
-INGEST_INTO_EXISTING_SQL = f"""WITH {INGEST_RESULT_CTE}
+COMPACT_READINGS_TABLE_SQL = INGEST_INTO_EXISTING_SQL = f"""WITH {INGEST_RESULT_CTE}
 SELECT name, time, value FROM ingested
 UNION ALL
 SELECT s.name, s.time, s.value FROM stored_readings s

@@ -60,6 +60,7 @@ CASES = [
     (events.events_chart_points, events.EVENTS_CHART_POINTS_SQL),
     (ingest.ingest_line_stream, ingest.INGEST_LINE_STREAM_SQL),
     (ingest.ingest_into_existing, ingest.INGEST_INTO_EXISTING_SQL),
+    (ingest.compact_readings_table, ingest.COMPACT_READINGS_TABLE_SQL),
     (ingest.ensure_readings_table, ingest.ENSURE_READINGS_TABLE_SQL),
     (ingest.ingest_fail_fast, ingest.INGEST_FAIL_FAST_SQL),
     (ingest.decimal_ingest, ingest.DECIMAL_INGEST_SQL),
