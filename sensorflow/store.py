@@ -114,8 +114,9 @@ class ReadingsTable:
         text = fsutil.read_text(self.spark, self._pointer)
         return json.loads(text) if text else None
 
-    def _save(self, base: str, state: str) -> None:
-        fsutil.write_text(self.spark, self._pointer, json.dumps({"base": base, "state": state}))
+    def _save(self, base: str, state: str, checkpoint: str | None = None) -> None:
+        fsutil.write_text(self.spark, self._pointer,
+                          json.dumps({"base": base, "state": state, "checkpoint": checkpoint or f"{state}/checkpoint"}))
 
     def _new_state_folder(self) -> str:
         """A new state folder with an empty log and quarantine."""
@@ -154,7 +155,12 @@ class ReadingsTable:
 
     @property
     def checkpoint_path(self) -> str:
-        return f"{self.state_path}/checkpoint"
+        """The ingest stream's checkpoint: new with every reset, kept across compactions."""
+        state = self.state_path
+        saved = self._saved()
+        if saved and saved.get("state") == state and saved.get("checkpoint"):
+            return saved["checkpoint"]
+        return f"{state}/checkpoint"
 
     # -- reads ---------------------------------------------------------------
     def base(self) -> DataFrame:
@@ -236,8 +242,12 @@ class ReadingsTable:
 
         The new base goes to a new folder; the table is pointed at it, then
         the log and quarantine start again in a fresh state folder, so a
-        crash at any step leaves either the old or the new table whole.
+        crash at any step leaves either the old or the new table whole.  The
+        ingest checkpoint is kept, so a restarted ingest goes on where it
+        stopped instead of reading its source again.  Run it while no ingest
+        writes to the table.
         """
+        checkpoint = self.checkpoint_path
         new_base = f"{self.root}/{self.namespace}/{self.name}/base-{uuid.uuid4().hex[:8]}"
         fsutil.mkdirs(self.spark, new_base)
         rows = self.readings()
@@ -247,7 +257,7 @@ class ReadingsTable:
             rows.write.mode("overwrite").parquet(new_base)
         self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{new_base}'")
         state = self._new_state_folder()
+        self._save(new_base, state, checkpoint)
         self.spark.sql(f"COMMENT ON TABLE {self.qualified} IS '{STATE_COMMENT}{state}'")
-        self._save(new_base, state)
         self.spark.catalog.refreshTable(self.qualified)
 

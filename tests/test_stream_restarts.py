@@ -91,3 +91,20 @@ def test_fail_fast_stream_stops(spark, tmp_path):
     with pytest.raises(Exception, match="missing_value"):
         run_to_end(ingest_stream(_stream(spark, folder), table, on_error="fail", available_now=True))
     assert table.readings().count() == 0
+
+
+def test_ingest_resumes_after_compaction(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    table = ReadingsTable(spark, work_dir(spark, "compact-resume"), name="compact_resume").reset()
+    # Made-up lines for the test: two readings, then a third delivered after the compaction.
+    _write(spark, [("s1,1", T0, "cap", 0), ("s1,2", T0 + dt.timedelta(seconds=1), "cap", 1)], folder)
+    run_to_end(ingest_stream(_stream(spark, folder), table, available_now=True))
+    checkpoint = table.checkpoint_path
+    table.compact()
+    assert table.checkpoint_path == checkpoint
+    assert table.batch_ids() == []
+    _write(spark, [("s1,3", T0 + dt.timedelta(seconds=2), "cap", 2)], folder)
+    run_to_end(ingest_stream(_stream(spark, folder), table, available_now=True))
+    # Only the new file is read: the compacted lines are not ingested again.
+    assert table.log().count() == 1
+    assert sorted(r.value for r in table.readings().collect()) == [1.0, 2.0, 3.0]
