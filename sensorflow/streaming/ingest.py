@@ -35,6 +35,19 @@ def guard_checkpoint(table: ReadingsTable, checkpoint: str) -> None:
             f"batches {table.batch_ids()[:5]}...; resume with the table's checkpoint or reset the table")
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The batch spread over all task slots when it was read as fewer splits than that.
+
+    A batch read from one or a few large files (or row groups) otherwise judges,
+    parses and writes on a few cores; a batch of many splits, the usual case on
+    a large input, is left as it is, with no shuffle.
+    """
+    slots = batch.sparkSession.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() >= slots:
+        return batch
+    return batch.repartition(slots)
+
+
 def ingest_stream(source: DataFrame, table: ReadingsTable, checkpoint: str | None = None,
                   trigger: str = "1 second", on_error: str = "quarantine",
                   available_now: bool = False, numbered: bool = True,
@@ -53,7 +66,7 @@ def ingest_stream(source: DataFrame, table: ReadingsTable, checkpoint: str | Non
     guard_checkpoint(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raw = batch if numbered else stamp_lines(number_lines(batch))
+        raw = spread(batch) if numbered else stamp_lines(number_lines(batch))
         table.write_batch(raw, batch_id, on_error)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
