@@ -84,6 +84,12 @@ def sensor_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_stats(stored(spark, folder))
 
 
+def sensor_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and day: readings, hours with at least one reading, first and last time;
+    days with few covered hours point at sensors or links that drop out."""
+    return R.daily_coverage(read_table(spark, folder, "stored_readings", ["name", "time"]))
+
+
 def latest_reading_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's reading with the greatest time."""
     return (stored(spark, folder).groupBy("name")
@@ -221,6 +227,12 @@ WITH l AS (SELECT name, max(time) AS last_time FROM stored_readings GROUP BY nam
 SELECT name, last_time, (epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time)) // 1000 AS silent_ms
 FROM l WHERE epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time) >= {STALE_HOURS} * 3600000000"""
 
+SENSOR_DAILY_COVERAGE_SQL = """
+SELECT name, CAST(time AS DATE) AS day, count(*) AS n_readings,
+       CAST(count(DISTINCT date_trunc('hour', time)) AS INTEGER) AS hours_covered,
+       min(time) AS first_time, max(time) AS last_time
+FROM stored_readings GROUP BY name, CAST(time AS DATE)"""
+
 EWMA_SMOOTHING_SQL = f"""
 WITH RECURSIVE o AS (
   SELECT name, time, value, row_number() OVER (PARTITION BY name ORDER BY time) AS rn FROM stored_readings),
