@@ -42,3 +42,13 @@ def test_spread_only_widens_narrow_batches(spark):
     wide = spark.range(0, 1000, numPartitions=slots * 2)
     assert spread(wide) is wide
     assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+
+
+def test_total_size_of_many_folders_bounds_from_their_common_folder(spark, tmp_path):
+    folder = str(tmp_path / "p")
+    spark.range(0, 3000).selectExpr("id", "id % 30 AS part").write.partitionBy("part").parquet(folder)
+    files = list(spark.read.parquet(folder).inputFiles())
+    exact = fsutil.total_size(spark, files)
+    assert exact == _parquet_bytes(folder)
+    bound = fsutil.total_size(spark, files, max_listings=4)
+    assert exact <= bound <= exact + 4096
