@@ -150,8 +150,9 @@ def export_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stale_sensors_of(readings: DataFrame, silence_hours: float) -> DataFrame:
     """Sensors whose latest reading is at least ``silence_hours`` before the table's latest
     reading, with how long they have been silent."""
-    latest = readings.groupBy("name").agg(F.max("time").alias("last_time"))
-    table_end = readings.agg(F.max("time")).scalar()
+    # One row per sensor, computed once; the table's latest reading is the latest of these.
+    latest = readings.groupBy("name").agg(F.max("time").alias("last_time")).checkpoint()
+    table_end = latest.agg(F.max("last_time")).scalar()
     silent_us = F.unix_micros(table_end) - F.unix_micros("last_time")
     return (latest.withColumn("silent_ms", F.floor(silent_us / 1000).cast("long"))
                   .filter(silent_us >= F.lit(int(silence_hours * HOUR_US))))
