@@ -118,9 +118,10 @@ def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
     Per-name counting is a map-side-combined aggregate whose output has one
     row per sensor, so the counts are exact at the cost of a sketch; the
-    threshold is a scalar subquery over the same counts.
+    threshold comes from the same counts.
     """
-    counts = good_readings(spark, folder).groupBy("name").agg(F.count(F.lit(1)).alias("n_est"))
+    # One row per sensor, computed once for both the total and the filter.
+    counts = good_readings(spark, folder).groupBy("name").agg(F.count(F.lit(1)).alias("n_est")).checkpoint()
     total = counts.agg(F.sum("n_est")).scalar()
     return counts.filter(F.col("n_est") >= F.lit(0.01) * total)
 
