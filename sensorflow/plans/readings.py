@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from sensorflow.operators import series as Z
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 HOUR_US = 3_600_000_000
 SENSOR_RANGE_NAME = "plant1/boiler-01/temp"
 SENSOR_RANGE_START = "2026-03-05 00:00:00"
@@ -43,7 +45,7 @@ def project_series(spark: SparkSession, folder: str) -> DataFrame:
 def chart_viewer_read(spark: SparkSession, folder: str) -> DataFrame:
     """A chart read: report the table's row count, then return the mixed series of all sensors."""
     readings = read_table(spark, folder, "stored_readings", ["time", "value"])
-    print(f"readings: {readings.count()} rows", file=sys.stderr)
+    log.info("readings: %d rows", readings.count())
     return readings
 
 
