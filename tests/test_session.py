@@ -52,3 +52,10 @@ def test_total_size_of_many_folders_bounds_from_their_common_folder(spark, tmp_p
     assert exact == _parquet_bytes(folder)
     bound = fsutil.total_size(spark, files, max_listings=4)
     assert exact <= bound <= exact + 4096
+
+
+def test_common_folder_keeps_scheme_and_authority():
+    from sensorflow.fsutil import _common_folder
+    assert _common_folder(["hdfs://nn/t/part=1", "hdfs://nn/t/part=2"]) == "hdfs://nn/t"
+    assert _common_folder(["file:/a/b/c", "file:/a/b"]) == "file:/a/b"
+    assert _common_folder(["s3a://bucket/x/y=1/z=2", "s3a://bucket/x/y=3/z=1"]) == "s3a://bucket/x"
