@@ -21,6 +21,7 @@ HOUR_US = 3_600_000_000
 SENSOR_RANGE_NAME = "plant1/boiler-01/temp"
 SENSOR_RANGE_START = "2026-03-05 00:00:00"
 SENSOR_RANGE_END = "2026-03-06 00:00:00"
+ROLLUP_RESOLUTIONS = ("hour", "day")
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
 EWMA_WEIGHT = 0.2
@@ -86,6 +87,12 @@ def sensor_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_stats(stored(spark, folder))
 
 
+def sensor_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, hourly and daily summaries of the stored readings in one table, the
+    zoom levels a chart of long periods reads instead of the raw series."""
+    return R.rollups(stored(spark, folder), ROLLUP_RESOLUTIONS)
+
+
 def sensor_daily_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and day: readings, hours with at least one reading, first and last time;
     days with few covered hours point at sensors or links that drop out."""
@@ -230,6 +237,14 @@ WITH l AS (SELECT name, max(time) AS last_time FROM stored_readings GROUP BY nam
 SELECT name, last_time, (epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time)) // 1000 AS silent_ms
 FROM l WHERE epoch_us((SELECT max(time) FROM stored_readings)) - epoch_us(last_time) >= {STALE_HOURS} * 3600000000"""
 
+SENSOR_ROLLUPS_SQL = " UNION ALL ".join(f"""
+SELECT name, '{r}' AS resolution, date_trunc('{r}', time) AS period_start, count(*) AS n_rows,
+       count(*) FILTER (WHERE isfinite(value)) AS n_finite,
+       min(value) FILTER (WHERE isfinite(value)) AS min_value,
+       max(value) FILTER (WHERE isfinite(value)) AS max_value,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean_value
+FROM stored_readings GROUP BY name, date_trunc('{r}', time)""" for r in ROLLUP_RESOLUTIONS)
+
 SENSOR_DAILY_COVERAGE_SQL = """
 SELECT name, CAST(time AS DATE) AS day, count(*) AS n_readings,
        CAST(count(DISTINCT date_trunc('hour', time)) AS INTEGER) AS hours_covered,

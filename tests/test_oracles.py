@@ -36,6 +36,7 @@ CASES = [
     (readings.collect_series_daily, readings.COLLECT_SERIES_DAILY_SQL),
     (readings.chart_points, readings.CHART_POINTS_SQL),
     (readings.sensor_daily_stats, readings.SENSOR_DAILY_STATS_SQL),
+    (readings.sensor_rollups, readings.SENSOR_ROLLUPS_SQL),
     (readings.sensor_daily_coverage, readings.SENSOR_DAILY_COVERAGE_SQL),
     (readings.latest_reading_per_sensor, readings.LATEST_READING_PER_SENSOR_SQL),
     (readings.reading_gaps, readings.READING_GAPS_SQL),
