@@ -23,6 +23,7 @@ per-partition counts give each partition its offset.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -134,6 +135,17 @@ def global_positions(df: DataFrame, order: Sequence[str], out: str = "pos") -> D
                    .drop("_pid", "_row", "_off"))
 
 
+# Largest power of ten the closed form of the EWMA may scale values by.
+EWMA_SCALE_DIGITS = 200
+
+
+def ewma_chunk_ms(alpha: float) -> int:
+    """Chunk width in milliseconds for an EWMA of weight ``alpha``: at most one second,
+    and small enough that ``(1 - alpha)^-width`` stays below ``10^EWMA_SCALE_DIGITS``."""
+    digits_per_row = -math.log10(1.0 - alpha)
+    return max(1, min(1000, int(EWMA_SCALE_DIGITS / digits_per_row)))
+
+
 def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha: float,
          out: str = "smooth") -> DataFrame:
     """Exponentially weighted moving average per key in time order.
@@ -143,17 +155,22 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
     infinite values leave it unchanged, and rows before the first finite value
     get null.  ``(key, time)`` must be unique at millisecond resolution.
 
-    Rows are chunked per key and second (at most 1,000 rows).  Within a chunk
-    the average has the closed form ``d^r * (c + sum_{j<=r} alpha * d^-j * v_j)``
-    with ``d = 1 - alpha``, ``r`` the count of finite values so far in the chunk
-    and ``c`` the carry into the chunk; ``d^-1000`` stays far inside double
-    range.  The carries are folded in order over the per-chunk summaries
-    (one row per key and second that has readings), sorted by key and chunk,
-    in one pass per partition.
+    Rows are chunked per key and time span of ``w`` milliseconds (at most ``w``
+    rows).  Within a chunk the average has the closed form
+    ``d^r * (c + sum_{j<=r} alpha * d^-j * v_j)`` with ``d = 1 - alpha``, ``r``
+    the count of finite values so far in the chunk and ``c`` the carry into the
+    chunk.  ``w`` is one second, or less for heavy weights, so that ``d^-w``
+    stays below 1e200 and the scaled values inside double range.  The carries
+    are folded in order over the per-chunk summaries (one row per key and
+    chunk that has readings), sorted by key and chunk, in one pass per
+    partition.
     """
+    if not 0.0 < alpha < 1.0:
+        raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
     decay = 1.0 - alpha
+    width_ms = ewma_chunk_ms(alpha)
     fin = is_finite(F.col(value_col))
-    d = (df.withColumn(CHUNK, time_chunk(time_col, 1000))
+    d = (df.withColumn(CHUNK, time_chunk(time_col, width_ms))
            .withColumn("_fin", fin))
     upto = (Window.partitionBy(*key, CHUNK).orderBy(time_col)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -89,3 +89,12 @@ def test_ewma_dense_second(spark):
     got = [r.smooth for r in S.ewma(df, ["name"], "time", "value", 0.2).orderBy("time").collect()]
     for g, e in zip(got, sequential_ewma([v for _, _, v in rows], 0.2)):
         assert g == pytest.approx(e, rel=1e-9)
+
+
+@pytest.mark.parametrize("alpha", [0.5, 0.9, 0.99])
+def test_ewma_dense_second_heavy_weights(spark, alpha):
+    rows = [("d", T0 + dt.timedelta(milliseconds=i), float(i % 13) * 1e6) for i in range(1000)]
+    df = spark.createDataFrame(rows, "name string, time timestamp, value double")
+    got = [r.smooth for r in S.ewma(df, ["name"], "time", "value", alpha).orderBy("time").collect()]
+    for g, e in zip(got, sequential_ewma([v for _, _, v in rows], alpha)):
+        assert g == pytest.approx(e, rel=1e-9, abs=1e-6)
