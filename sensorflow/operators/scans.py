@@ -146,8 +146,107 @@ def ewma_chunk_ms(alpha: float) -> int:
     return max(1, min(1000, int(EWMA_SCALE_DIGITS / digits_per_row)))
 
 
+def _ewma_carries(summary: DataFrame, schema: T.StructType, key: Sequence[str], decay: float,
+                  block_chunks: int) -> DataFrame:
+    """The average carried into each chunk (``_c``, null before the key's first finite
+    value) and whether the key's series starts at or after it (``_start``).
+
+    Chunk ``i`` maps the carry ``x`` to ``d^m (x + acc)`` (``m`` finite values,
+    ``acc`` its closing sum), or, when nothing is carried yet, starts from its
+    first finite value.  These maps compose, so
+
+    1. each block of ``block_chunks`` consecutive chunks of a key is composed into
+       one map ``x -> d^M x + b`` (and the value ``s`` it reaches from nothing)
+       by an ``aggregate`` over its sorted chunk summaries;
+    2. the block maps are folded in order per key (one row per block) to give the
+       carry into every block;
+    3. the chunks of each block are folded from that carry, block by block in
+       parallel.
+    """
+    blocked = summary.withColumn("_block", F.floor(F.col(CHUNK) / F.lit(block_chunks)).cast("long"))
+    d = F.lit(decay)
+    item = F.struct(F.col(CHUNK).alias("c"), F.col("_m").alias("m"), F.col("_acc_end").alias("acc"),
+                    F.col("_first").alias("first"))
+    start = F.struct(F.lit(0.0).alias("b"), F.lit(None).cast("double").alias("s"), F.lit(0).cast("long").alias("n"))
+
+    def step(acc, e):
+        scale = F.pow(d, e["m"])
+        moved = e["m"] > 0
+        return F.struct(F.when(moved, scale * (acc["b"] + e["acc"])).otherwise(acc["b"]).alias("b"),
+                        F.when(moved, scale * (F.coalesce(acc["s"], e["first"]) + e["acc"]))
+                        .otherwise(acc["s"]).alias("s"),
+                        (acc["n"] + e["m"]).alias("n"))
+
+    composed = F.aggregate(F.sort_array(F.collect_list(item)), start, step)
+    blocks = (blocked.groupBy(*key, "_block").agg(composed.alias("_f"))
+              .select(*key, "_block", F.col("_f.n").alias("_n"), F.col("_f.b").alias("_b"),
+                      F.col("_f.s").alias("_s")))
+
+    key_fields = [schema[k] for k in key]
+    block_schema = T.StructType(key_fields + [T.StructField("_block", T.LongType()),
+                                              T.StructField("_cin", T.DoubleType())])
+
+    def nothing(v) -> bool:
+        # pandas turns nulls of a double column into NaN; a carry is never NaN itself.
+        return v is None or v != v
+
+    def fold_blocks(batches):
+        # Partitions arrive sorted by key, then block; nothing is carried into a key's first block.
+        last_key, carry = None, None
+        for pdf in batches:
+            keys = list(zip(*(pdf[k].tolist() for k in key)))
+            cins = []
+            for k, n, b, s_ in zip(keys, pdf["_n"].tolist(), pdf["_b"].tolist(), pdf["_s"].tolist()):
+                if k != last_key:
+                    last_key, carry = k, None
+                cins.append(carry)
+                if carry is None:
+                    carry = None if nothing(s_) else float(s_)
+                else:
+                    carry = decay ** n * carry + b
+            out = pdf[[*key, "_block"]].copy()
+            out["_cin"] = pd.Series(cins, index=pdf.index, dtype="float64")
+            yield out
+
+    block_carries = (blocks.repartition(*key).sortWithinPartitions(*key, "_block")
+                     .mapInPandas(fold_blocks, block_schema))
+
+    carry_schema = T.StructType(key_fields + [
+        T.StructField(CHUNK, T.LongType()), T.StructField("_c", T.DoubleType()),
+        T.StructField("_start", T.BooleanType())])
+
+    def fold_chunks(batches):
+        # Partitions arrive sorted by key, block, then chunk; each block starts from its carry.
+        last_block, carry = None, None
+        for pdf in batches:
+            blocks_of = list(zip(*(pdf[k].tolist() for k in [*key, "_block"])))
+            cs, starts = [], []
+            for kb, m, acc_end, first, cin in zip(blocks_of, pdf["_m"].tolist(), pdf["_acc_end"].tolist(),
+                                                  pdf["_first"].tolist(), pdf["_cin"].tolist()):
+                if kb != last_block:
+                    last_block, carry = kb, (None if nothing(cin) else float(cin))
+                if carry is None:
+                    c_eff = None if nothing(first) else float(first)
+                    starts.append(True)
+                else:
+                    c_eff = carry
+                    starts.append(False)
+                cs.append(c_eff)
+                if c_eff is not None and m > 0:
+                    carry = decay ** m * (c_eff + acc_end)
+            out = pdf[[*key, CHUNK]].copy()
+            out["_c"] = pd.Series(cs, index=pdf.index, dtype="float64")
+            out["_start"] = starts
+            yield out
+
+    return (blocked.join(block_carries, [*key, "_block"])
+            .repartition(*key, "_block").sortWithinPartitions(*key, "_block", CHUNK)
+            .select(*key, "_block", CHUNK, "_m", "_acc_end", "_first", "_cin")
+            .mapInPandas(fold_chunks, carry_schema))
+
+
 def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha: float,
-         out: str = "smooth") -> DataFrame:
+         out: str = "smooth", block_chunks: int = 3600) -> DataFrame:
     """Exponentially weighted moving average per key in time order.
 
     At a key's first finite value the average equals that value; each later
@@ -161,9 +260,9 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
     the count of finite values so far in the chunk and ``c`` the carry into the
     chunk.  ``w`` is one second, or less for heavy weights, so that ``d^-w``
     stays below 1e200 and the scaled values inside double range.  The carries
-    are folded in order over the per-chunk summaries (one row per key and
-    chunk that has readings), sorted by key and chunk, in one pass per
-    partition.
+    into the chunks come from :func:`_ewma_carries`, in three levels, so that
+    no task folds more than ``block_chunks`` chunk summaries or one summary per
+    block of a key.
     """
     if not 0.0 < alpha < 1.0:
         raise ValueError(f"alpha must lie strictly between 0 and 1, not {alpha}")
@@ -183,37 +282,7 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
         F.max_by("_acc", time_col).alias("_acc_end"),
         F.max(F.when(F.col("_fin") & (F.col("_r") == 1), F.col(value_col))).alias("_first"))
 
-    key_fields = [df.schema[k] for k in key]
-    carry_schema = T.StructType(key_fields + [
-        T.StructField(CHUNK, T.LongType()), T.StructField("_c", T.DoubleType()),
-        T.StructField("_start", T.BooleanType())])
-
-    def fold(batches):
-        # Partitions arrive sorted by key, then chunk; the carry restarts at each new key.
-        last_key, carry = None, None
-        for pdf in batches:
-            keys = list(zip(*(pdf[k].tolist() for k in key)))
-            cs, starts = [], []
-            for k, m, acc_end, first in zip(keys, pdf["_m"].tolist(), pdf["_acc_end"].tolist(),
-                                            pdf["_first"].tolist()):
-                if k != last_key:
-                    last_key, carry = k, None
-                if carry is None:
-                    c_eff = None if first is None or first != first else float(first)
-                    starts.append(True)
-                else:
-                    c_eff = carry
-                    starts.append(False)
-                cs.append(c_eff)
-                if c_eff is not None and m > 0:
-                    carry = decay ** m * (c_eff + acc_end)
-            out = pdf[[*key, CHUNK]].copy()
-            out["_c"] = pd.Series(cs, index=pdf.index, dtype="float64")
-            out["_start"] = starts
-            yield out
-
-    carries = (summary.repartition(*key).sortWithinPartitions(*key, CHUNK)
-               .mapInPandas(fold, carry_schema))
+    carries = _ewma_carries(summary, df.schema, key, decay, block_chunks)
     smooth = (F.when(F.col("_c").isNull(), F.lit(None).cast("double"))
               .when(F.col("_start") & (F.col("_r") == 0), F.lit(None).cast("double"))
               .otherwise(F.pow(F.lit(decay), F.col("_r")) * (F.col("_c") + F.col("_acc"))))

@@ -98,3 +98,15 @@ def test_ewma_dense_second_heavy_weights(spark, alpha):
     got = [r.smooth for r in S.ewma(df, ["name"], "time", "value", alpha).orderBy("time").collect()]
     for g, e in zip(got, sequential_ewma([v for _, _, v in rows], alpha)):
         assert g == pytest.approx(e, rel=1e-9, abs=1e-6)
+
+
+@pytest.mark.parametrize("alpha,block_chunks", [(0.2, 1), (0.2, 3), (0.9, 2)])
+def test_ewma_over_many_blocks_matches_sequential(series, alpha, block_chunks):
+    out = S.ewma(series, ["name"], "time", "value", alpha, block_chunks=block_chunks).collect()
+    for rows in by_key(out, "time").values():
+        expected = sequential_ewma([r.value for r in rows], alpha)
+        for r, e in zip(rows, expected):
+            if e is None:
+                assert r.smooth is None
+            else:
+                assert r.smooth == pytest.approx(e, rel=1e-9, abs=1e-9 * max(1.0, abs(e)))
