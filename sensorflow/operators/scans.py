@@ -281,6 +281,9 @@ def ewma(df: DataFrame, key: Sequence[str], time_col: str, value_col: str, alpha
         F.max("_r").alias("_m"),
         F.max_by("_acc", time_col).alias("_acc_end"),
         F.max(F.when(F.col("_fin") & (F.col("_r") == 1), F.col(value_col))).alias("_first"))
+    # The chunk summaries (at most one row per key and chunk) feed both the block maps and
+    # the chunk folds: compute them once, so the rows are scanned twice rather than three times.
+    summary = summary.checkpoint()
 
     carries = _ewma_carries(summary, df.schema, key, decay, block_chunks)
     smooth = (F.when(F.col("_c").isNull(), F.lit(None).cast("double"))
