@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.maxConcurrentOutputFiles": "16",
+    # Per-sensor tables (bounds, levels, carries) joined back to the readings are
+    # broadcast when their measured size at run time is under this, so the readings
+    # are not shuffled for the join; larger ones keep a shuffle join with skew splitting.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
