@@ -110,3 +110,30 @@ def test_ewma_over_many_blocks_matches_sequential(series, alpha, block_chunks):
                 assert r.smooth is None
             else:
                 assert r.smooth == pytest.approx(e, rel=1e-9, abs=1e-9 * max(1.0, abs(e)))
+
+
+def test_ewma_random_series_and_blocks_match_sequential(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(st.floats(-1e6, 1e6, allow_nan=False), st.sampled_from([float("nan"), float("inf")]))
+    series_st = st.lists(st.tuples(st.integers(1, 2500), value), min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(series_st, st.integers(1, 4), st.sampled_from([0.2, 0.7]))
+    def check(steps, block_chunks, alpha):
+        # Made-up series: millisecond gaps and values, non-finite ones mixed in.
+        t, rows = 0, []
+        for gap, v in steps:
+            t += gap
+            rows.append(("k", T0 + dt.timedelta(milliseconds=t), v))
+        df = spark.createDataFrame(rows, "name string, time timestamp, value double")
+        got = [r.smooth for r in S.ewma(df, ["name"], "time", "value", alpha, block_chunks=block_chunks)
+               .orderBy("time").collect()]
+        for g, e in zip(got, sequential_ewma([v for _, _, v in rows], alpha)):
+            if e is None:
+                assert g is None
+            else:
+                assert g == pytest.approx(e, rel=1e-9, abs=1e-6)
+
+    check()
