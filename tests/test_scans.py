@@ -137,3 +137,15 @@ def test_ewma_random_series_and_blocks_match_sequential(spark):
                 assert g == pytest.approx(e, rel=1e-9, abs=1e-6)
 
     check()
+
+
+@pytest.mark.parametrize("rows_per_chunk", [1, 5, 1 << 16])
+def test_running_sum_of_values_matches_prefix_sums(series, rows_per_chunk):
+    chunk = S.seq_chunk("seq", rows_per_chunk)
+    out = S.running_sum(series, ["name"], ["seq"], chunk, F.col("seq") * 2 - 1, "s").collect()
+    for rows in by_key(out, "seq").values():
+        total, expected = 0, []
+        for r in rows:
+            total += r.seq * 2 - 1
+            expected.append(total)
+        assert [r.s for r in rows] == expected
