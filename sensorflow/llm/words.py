@@ -16,6 +16,8 @@ import pyarrow as pa
 BLOCK_BYTES = 2 << 20
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
+# With punctuation apart: 0 space, 1 letters, digits and all non-ASCII, 2 other ASCII characters.
+_KINDS = np.where(_SPACES, 0, np.array([1 + (i < 128 and not chr(i).isalnum()) for i in range(256)])).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(20260302).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -74,9 +76,11 @@ class Words:
         return mix(out[at]), at
 
 
-def text_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+def text_blocks(texts: pa.Array, lower: bool = False, punctuation: bool = False,
+                block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
     """Cut a string array (null: no words) into words, a block of texts at a time.
 
+    ``lower`` hashes A-Z as a-z; ``punctuation`` makes each run of ASCII punctuation a word of its own.
     A text longer than a block gets a block of its own.
     """
     if isinstance(texts, pa.ChunkedArray):
@@ -90,7 +94,7 @@ def text_blocks(texts: pa.Array, lower: bool = False, block_bytes: int = BLOCK_B
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
-        yield _words(at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], lower)
+        yield _words(at, data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], lower, punctuation)
         at = end
 
 
@@ -103,14 +107,14 @@ def _table(name: str, base: int, n: int) -> np.ndarray:
     return _CACHE[name]
 
 
-def _words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Words:
+def _words(first: int, data: np.ndarray, offsets: np.ndarray, lower: bool, punctuation: bool) -> Words:
     n = len(data)
-    inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_SPACES[data]
-    edge = np.zeros(n + 1, bool)
+    kinds = np.zeros(n + 2, np.uint8)
+    kinds[1:-1] = _KINDS[data] if punctuation else ~_SPACES[data]
+    edge = kinds[1:] != kinds[:-1]
     edge[offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    starts = np.flatnonzero(edge & (kinds[1:] > 0))
+    ends = np.flatnonzero(edge & (kinds[:-1] > 0))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * _table("powers", _BASE, n + 1)[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _table("inverses", _INVERSE, n + 1)[starts])
