@@ -34,8 +34,9 @@ SHINGLE_WORDS = 5
 # Links need 100 * shared >= PERCENT * union.
 PERCENT = 80
 SKETCH_BITS = 18
-SMALL_REGION = 24
-PIVOT_ROUNDS = 8
+SMALL_REGION = 3
+PIVOT_ROUNDS = 6
+PAIRS_AT_ONCE = 200
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -96,9 +97,9 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bin", "n"])
 
-    counts = (texts.select("text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))).toPandas()
+    counts = (texts.select("text").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))).toArrow()
     out = np.zeros(1 << SKETCH_BITS)
-    out[counts["bin"]] = counts["n"]
+    out[counts["bin"].to_numpy()] = counts["n"].to_numpy()
     usual = max(1.0, float(np.median(out)))
     return np.clip(4 * np.log2(np.maximum(out, 1) / usual), 0, 127).astype(np.int8)
 
@@ -123,28 +124,50 @@ def rare_shingles(texts: DataFrame, levels: np.ndarray) -> DataFrame:
     return map_batches(texts.select("text"), pick, "shingle long, node long, place int, n int")
 
 
-def full_sets(texts: DataFrame) -> DataFrame:
-    """``node, shingles``: the whole set of each text."""
-    def collect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def node_texts(texts: DataFrame) -> DataFrame:
+    """``node, text`` of each text."""
+    def identify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(0), lower=True):
-            text, hashes = shingles(words)
-            sizes, nodes = _nodes(text, hashes, words.n_texts)
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64)))],
-                names=["node", "shingles"])
-
-    return map_batches(texts.select("text"), collect, "node long, shingles array<long>").dropDuplicates(["node"])
-
-
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` of distinct pairs of nodes, from their whole sets."""
-    left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return stored(pairs.join(left, "a").join(right, "b")
-                  .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b") - shared).alias("union"))
-                  .select("a", "b", (1 - F.col("shared") / F.col("union")).alias("distance"),
-                          (100 * F.col("shared") >= PERCENT * F.col("union")).alias("linked")), "distances")
+            nodes = _nodes(*shingles(words), words.n_texts)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), batch.column(0).slice(words.first, words.n_texts)],
+                                             names=["node", "text"])
+
+    return map_batches(texts.select("text"), identify, "node long, text string")
+
+
+def _compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Distances of the pairs of texts in the last two columns, a few pairs at a time."""
+    for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
+        part = batch.slice(start, PAIRS_AT_ONCE)
+        rows, hashes = [], []
+        for column in part.columns[2:]:
+            for words in text_blocks(column, lower=True):
+                text, found = shingles(words)
+                rows.append(text + words.first)
+                hashes.append(found)
+        row, hash_ = np.concatenate(rows), np.concatenate(hashes)
+        order = np.lexsort((hash_, row))
+        row, hash_ = row[order], hash_[order]
+        both = (row[1:] == row[:-1]) & (hash_[1:] == hash_[:-1])
+        shared = np.bincount(row[1:][both], minlength=part.num_rows)
+        union = np.bincount(row, minlength=part.num_rows) - shared
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), part.column(1), pa.array(1 - shared / np.maximum(union, 1)),
+             pa.array(100 * shared >= PERCENT * union)], names=["a", "b", "distance", "linked"])
+
+
+def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a, b, distance, linked`` of distinct pairs of nodes, from their whole texts.
+
+    Texts are shuffled rather than shingles: they take less than half the bytes.
+    """
+    pairs = stored(pairs, "pairs")
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "needed-texts")
+    texts = filter_by_keys(texts, needed, {"node": F.col("node")}, keep=True)
+    left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return stored(map_batches(joined, _compare, "a long, b long, distance double, linked boolean")
+                  .dropDuplicates(["a", "b"]), "distances")
 
 
 def _pairs(left: F.Column, right: F.Column) -> list[F.Column]:
@@ -152,15 +175,18 @@ def _pairs(left: F.Column, right: F.Column) -> list[F.Column]:
 
 
 def _unsolved(regions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Regions that hold more than one component, with each node's component and the region's size."""
+    """Regions that hold more than one component, with each node's component and the region's size.
+
+    Near copies share many shingles, which open regions of the same nodes; one of them is enough.
+    """
     placed = regions.join(labels, "node")
-    open_ = (placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("_low"),
-                                          F.max("component").alias("_high"))
-             .filter("_low <> _high").select("region", "size"))
+    open_ = (placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("_nodes"),
+                                          F.min("component").alias("_low"), F.max("component").alias("_high"))
+             .filter("_low <> _high").groupBy("_nodes", "size").agg(F.min("region").alias("region")).select("region", "size"))
     return stored(placed.join(open_, "region"), "regions")
 
 
-def join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
+def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
     """Components (``node, component``) of all nodes of ``regions`` (``region, node, place, n``)."""
     labels = stored(regions.select("node", F.col("node").alias("component")).distinct(), "components")
     ring = (100 - PERCENT) / 100
@@ -181,7 +207,7 @@ def join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
             "region", F.col("_first.node").alias("pivot"))
         others = stored(many.join(pivots, "region").filter("node <> pivot"), "pivoted")
         wanted = direct.unionByName(others.select(*_pairs(F.col("node"), F.col("pivot")))).distinct()
-        new = _distances(wanted if known is None else wanted.join(known, ["a", "b"], "left_anti"), sets)
+        new = _distances(wanted if known is None else wanted.join(known, ["a", "b"], "left_anti"), texts)
         known = new if known is None else stored(known.unionByName(new), "distances")
         labels = merge_components(labels, new.filter("linked"))
         measured = others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(known, ["a", "b"])
@@ -216,7 +242,8 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     regions = stored(regions.join(several, "region"), "regions")
 
     near = stored(rows.join(regions.select("node").distinct(), "node").select("doc_id", "digest").distinct(), "near-texts")
-    labels = join_regions(regions, stored(full_sets(filter_by_keys(texts, near, key, keep=True)), "near-sets"))
+    labels = join_regions(regions, stored(
+        node_texts(filter_by_keys(texts, near, key, keep=True)), "near-node-texts"))
 
     grouped = stored(rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
     heads = grouped.filter("node IS NOT NULL").groupBy("component").agg(

@@ -13,6 +13,7 @@ from sensorflow.session import ship_package, work_dir
 
 # A side of a join is broadcast only when its counted rows fit in this; beyond it, the join shuffles.
 BROADCAST_BYTES = 32 << 20
+BATCH_BYTES = 32 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -54,6 +55,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
                 schema: str | T.StructType) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; it yields batches of ``schema``."""
     ship_package(df.sparkSession)
+    # A batch of very long texts must not outgrow a task's memory.
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
