@@ -63,9 +63,9 @@ def repeated_marks(texts: DataFrame) -> np.ndarray:
     counts = map_batches(texts.select("text"), collect, "mark long").groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
     bit = F.col("mark").bitwiseAND((1 << BITMAP_BITS) - 1)
     filled = (counts.filter("n > 1").groupBy(F.shiftright(bit, 5).alias("at"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 31 as int))")).alias("bits"))).toPandas()
+              .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 31 as int))")).alias("bits"))).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.uint32)
-    bitmap[filled["at"]] = filled["bits"]
+    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy()
     return bitmap
 
 
