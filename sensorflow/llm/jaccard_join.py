@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.llm.bitmaps import marked, repeated_hashes
 from sensorflow.llm.components import merge_components
 from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored
 from sensorflow.llm.words import Words, mix, text_blocks
@@ -104,24 +105,31 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
     return np.clip(4 * np.log2(np.maximum(out, 1) / usual), 0, 127).astype(np.int8)
 
 
-def rare_shingles(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """For each text, the rarest shingles of which linked sets share one: ``shingle, node, place, n``."""
-    held = texts.sparkSession.sparkContext.broadcast(levels)
+def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
+    """For each text, the rarest shingles of which linked sets share one: ``hash, node, place, n``.
+
+    With a bitmap of repeated hashes, only those are returned.
+    """
+    held = texts.sparkSession.sparkContext.broadcast((levels, repeated))
 
     def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        levels, repeated = held.value
         for words in text_blocks(batch.column(0), lower=True):
             text, hashes = shingles(words)
             sizes, nodes = _nodes(text, hashes, words.n_texts)
-            order = np.lexsort((hashes, held.value[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], text))
+            order = np.lexsort((hashes, levels[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], text))
             first = np.cumsum(sizes) - sizes
             place = np.arange(len(text)) - first[text]
             taken = place < (sizes - (PERCENT * sizes + 99) // 100 + 1)[text]
-            text, place = text[taken], place[taken]
+            hashes, text, place = hashes[order][taken], text[taken], place[taken]
+            if repeated is not None:
+                shared = marked(repeated, hashes)
+                hashes, text, place = hashes[shared], text[shared], place[shared]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[order][taken].view(np.int64)), pa.array(nodes[text]), pa.array(place.astype(np.int32)),
-                 pa.array(sizes[text].astype(np.int32))], names=["shingle", "node", "place", "n"])
+                [pa.array(hashes.view(np.int64)), pa.array(nodes[text]), pa.array(place.astype(np.int32)),
+                 pa.array(sizes[text].astype(np.int32))], names=["hash", "node", "place", "n"])
 
-    return map_batches(texts.select("text"), pick, "shingle long, node long, place int, n int")
+    return map_batches(texts.select("text"), pick, "hash long, node long, place int, n int")
 
 
 def node_texts(texts: DataFrame) -> DataFrame:
@@ -162,10 +170,11 @@ def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     Texts are shuffled rather than shingles: they take less than half the bytes.
     """
     pairs = stored(pairs, "pairs")
-    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "needed-texts")
-    texts = filter_by_keys(texts, needed, {"node": F.col("node")}, keep=True)
-    left, right = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    joined = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    ends = stored(pairs.select(F.col("b").alias("node")).distinct(), "pair-ends")
+    right = filter_by_keys(texts, ends, {"node": F.col("node")}, keep=True)
+    joined = (texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(sized(pairs), "a")
+              .join(right.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
+              .select("a", "b", "text_a", "text_b"))
     return stored(map_batches(joined, _compare, "a long, b long, distance double, linked boolean")
                   .dropDuplicates(["a", "b"]), "distances")
 
@@ -174,12 +183,11 @@ def _pairs(left: F.Column, right: F.Column) -> list[F.Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _unsolved(regions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Regions that hold more than one component, with each node's component and the region's size.
+def _unsolved(placed: DataFrame) -> DataFrame:
+    """The rows of the regions that hold more than one ``component``, with the region's ``size``.
 
     Near copies share many shingles, which open regions of the same nodes; one of them is enough.
     """
-    placed = regions.join(labels, "node")
     open_ = (placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("_nodes"),
                                           F.min("component").alias("_low"), F.max("component").alias("_high"))
              .filter("_low <> _high").groupBy("_nodes", "size").agg(F.min("region").alias("region")).select("region", "size"))
@@ -187,12 +195,11 @@ def _unsolved(regions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components (``node, component``) of all nodes of ``regions`` (``region, node, place, n``)."""
+    """Components (``node, component``) of all nodes of ``regions``, as ``_unsolved`` returns them."""
     labels = stored(regions.select("node", F.col("node").alias("component")).distinct(), "components")
     ring = (100 - PERCENT) / 100
     known = None
     for round_ in range(PIVOT_ROUNDS + 1):
-        regions = _unsolved(regions, labels)
         if regions.isEmpty():
             break
         # What pivots have not split after all rounds is compared directly, like small regions.
@@ -212,8 +219,9 @@ def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
         labels = merge_components(labels, new.filter("linked"))
         measured = others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(known, ["a", "b"])
         inner = F.floor(F.col("distance") / ring + 1e-9)
-        regions = (measured.withColumn("_ring", F.explode(F.array(inner, inner + 1)))
-                   .select(F.xxhash64("region", "pivot", "_ring").alias("region"), "node", "place", "n"))
+        rings = (measured.withColumn("_ring", F.explode(F.array(inner, inner + 1)))
+                 .select(F.xxhash64("region", "pivot", "_ring").alias("region"), "node", "place", "n"))
+        regions = _unsolved(rings.join(labels, "node"))
     return labels
 
 
@@ -233,13 +241,11 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "digest": F.col("digest")}
     texts = filter_by_keys(_with_digest(docs), copies, key, keep=False)
 
-    picked = stored(rare_shingles(texts, shingle_levels(texts)), "rare-shingles")
-    shared = stored(picked.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("shingle"), "shared-shingles")
+    levels = shingle_levels(texts)
+    picked = rare_shingles(texts, levels, repeated_hashes(rare_shingles(texts, levels).select("hash")))
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    regions = (picked.join(sized(shared), "shingle").withColumn("_band", F.explode(F.array(band, band + 1)))
-               .select(F.xxhash64("shingle", "_band").alias("region"), "node", "place", "n").distinct())
-    several = regions.groupBy("region").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("region")
-    regions = stored(regions.join(several, "region"), "regions")
+    regions = _unsolved(stored(picked.withColumn("_band", F.explode(F.array(band, band + 1))).select(
+        F.xxhash64("hash", "_band").alias("region"), "node", "place", "n", F.col("node").alias("component")), "shared-shingles"))
 
     near = stored(rows.join(regions.select("node").distinct(), "node").select("doc_id", "digest").distinct(), "near-texts")
     labels = join_regions(regions, stored(

@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import BROADCAST_BYTES, filter_by_keys, map_batches, stored
+from sensorflow.llm.bitmaps import marked, repeated_hashes
+from sensorflow.llm.tables import filter_by_keys, map_batches, stored
 from sensorflow.llm.words import Words, mix, text_blocks
 from sensorflow.sources.tables import read_table
 
 WINDOW = 20
 MARK = 8
-BITMAP_BITS = 27
 LAST_ID = 2**63 - 1
 
 RESULT = "doc_id long, n_words long, n_removed long, text string, kept_sha256 string"
@@ -50,23 +50,17 @@ def _texts(docs: DataFrame) -> DataFrame:
                        F.xxhash64("text").alias("digest"), "text")
 
 
-def repeated_marks(texts: DataFrame) -> np.ndarray:
-    """A bitmap of the marks that occur at more than one place."""
+def marks(texts: DataFrame) -> DataFrame:
+    """The mark of every window, once for neighbouring windows that share it: ``hash``."""
     def collect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(0)):
-            _, _, marks, marked = window_marks(words)
-            new = np.ones(len(marks), bool)
-            new[1:] = marked[1:] != marked[:-1]
+            _, _, found, marked_at = window_marks(words)
+            new = np.ones(len(found), bool)
+            new[1:] = marked_at[1:] != marked_at[:-1]
             if new.any():
-                yield pa.RecordBatch.from_arrays([pa.array(marks[new].view(np.int64))], names=["mark"])
+                yield pa.RecordBatch.from_arrays([pa.array(found[new].view(np.int64))], names=["hash"])
 
-    counts = map_batches(texts.select("text"), collect, "mark long").groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
-    bit = F.col("mark").bitwiseAND((1 << BITMAP_BITS) - 1)
-    filled = (counts.filter("n > 1").groupBy(F.shiftright(bit, 5).alias("at"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(mark & 31 as int))")).alias("bits"))).toArrow()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.uint32)
-    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy()
-    return bitmap
+    return map_batches(texts.select("text"), collect, "hash long")
 
 
 def candidate_edges(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -77,11 +71,9 @@ def candidate_edges(texts: DataFrame, bitmap: np.ndarray) -> DataFrame:
     held = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def emit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        bits = held.value
         for words in text_blocks(batch.column(2)):
-            edges, at, marks, _ = window_marks(words)
-            low = marks & np.uint64((1 << BITMAP_BITS) - 1)
-            likely = (bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32)) & 1 == 1
+            edges, at, found, _ = window_marks(words)
+            likely = marked(held.value, found)
             edges, at = edges[likely], at[likely]
             if len(at):
                 text = words.text_of()[at]
@@ -131,13 +123,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     copies = stored(rows.join(first, "digest").filter("doc <> first").select("doc", "digest").distinct(), "text-copies")
     key = {"doc": F.col("doc"), "digest": F.col("digest")}
     single = filter_by_keys(texts, copies, key, keep=False)
-    edges = stored(candidate_edges(single, repeated_marks(single)), "repeated-edges")
+    edges = stored(candidate_edges(single, repeated_hashes(marks(single))), "repeated-edges")
     spans = repeated_spans(edges).groupBy("doc", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(LAST_ID).alias("end")))
     spans = stored(spans.unionByName(copies.withColumn("spans", whole)), "removed-spans")
-    size = spans.agg(F.sum(64 + 24 * F.size("spans"))).first()[0] or 0
-    right = F.broadcast(spans) if size <= BROADCAST_BYTES else spans
-    joined = texts.join(right, ["doc", "digest"], "left").select("doc", "text", "spans")
+    joined = texts.join(spans, ["doc", "digest"], "left").select("doc", "text", "spans")
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(1)):
