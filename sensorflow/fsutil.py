@@ -78,38 +78,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def total_size(spark: SparkSession, paths: list[str], max_listings: int = 64) -> int:
-    """Total bytes of the files ``paths``, listing each distinct folder once.
-
-    With more than ``max_listings`` folders (a table with many partition
-    folders), the size of their deepest common folder is taken instead, in
-    one call: an upper bound that keeps the driver's work independent of the
-    number of folders.
-    """
-    by_folder: dict[str, set[str]] = {}
-    for path in paths:
-        folder, _, name = path.rpartition("/")
-        by_folder.setdefault(folder, set()).add(name)
-    if len(by_folder) > max_listings:
-        common = _common_folder(list(by_folder))
-        fs, p = _fs(spark, common)
-        return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-    total = 0
-    for folder, names in by_folder.items():
-        fs, p = _fs(spark, folder)
-        if not fs.exists(p):
-            continue
-        total += sum(s.getLen() for s in fs.listStatus(p) if s.getPath().getName() in names)
-    return total
-
-
-def _common_folder(folders: list[str]) -> str:
-    parts = [f.split("/") for f in folders]
-    common = []
-    for pieces in zip(*parts):
-        if any(piece != pieces[0] for piece in pieces):
-            break
-        common.append(pieces[0])
-    return "/".join(common) or "/"

@@ -24,7 +24,7 @@ SEPARATOR = ","
 # Decimal and hexadecimal numbers may end in one of f, F, d, D.
 NUMBER_PATTERN = (
     r"^[\x00-\x20]*[+-]?(?:NaN|Infinity"
-    r"|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
+    r"|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
     r"|0[xX](?:[0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?"
     r")[\x00-\x20]*\z"
 )

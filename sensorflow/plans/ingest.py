@@ -13,7 +13,7 @@ from sensorflow.plans.lines import wire_lines
 from sensorflow.plans.oracle import good_lines_cte
 from sensorflow.session import work_dir
 from sensorflow.sources.files import load_lines, replay_lines
-from sensorflow.sources.tables import stream_table, table_path
+from sensorflow.sources.tables import FILES_PER_TRIGGER, stream_table, table_path
 from sensorflow.store import IngestError, ReadingsTable
 from sensorflow.streaming.ingest import ingest_batch, ingest_stream, run_to_end
 
@@ -29,7 +29,7 @@ def new_table(spark: SparkSession, purpose: str, decimal: bool = False) -> Readi
 
 
 def stream_wire_lines(spark: SparkSession, folder: str, table: ReadingsTable,
-                      files_per_trigger: int | None = None, checkpoint: str | None = None) -> None:
+                      files_per_trigger: int | None = FILES_PER_TRIGGER, checkpoint: str | None = None) -> None:
     """Run the line ingest over the ``wire_lines`` table until all of it is read."""
     source = stream_table(spark, folder, "wire_lines", files_per_trigger=files_per_trigger)
     run_to_end(ingest_stream(source, table, checkpoint=checkpoint, available_now=True))
@@ -87,7 +87,7 @@ def decimal_ingest(spark: SparkSession, folder: str) -> DataFrame:
     table = new_table(spark, "decimal", decimal=True).ensure()
     stream_wire_lines(spark, folder, table)
     table.compact(clustered=True)
-    return table.base().orderBy("name", "time")
+    return table.base()
 
 
 def bulk_load_into(spark: SparkSession, root: str, table: ReadingsTable) -> DataFrame:

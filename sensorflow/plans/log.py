@@ -48,13 +48,11 @@ def cluster_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
     """Write the keyed view of the log clustered by sensor and time; return the table."""
     view = K.last_write_wins(reading_log(spark, folder), order=LOG_ORDER)
     root = work_dir(spark, "clustered")
-    table = ReadingsTable(spark, root, name="readings_clustered").ensure()
+    table = ReadingsTable(spark, root, name=f"readings_clustered_{root.rpartition('-')[2]}").ensure()
     path = f"{table.state_path}/clustered"
     table.write_clustered(view, path)
-    spark.sql(f"ALTER TABLE {table.qualified} SET LOCATION '{path}'")
-    # Files hold contiguous (name, time) ranges; ordering the read makes a sensor spanning
-    # several files come back in time order too.
-    return table.base().orderBy("name", "time")
+    table.set_base(path)
+    return table.base()
 
 
 def log_batch_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from sensorflow import fsutil
-
 log = logging.getLogger(__name__)
 
 # Settings every session of this package relies on: UTC times (millisecond
@@ -135,14 +133,12 @@ TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partitions for repartitioning ``df`` so each holds about ``target_bytes`` of its input.
 
-    Sized from the files the plan reads (an upper bound of what it holds after
+    Sized from Spark's own statistics of the plan's inputs (an upper bound of what it holds after
     filters), never below the session's shuffle partitions; adaptive execution
     may still merge small ones.
     """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = df.inputFiles()
-    if not files:
-        return floor
-    size = fsutil.total_size(spark, list(files))
-    return max(floor, -(-size // target_bytes))
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    # Spark gives inputs of unknown size an enormous one.
+    return max(floor, -(-sum(s for s in sizes if s < 1 << 60) // target_bytes))

@@ -17,6 +17,8 @@ from sensorflow.session import apply_runtime_defaults, ship_package
 # Files per micro-batch when streaming a table stored as many files: bounds
 # the size of one batch, and so of one log partition.
 FILES_PER_TRIGGER = 1000
+# A stream ignores files this much older than the newest it has seen; a file may be delivered late.
+ANY_AGE = "36500d"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,7 +45,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     ship_package(spark)
     apply_runtime_defaults(spark)
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fsutil.is_dir(spark, path):

@@ -4,14 +4,16 @@ A readings table has one row per ``(name, time)``.  Parquet tables have no
 primary key and no ``MERGE``, so the table is kept as two parts:
 
 * a **base** snapshot, the catalog table itself (``namespace.name``), and
-* an **append log** of micro-batches, one Parquet partition ``batch_id=N`` per
-  batch, which holds the batch's good readings (``kind=reading``) and its
+* an **append log** of batches, one Parquet partition ``run=R/batch_id=N`` per
+  batch of a writer ``R`` (a stream, known by its checkpoint, or one bulk load), so
+  writers never replace each other's batches.  A partition holds the batch's good readings (``kind=reading``) and its
   rejected lines, the **quarantine** (``kind=rejected``).  A batch is judged
   and written in one pass; the log and the quarantine are partition-pruned
   reads of it.
 
-The readings as they stand are the keyed view over both: per key, the latest
-log row by ``(src, seq, arrived, value)``, else the base row.  A batch rewrites
+The readings as they stand are the keyed view over both: per key, the latest row by
+``(src, seq, arrived, value)``.  A compacted base keeps these columns, so a compaction
+changes no winner; rows of a base without them give way to any row of the log.  A batch rewrites
 only its own partition, so replaying a batch after a crash replaces what the
 first attempt wrote instead of adding to it; the ingest needs no shuffle and
 no streaming state, and overwritten readings stay in the log for reports.
@@ -26,16 +28,17 @@ reappear; folders are deleted only when this process created them.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorflow import fsutil
 from sensorflow.functions.values import decimal_value
-from sensorflow.operators.keyed import upsert
+from sensorflow.operators.keyed import latest_per_key
 from sensorflow.functions.lines import arrival_time, float32_value, sensor_name, value_text
 from sensorflow.operators.parse import judge_lines
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
@@ -44,9 +47,12 @@ from sensorflow.session import partitions_for
 STATE_COMMENT = "sensorflow readings table; state folder: "
 READING = "reading"
 REJECTED = "rejected"
+STREAM_RUN = "stream-"
 # Order in which log rows of one key win: the greatest source capture, then
 # position, then arrival, then value.
-WRITE_ORDER = ("src", "seq", "arrived", "value")
+WRITE_ORDER = ("src", "seq", "arrived", "written")
+# ``written`` is the value as parsed; a decimal table converts it only for the winning rows.
+ORDER_COLUMNS = "src STRING, seq BIGINT, arrived TIMESTAMP, written DOUBLE"
 
 
 class IngestError(RuntimeError):
@@ -102,7 +108,7 @@ class ReadingsTable:
     def _create(self, base: str, state: str) -> None:
         vtype = self.value_type.simpleString()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified} (name STRING, time TIMESTAMP, value {vtype}) "
+            f"CREATE TABLE IF NOT EXISTS {self.qualified} (name STRING, time TIMESTAMP, value {vtype}, {ORDER_COLUMNS}) "
             f"USING parquet LOCATION '{base}' COMMENT '{STATE_COMMENT}{state}'")
         self._save(base, state)
 
@@ -164,35 +170,72 @@ class ReadingsTable:
 
     # -- reads ---------------------------------------------------------------
     def base(self) -> DataFrame:
+        return self._base().select("name", "time", "value")
+
+    def _base(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.qualified)
         return self.spark.table(self.qualified)
 
     def _intake(self) -> DataFrame:
         schema = T.StructType(
-            [f for f in log_schema(self.value_type).fields if f.name != "batch_id"]
-            + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+            [f for f in log_schema(T.DoubleType()).fields if f.name != "batch_id"]
+            + [T.StructField("run", T.StringType()), T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
                T.StructField("batch_id", T.LongType()), T.StructField("kind", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.log_path)
 
     def log(self) -> DataFrame:
         """Every good reading written so far, with ``src, seq, arrived, batch_id``."""
-        return self._intake().filter(F.col("kind") == READING).select(*log_schema(self.value_type).names)
+        return (self._intake().filter(F.col("kind") == READING).withColumn("value", self._stored_value(F.col("value")))
+                .select(*log_schema(self.value_type).names))
+
+    def _stored_value(self, value: Column) -> Column:
+        return decimal_value(value) if isinstance(self.value_type, T.DecimalType) else value
 
     def quarantine(self) -> DataFrame:
         """Every rejected line, with its reason and ``batch_id``."""
-        return self._intake().filter(F.col("kind") == REJECTED).select(*quarantine_schema().names)
+        rejected = self._intake().filter(F.col("kind") == REJECTED).select(*quarantine_schema().names)
+        kept = self._kept_quarantine(self.state_path)
+        if not fsutil.exists(self.spark, kept):
+            return rejected
+        return rejected.unionByName(self.spark.read.schema(quarantine_schema()).parquet(kept))
+
+    @staticmethod
+    def _kept_quarantine(state: str) -> str:
+        """Where the lines rejected before the last compaction are."""
+        return f"{state}/rejected"
 
     def batch_ids(self) -> list[int]:
-        names = fsutil.child_names(self.spark, self.log_path)
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+        return sorted({int(n.split("=", 1)[1]) for run in self.runs()
+                       for n in fsutil.child_names(self.spark, f"{self.log_path}/run={run}") if n.startswith("batch_id=")})
+
+    def runs(self) -> list[str]:
+        """The writers whose batches are in the log."""
+        return [n.split("=", 1)[1] for n in fsutil.child_names(self.spark, self.log_path) if n.startswith("run=")]
+
+    @staticmethod
+    def stream_run(checkpoint: str) -> str:
+        """The name under which a stream writes: the same whenever it resumes from ``checkpoint``."""
+        return f"{STREAM_RUN}{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}"
 
     def readings(self) -> DataFrame:
         """The table as it stands: one row per key, the latest write winning."""
-        return upsert(self.base(), self.log(), WRITE_ORDER)
+        return self._winners().select("name", "time", "value")
+
+    def _winners(self) -> DataFrame:
+        """Base and log folded in one pass: the latest row per key, with its order columns."""
+        log = (self._intake().filter(F.col("kind") == READING)
+               .select("name", "time", F.lit(None).cast(self.value_type).alias("value"), "src", "seq", "arrived",
+                       F.col("value").alias("written"), F.lit(True).alias("_new")))
+        rows = self._base().withColumn("_new", F.lit(False)).unionByName(log)
+        last = latest_per_key(rows, [*WRITE_ORDER, "_new"], values=("value", *WRITE_ORDER, "_new"))
+        value = F.when(F.col("_new"), self._stored_value(F.col("written"))).otherwise(F.col("value"))
+        return last.withColumn("value", value).drop("_new")
 
     # -- writes --------------------------------------------------------------
-    def write_batch(self, raw: DataFrame, batch_id: int, on_error: str = "quarantine") -> None:
-        """Judge one batch of raw lines and write it to the log partition ``batch_id``:
+    def write_batch(self, raw: DataFrame, batch_id: int, on_error: str = "quarantine",
+                    run: str | None = None) -> None:
+        """Judge one batch of raw lines and write it to the log partition ``batch_id`` of the
+        writer ``run`` (by default the stream with the table's own checkpoint):
         good readings under ``kind=reading``, bad lines with their reason under
         ``kind=rejected``.  Rewriting a batch replaces what an earlier attempt wrote.
 
@@ -206,8 +249,7 @@ class ReadingsTable:
             if first_bad:
                 raise IngestError(*first_bad[0])
         value = float32_value(value_text("line"))
-        if isinstance(self.value_type, T.DecimalType):
-            value = decimal_value(value)
+        run = run or self.stream_run(self.checkpoint_path)
         ok = F.col("ok")
         rows = judged.select(
             F.when(ok, sensor_name("line")).alias("name"),
@@ -219,7 +261,7 @@ class ReadingsTable:
             F.when(ok, F.lit(READING)).otherwise(F.lit(REJECTED)).alias("kind"))
         # Static overwrite: the whole batch folder is replaced, whatever an earlier attempt left.
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind")
-             .parquet(f"{self.log_path}/batch_id={batch_id}"))
+             .parquet(f"{self.log_path}/run={run}/batch_id={batch_id}"))
 
     def next_batch_id(self) -> int:
         ids = self.batch_ids()
@@ -237,11 +279,18 @@ class ReadingsTable:
         (rows.repartitionByRange(partitions_for(rows), "name", "time").sortWithinPartitions("name", "time")
              .write.mode("overwrite").parquet(path))
 
+    def set_base(self, path: str, state: str | None = None, checkpoint: str | None = None) -> None:
+        """Point the table at the base in ``path``, also for processes that open it later."""
+        state, checkpoint = state or self.state_path, checkpoint or self.checkpoint_path
+        self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{path}'")
+        self._save(path, state, checkpoint)
+        self.spark.catalog.refreshTable(self.qualified)
+
     def compact(self, clustered: bool = True) -> None:
         """Write the readings as they stand as the new base and clear the log into it.
 
         The new base goes to a new folder; the table is pointed at it, then
-        the log and quarantine start again in a fresh state folder, so a
+        the log starts again in a fresh state folder that keeps the quarantine, so a
         crash at any step leaves either the old or the new table whole.  The
         ingest checkpoint is kept, so a restarted ingest goes on where it
         stopped instead of reading its source again.  Run it while no ingest
@@ -250,14 +299,14 @@ class ReadingsTable:
         checkpoint = self.checkpoint_path
         new_base = f"{self.root}/{self.namespace}/{self.name}/base-{uuid.uuid4().hex[:8]}"
         fsutil.mkdirs(self.spark, new_base)
-        rows = self.readings()
+        rows = self._winners()
         if clustered:
             self.write_clustered(rows, new_base)
         else:
             rows.write.mode("overwrite").parquet(new_base)
-        self.spark.sql(f"ALTER TABLE {self.qualified} SET LOCATION '{new_base}'")
         state = self._new_state_folder()
-        self._save(new_base, state, checkpoint)
+        self.quarantine().write.parquet(self._kept_quarantine(state))
+        self.set_base(new_base, state, checkpoint)
         self.spark.sql(f"COMMENT ON TABLE {self.qualified} IS '{STATE_COMMENT}{state}'")
         self.spark.catalog.refreshTable(self.qualified)
 

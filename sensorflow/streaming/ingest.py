@@ -10,12 +10,18 @@ the log holds every input row once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow import fsutil
 from sensorflow.sources.files import number_lines, stamp_lines
-from sensorflow.store import ReadingsTable
+from sensorflow.store import STREAM_RUN, ReadingsTable
+
+
+# Lines per file of the log, about 10 MB of them.
+ROWS_PER_FILE = 50_000
 
 
 class CheckpointMismatch(RuntimeError):
@@ -27,25 +33,26 @@ def _is_fresh(table: ReadingsTable, checkpoint: str) -> bool:
 
 
 def guard_checkpoint(table: ReadingsTable, checkpoint: str) -> None:
-    """Refuse a new checkpoint on a non-empty log: its batch ids would restart at 0
-    and overwrite earlier batches."""
-    if _is_fresh(table, checkpoint) and table.batch_ids():
+    """Refuse a new checkpoint on a log that a stream has written to: the source would be
+    read again from its start.  Bulk loads before the first stream are fine."""
+    if _is_fresh(table, checkpoint) and any(run.startswith(STREAM_RUN) for run in table.runs()):
         raise CheckpointMismatch(
             f"checkpoint {checkpoint} is new but the log of {table.qualified} already holds "
             f"batches {table.batch_ids()[:5]}...; resume with the table's checkpoint or reset the table")
 
 
 def spread(batch: DataFrame) -> DataFrame:
-    """The batch spread over all task slots when it was read as fewer splits than that.
+    """The batch in as many partitions as its rows call for.
 
-    A batch read from one or a few large files (or row groups) otherwise judges,
-    parses and writes on a few cores; a batch of many splits, the usual case on
-    a large input, is left as it is, with no shuffle.
+    A large batch read from few files (or row groups) is spread over the task slots, so
+    that it isn't judged and written by a few cores; a small one is put together, so that
+    frequent small batches don't leave many tiny files.
     """
     slots = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() >= slots:
-        return batch
-    return batch.repartition(slots)
+    now, wanted = batch.rdd.getNumPartitions(), -(-batch.count() // ROWS_PER_FILE) or 1
+    if now > wanted:
+        return batch.coalesce(wanted)
+    return batch.repartition(min(slots, wanted)) if now < min(slots, wanted) else batch
 
 
 def ingest_stream(source: DataFrame, table: ReadingsTable, checkpoint: str | None = None,
@@ -64,10 +71,11 @@ def ingest_stream(source: DataFrame, table: ReadingsTable, checkpoint: str | Non
     """
     checkpoint = checkpoint or table.checkpoint_path
     guard_checkpoint(table, checkpoint)
+    run = table.stream_run(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         raw = spread(batch) if numbered else stamp_lines(number_lines(batch))
-        table.write_batch(raw, batch_id, on_error)
+        table.write_batch(raw, batch_id, on_error, run)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if query_name:
@@ -87,5 +95,5 @@ def run_to_end(query: StreamingQuery) -> None:
 def ingest_batch(raw: DataFrame, table: ReadingsTable, on_error: str = "quarantine") -> int:
     """Ingest a whole table of raw lines as one batch; returns the batch id it used."""
     batch_id = table.next_batch_id()
-    table.write_batch(raw, batch_id, on_error)
+    table.write_batch(raw, batch_id, on_error, run=f"bulk-{uuid.uuid4().hex[:12]}")
     return batch_id

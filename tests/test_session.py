@@ -1,12 +1,11 @@
-"""Partition sizing from input files and the spreading of narrow ingest batches."""
+"""Partition sizing from input bytes and the partitions of ingest batches."""
 
 from __future__ import annotations
 
 import os
 
-from sensorflow import fsutil
 from sensorflow.session import partitions_for
-from sensorflow.streaming.ingest import spread
+from sensorflow.streaming import ingest
 
 
 def _parquet_bytes(folder: str) -> int:
@@ -14,15 +13,6 @@ def _parquet_bytes(folder: str) -> int:
                for f in files if f.endswith(".parquet"))
 
 
-def test_total_size_counts_listed_files_only(spark, tmp_path):
-    folder = str(tmp_path / "t")
-    spark.range(0, 50_000, numPartitions=4).write.parquet(folder)
-    files = spark.read.parquet(folder).inputFiles()
-    assert len(files) == 4
-    assert fsutil.total_size(spark, list(files)) == _parquet_bytes(folder)
-    assert fsutil.total_size(spark, list(files[:1])) == os.path.getsize(files[0].split(":", 1)[1])
-
-
 def test_partitions_grow_with_input_bytes(spark, tmp_path):
     folder = str(tmp_path / "t")
     spark.range(0, 200_000, numPartitions=2).selectExpr("id", "uuid() AS u").write.parquet(folder)
@@ -35,27 +25,18 @@ def test_partitions_grow_with_input_bytes(spark, tmp_path):
     assert partitions_for(spark.range(10)) == floor
 
 
-def test_spread_only_widens_narrow_batches(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == slots
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    assert sorted(r.id for r in spread(narrow).collect()) == list(range(1000))
+def test_partitions_of_a_table_in_many_folders(spark, tmp_path):
+    folder = str(tmp_path / "p")
+    spark.range(0, 3000).selectExpr("id", "id % 80 AS part").write.partitionBy("part").parquet(folder)
+    size = _parquet_bytes(folder)
+    assert 40 <= partitions_for(spark.read.parquet(folder), target_bytes=size // 40) <= 60
 
 
-def test_total_size_of_many_folders_bounds_from_their_common_folder(spark, tmp_path):
-    folder = str(tmp_path / "p")
-    spark.range(0, 3000).selectExpr("id", "id % 30 AS part").write.partitionBy("part").parquet(folder)
-    files = list(spark.read.parquet(folder).inputFiles())
-    exact = fsutil.total_size(spark, files)
-    assert exact == _parquet_bytes(folder)
-    bound = fsutil.total_size(spark, files, max_listings=4)
-    assert exact <= bound <= exact + 4096
-
-
-def test_common_folder_keeps_scheme_and_authority():
-    from sensorflow.fsutil import _common_folder
-    assert _common_folder(["hdfs://nn/t/part=1", "hdfs://nn/t/part=2"]) == "hdfs://nn/t"
-    assert _common_folder(["file:/a/b/c", "file:/a/b"]) == "file:/a/b"
-    assert _common_folder(["s3a://bucket/x/y=1/z=2", "s3a://bucket/x/y=3/z=1"]) == "s3a://bucket/x"
+def test_spread_follows_the_rows_of_a_batch(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 100)
+    slots = spark.sparkContext.defaultParallelism
+    assert ingest.spread(spark.range(0, 1000, numPartitions=1)).rdd.getNumPartitions() == slots
+    assert ingest.spread(spark.range(0, 40, numPartitions=4)).rdd.getNumPartitions() == 1
+    large = spark.range(0, 10_000, numPartitions=slots * 2)
+    assert ingest.spread(large) is large
+    assert sorted(r.id for r in ingest.spread(spark.range(0, 1000, numPartitions=1)).collect()) == list(range(1000))
