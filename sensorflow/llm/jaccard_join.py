@@ -191,7 +191,7 @@ def _unsolved(placed: DataFrame) -> DataFrame:
     open_ = (placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("_nodes"),
                                           F.min("component").alias("_low"), F.max("component").alias("_high"))
              .filter("_low <> _high").groupBy("_nodes", "size").agg(F.min("region").alias("region")).select("region", "size"))
-    return stored(placed.join(open_, "region"), "regions")
+    return stored(placed.join(sized(stored(open_, "open-regions")), "region"), "regions")
 
 
 def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
@@ -210,16 +210,21 @@ def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
         direct = (few.join(other, "region").filter("node < other AND component <> other_component")
                   .filter(f"100 * least(n, other_n) >= {PERCENT} * greatest(n, other_n)")
                   .select(*_pairs(F.col("node"), F.col("other"))))
-        pivots = many.groupBy("region").agg(F.min(F.struct("place", "node")).alias("_first")).select(
-            "region", F.col("_first.node").alias("pivot"))
+        pivots = many.groupBy("region").agg(F.min(F.struct("place", "node", "n")).alias("_first")).select(
+            "region", F.col("_first.node").alias("pivot"), F.col("_first.n").alias("pivot_n"))
         others = stored(many.join(pivots, "region").filter("node <> pivot"), "pivoted")
-        wanted = direct.unionByName(others.select(*_pairs(F.col("node"), F.col("pivot")))).distinct()
+        # Sets that differ more in size than linked ones can are not compared: their distance is only
+        # known to be at least what the sizes say, so they are put into all rings from there on.
+        sizes = F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
+        wanted = direct.unionByName(others.filter(sizes >= PERCENT / 100 - 1e-9)
+                                   .select(*_pairs(F.col("node"), F.col("pivot")))).distinct()
         new = _distances(wanted if known is None else wanted.join(known, ["a", "b"], "left_anti"), texts)
         known = new if known is None else stored(known.unionByName(new), "distances")
         labels = merge_components(labels, new.filter("linked"))
-        measured = others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(known, ["a", "b"])
+        measured = others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(known, ["a", "b"], "left")
         inner = F.floor(F.col("distance") / ring + 1e-9)
-        rings = (measured.withColumn("_ring", F.explode(F.array(inner, inner + 1)))
+        rings = (measured.withColumn("_ring", F.explode(F.when(F.col("distance").isNotNull(), F.array(inner, inner + 1)).otherwise(
+                     F.sequence(F.floor((1 - sizes) / ring), F.lit(int(1 / ring + 1e-9) + 1).cast("long")))))
                  .select(F.xxhash64("region", "pivot", "_ring").alias("region"), "node", "place", "n"))
         regions = _unsolved(rings.join(labels, "node"))
     return labels
