@@ -9,17 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("wire_lines", "untimed_lines", "line_files", "reading_log", "stored_readings",
-          "decimal_readings", "walk_steps", "fault_labels", "events")
-
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS FROM read_parquet('{os.path.join(folder, file)}')")
     return con
 
 
