@@ -8,16 +8,21 @@ within 0.2 of each other differ by at most 0.2 in their distance to any pivot.
 2. Unrelated documents are all at distance 1, where no pivot can tell them apart.  So the first regions
    are opened around single shingles: taken from the rarest up, linked sets share a shingle among their
    first fifth, and differ in size by a fifth at most.
-3. In each region the most central node is the pivot.  Its distance to the others is computed exactly,
-   which links the near ones, and cuts the region into rings as wide as the threshold; a node is put into
-   its own ring and the next one out, so that linked nodes meet in some ring.
-4. Rings are regions again, and are joined in the same way until each holds a single component or is
-   small enough to compare its pairs directly.
+3. Regions of up to ``REGION_NODES`` nodes are searched as they are.  Larger ones are cut: their most
+   central node is the pivot, whose distance to the others is computed exactly, which links the near ones,
+   and cuts the region into rings as wide as the threshold.  A node is put into its own ring and the next
+   one out, so that linked nodes meet in some ring.  Rings are regions again, and are cut in the same way.
+4. A search compares sketches: bitmaps of which hash remainders occur an odd number of times.  Two
+   sketches differ in no more bits than their sets differ in shingles, so they rule out most pairs and
+   never a linked one.  This distance is a metric as well: nodes are sorted by that to a pivot, and each is
+   compared with those in its window only.
+5. The pairs left are compared by their whole texts, each node's nearest first: once those have joined
+   components, most other pairs lie within one and need no comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +40,12 @@ SHINGLE_WORDS = 5
 # Links need 100 * shared >= PERCENT * union.
 PERCENT = 80
 SKETCH_BITS = 18
-SMALL_REGION = 3
+REGION_NODES = 512
 PIVOT_ROUNDS = 6
 PAIRS_AT_ONCE = 200
+# Candidates tried of each node in the first search of a region; every later search tries four times as many.
+FIRST_CANDIDATES = 4
+SEARCH_BYTES = 8 << 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -69,20 +77,36 @@ def _nodes(text: np.ndarray, hashes: np.ndarray, n_texts: int) -> tuple[np.ndarr
     return np.diff(bounds), mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
+def _sketches(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each text, one bit per hash remainder: set if an odd number of its shingles have it.
+
+    A sketch has at least as many bits as the set has shingles, a power of two from 64 up.
+    """
+    widths = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    starts = np.cumsum(widths) - widths
+    at = starts[text] + (hashes & (widths[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(at, minlength=int(widths.sum())) & 1, bitorder="little").tobytes()
+    return [odd[start // 8:(start + width) // 8] for start, width in zip(starts.tolist(), widths.tolist())]
+
+
 def _with_digest(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), "text")
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, node, n_shingles`` per row; equal sets are one node, empty sets have none."""
+    """``doc_id, digest, node, n_shingles, sketch`` per row; equal sets are one node, empty sets have none."""
     def summarise(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(2), lower=True):
-            sizes, nodes = _nodes(*shingles(words), words.n_texts)
+            text, hashes = shingles(words)
+            sizes, nodes = _nodes(text, hashes, words.n_texts)
             part = batch.slice(words.first, words.n_texts)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(nodes, mask=sizes == 0), pa.array(sizes)],
-                                             names=["doc_id", "digest", "node", "n_shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(nodes, mask=sizes == 0), pa.array(sizes),
+                 pa.array(_sketches(text, hashes, sizes), pa.binary())],
+                names=["doc_id", "digest", "node", "n_shingles", "sketch"])
 
-    return map_batches(_with_digest(docs), summarise, "doc_id long, digest long, node long, n_shingles long")
+    return map_batches(_with_digest(docs), summarise,
+                       "doc_id long, digest long, node long, n_shingles long, sketch binary")
 
 
 def shingle_levels(texts: DataFrame) -> np.ndarray:
@@ -194,40 +218,143 @@ def _unsolved(placed: DataFrame) -> DataFrame:
     return stored(placed.join(sized(stored(open_, "open-regions")), "region"), "regions")
 
 
-def join_regions(regions: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components (``node, component``) of all nodes of ``regions``, as ``_unsolved`` returns them."""
-    labels = stored(regions.select("node", F.col("node").alias("component")).distinct(), "components")
+def _cut_regions(regions: DataFrame, labels: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Regions (``region, node, n``) of about ``REGION_NODES`` nodes at most in which all linked nodes of
+    different components meet, and the components after the links found on the way."""
+    few = F.col("size") <= REGION_NODES
+    done, many = regions.filter(few).select("region", "node", "n"), regions.filter(~few)
+    if many.isEmpty():
+        return done, labels
     ring = (100 - PERCENT) / 100
-    known = None
-    for round_ in range(PIVOT_ROUNDS + 1):
-        if regions.isEmpty():
-            break
-        # What pivots have not split after all rounds is compared directly, like small regions.
-        small = F.col("size") <= SMALL_REGION if round_ < PIVOT_ROUNDS else F.lit(True)
-        few, many = regions.filter(small), regions.filter(~small)
-        other = few.select("region", F.col("node").alias("other"), F.col("component").alias("other_component"),
-                           F.col("n").alias("other_n"))
-        direct = (few.join(other, "region").filter("node < other AND component <> other_component")
-                  .filter(f"100 * least(n, other_n) >= {PERCENT} * greatest(n, other_n)")
-                  .select(*_pairs(F.col("node"), F.col("other"))))
+    texts = texts_of(many.select("node"))
+    for _ in range(PIVOT_ROUNDS):
         pivots = many.groupBy("region").agg(F.min(F.struct("place", "node", "n")).alias("_first")).select(
             "region", F.col("_first.node").alias("pivot"), F.col("_first.n").alias("pivot_n"))
         others = stored(many.join(pivots, "region").filter("node <> pivot"), "pivoted")
         # Sets that differ more in size than linked ones can are not compared: their distance is only
         # known to be at least what the sizes say, so they are put into all rings from there on.
         sizes = F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        wanted = direct.unionByName(others.filter(sizes >= PERCENT / 100 - 1e-9)
-                                   .select(*_pairs(F.col("node"), F.col("pivot")))).distinct()
-        new = _distances(wanted if known is None else wanted.join(known, ["a", "b"], "left_anti"), texts)
-        known = new if known is None else stored(known.unionByName(new), "distances")
-        labels = merge_components(labels, new.filter("linked"))
-        measured = others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(known, ["a", "b"], "left")
+        measured = _distances(others.filter(sizes >= PERCENT / 100 - 1e-9).select(*_pairs(F.col("node"), F.col("pivot"))).distinct(), texts)
+        labels = merge_components(labels, measured.filter("linked"))
         inner = F.floor(F.col("distance") / ring + 1e-9)
-        rings = (measured.withColumn("_ring", F.explode(F.when(F.col("distance").isNotNull(), F.array(inner, inner + 1)).otherwise(
+        rings = (others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(measured, ["a", "b"], "left")
+                 .withColumn("_ring", F.explode(F.when(F.col("distance").isNotNull(), F.array(inner, inner + 1)).otherwise(
                      F.sequence(F.floor((1 - sizes) / ring), F.lit(int(1 / ring + 1e-9) + 1).cast("long")))))
                  .select(F.xxhash64("region", "pivot", "_ring").alias("region"), "node", "place", "n"))
         regions = _unsolved(rings.join(labels, "node"))
-    return labels
+        done, many = done.unionByName(regions.filter(few).select("region", "node", "n")), regions.filter(~few)
+        if many.isEmpty():
+            return done, labels
+    # What pivots can't cut is dealt into blocks, and each two blocks are a region.
+    blocks = F.ceil(F.col("size") * 2 / REGION_NODES)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    return done.unionByName(
+        many.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))})
+        .select(F.xxhash64("region", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("region"), "node", "n")), labels
+
+
+def _search(region: pa.RecordBatch, tried: int) -> dict[str, np.ndarray] | None:
+    """The ``tried`` nearest candidates of each node of a region, from behind its ``after`` on.
+
+    Candidates are of other components, and their sketches allow a link.  A node whose ``after`` is null
+    looks for none.
+    """
+    node, n, component = (region.column(c).to_numpy() for c in ("node", "n", "component"))
+    if component.min() == component.max():
+        return None
+    sketches = region.column("sketch").to_pylist()
+    width = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, width // 8), axis=0) for s in sketches])
+    from_pivot = np.bitwise_count(bits ^ bits[0]).sum(axis=1, dtype=np.int64)
+    order = np.argsort(from_pivot, kind="stable")
+    bits, node, n, component, from_pivot = bits[order], node[order], n[order].astype(np.int64), component[order], from_pivot[order]
+    after = region.column("after").fill_null(2**31 - 1).to_numpy()[order]
+    after_node = region.column("after_node").fill_null(0).to_numpy()[order]
+    reach = (100 - PERCENT) * 2 * int(n.max()) // (100 + PERCENT)
+    found = []
+    step = max(1, SEARCH_BYTES // (len(node) * width))
+    for start in range(0, len(node), step):
+        rows = slice(start, start + step)
+        low = np.searchsorted(from_pivot, from_pivot[start] - reach)
+        high = np.searchsorted(from_pivot, from_pivot[rows][-1] + reach, "right")
+        apart = np.bitwise_count(bits[rows, None] ^ bits[None, low:high]).sum(axis=2, dtype=np.int64)
+        late = (apart > after[rows, None]) | ((apart == after[rows, None]) & (node[None, low:high] > after_node[rows, None]))
+        a, b = np.nonzero(late & (component[rows, None] != component[None, low:high])
+                          & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n[rows, None] + n[None, low:high])))
+        if len(a):
+            found.append((a + start, b + low, apart[a, b]))
+    if not found:
+        return None
+    a, b, apart = (np.concatenate(part) for part in zip(*found))
+    order = np.lexsort((node[b], apart, a))
+    a, b, apart = a[order], b[order], apart[order]
+    nearest = np.arange(len(a)) - np.searchsorted(a, a) < tried
+    a, b, apart = a[nearest], b[nearest], apart[nearest]
+    return {"region": np.full(len(a), region.column("region")[0].as_py()), "a": node[a], "b": node[b], "apart": apart}
+
+
+def candidates(regions: DataFrame, tried: int) -> DataFrame:
+    """``region, a, b, apart``: what ``_search`` finds in each region."""
+    ship_package(regions.sparkSession)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found_in(parts: list[pa.RecordBatch]) -> dict[str, np.ndarray] | None:
+            return _search(parts[0] if len(parts) == 1 else pa.concat_batches(parts), tried)
+
+        open_: list[pa.RecordBatch] = []      # the last region so far, which the next batch may go on with
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids = batch.column("region").to_numpy()
+            cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1).tolist(), len(ids)]
+            results = []
+            for start, end in zip(cuts, cuts[1:]):
+                if open_ and open_[0].column("region")[0].as_py() != ids[start]:
+                    results.append(found_in(open_))
+                    open_ = []
+                open_.append(batch.slice(start, end - start))
+            results = [r for r in results if r]
+            if results:
+                yield pa.RecordBatch.from_pydict({c: np.concatenate([r[c] for r in results]) for c in results[0]})
+        last = found_in(open_) if open_ else None
+        if last:
+            yield pa.RecordBatch.from_pydict(last)
+
+    return (regions.select("region", "node", "n", "component", "sketch", "after", "after_node")
+            .repartition("region").sortWithinPartitions("region")
+            .mapInArrow(search, "region long, a long, b long, apart long"))
+
+
+def join_regions(regions: DataFrame, sketches: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (``node, component``) of all nodes of ``regions``, as ``_unsolved`` returns them.
+
+    ``sketches`` has the ``sketch`` of each node, and ``texts_of`` gets the texts of a column of nodes.
+    """
+    labels = stored(regions.select("node", F.col("node").alias("component")).distinct(), "components")
+    regions, labels = _cut_regions(regions, labels, texts_of)
+    regions = stored(regions.join(sketches, "node"), "sketched-regions")
+    searched = regions.withColumns({"after": F.lit(-1).cast("long"), "after_node": F.lit(0).cast("long")})
+    texts = known = None
+    tried = FIRST_CANDIDATES
+    while True:
+        found = stored(candidates(searched.join(labels, "node"), tried), "candidates")
+        if found.isEmpty():
+            return labels
+        if texts is None:
+            # Later searches only find nodes that had a candidate in the first.
+            texts = texts_of(found.select(F.explode(F.array("a", "b")).alias("node")))
+        pairs = found.select(*_pairs(F.col("a"), F.col("b"))).distinct()
+        new = _distances(pairs if known is None else pairs.join(known, ["a", "b"], "left_anti"), texts)
+        known = new if known is None else stored(known.unionByName(new), "distances")
+        labels = merge_components(labels, new.filter("linked"))
+        # A node with fewer candidates than were asked for has no others.
+        more = stored(found.groupBy("region", F.col("a").alias("node"))
+                      .agg(F.count(F.lit(1)).alias("_found"), F.max(F.struct("apart", "b")).alias("_last"))
+                      .filter(F.col("_found") == tried)
+                      .select("region", "node", F.col("_last.apart").alias("after"), F.col("_last.b").alias("after_node")), "unfinished")
+        searched = (regions.join(more.select("region").distinct(), "region", "left_semi")
+                    .join(more, ["region", "node"], "left"))
+        tried *= 4
 
 
 def similarity_components(docs: DataFrame) -> DataFrame:
@@ -252,11 +379,14 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     regions = _unsolved(stored(picked.withColumn("_band", F.explode(F.array(band, band + 1))).select(
         F.xxhash64("hash", "_band").alias("region"), "node", "place", "n", F.col("node").alias("component")), "shared-shingles"))
 
-    near = stored(rows.join(regions.select("node").distinct(), "node").select("doc_id", "digest").distinct(), "near-texts")
-    labels = join_regions(regions, stored(
-        node_texts(filter_by_keys(texts, near, key, keep=True)), "near-node-texts"))
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        near = stored(rows.join(nodes.distinct(), "node").select("doc_id", "digest").distinct(), "near-texts")
+        return stored(node_texts(filter_by_keys(texts, near, key, keep=True)), "near-node-texts")
+
+    sketches = rows.join(regions.select("node").distinct(), "node").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    labels = join_regions(regions, sketches, texts_of)
 
-    grouped = stored(rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
+    grouped = stored(rows.drop("sketch").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
     heads = grouped.filter("node IS NOT NULL").groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "digest")).alias("_head"))
     is_head = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "digest") == F.col("_head")
