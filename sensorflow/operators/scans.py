@@ -76,19 +76,28 @@ def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str | Colum
              .drop(CHUNK, "_off"))
 
 
-def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column | str,
-                value: Column, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the rows of the key up to and including this one."""
-    d = _chunked(df, chunk).withColumn("_v", value)
-    sums = d.groupBy(*key, CHUNK).agg(F.sum("_v").alias("_s"))
-    offsets = sums.select(*key, CHUNK,
-                          F.coalesce(F.sum("_s").over(_before(key)), F.lit(0).cast(d.schema["_v"].dataType))
-                          .alias("_off"))
+def running_sums(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column | str,
+                 values: dict[str, Column]) -> DataFrame:
+    """Add a column for each of ``values``: its sum over the rows of the key up to and including this one.
+
+    All sums come from the same scan; the sum of ``lit(1)`` numbers the rows.
+    """
+    d = _chunked(df, chunk).withColumns({f"_v_{out}": value for out, value in values.items()})
+    sums = d.groupBy(*key, CHUNK).agg(*[F.sum(f"_v_{out}").alias(f"_s_{out}") for out in values])
+    offsets = sums.select(*key, CHUNK, *[
+        F.coalesce(F.sum(f"_s_{out}").over(_before(key)), F.lit(0).cast(sums.schema[f"_s_{out}"].dataType))
+        .alias(f"_off_{out}") for out in values])
     within = (Window.partitionBy(*key, CHUNK).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (d.join(offsets, [*key, CHUNK])
-             .withColumn(out, F.sum("_v").over(within) + F.col("_off"))
-             .drop(CHUNK, "_off", "_v"))
+             .withColumns({out: F.sum(f"_v_{out}").over(within) + F.col(f"_off_{out}") for out in values})
+             .drop(CHUNK, *[f"{part}_{out}" for part in ("_v", "_off") for out in values]))
+
+
+def running_sum(df: DataFrame, key: Sequence[str], order: Sequence[str | Column], chunk: Column | str,
+                value: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the key up to and including this one."""
+    return running_sums(df, key, order, chunk, {out: value})
 
 
 def previous_row(df: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column | str,

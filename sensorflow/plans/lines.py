@@ -195,10 +195,10 @@ WHERE rn = 1"""
 
 CLOCK_JUMP_REPORT_SQL = """
 WITH d AS (SELECT DISTINCT line, arrived, src, seq FROM wire_lines),
-p AS (SELECT src, arrived, lag(arrived) OVER (PARTITION BY src ORDER BY seq, arrived, line) AS prev FROM d)
-SELECT src, count(*) AS n_lines, count(*) FILTER (WHERE arrived < prev) AS n_back,
+p AS (SELECT src, seq, lag(max(arrived)) OVER (PARTITION BY src ORDER BY seq) AS prev FROM d GROUP BY src, seq)
+SELECT d.src, count(*) AS n_lines, count(*) FILTER (WHERE arrived < prev) AS n_back,
        max(CASE WHEN arrived < prev THEN (epoch_us(prev) - epoch_us(arrived)) // 1000 END) AS max_back_ms
-FROM p GROUP BY src HAVING count(*) FILTER (WHERE arrived < prev) > 0"""
+FROM d JOIN p ON d.src = p.src AND d.seq = p.seq GROUP BY d.src HAVING count(*) FILTER (WHERE arrived < prev) > 0"""
 
 REJECT_REASONS_BY_SOURCE_SQL = f"""WITH {judged_lines_cte()}
 SELECT src, reason, count(*) AS n FROM judged WHERE reason IS NOT NULL GROUP BY src, reason"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from sensorflow.operators import series as Z
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 HOUR_US = 3_600_000_000
 SENSOR_RANGE_NAME = "plant1/boiler-01/temp"
 SENSOR_RANGE_START = "2026-03-05 00:00:00"
@@ -46,7 +42,7 @@ def project_series(spark: SparkSession, folder: str) -> DataFrame:
 def chart_viewer_read(spark: SparkSession, folder: str) -> DataFrame:
     """A chart read: report the table's row count, then return the mixed series of all sensors."""
     readings = read_table(spark, folder, "stored_readings", ["time", "value"])
-    log.info("readings: %d rows", readings.count())
+    print(f"readings: {readings.count()} rows")
     return readings
 
 
@@ -64,7 +60,8 @@ def read_sensor_range(readings: DataFrame, name: str, start: str, end: str) -> D
     window = readings.filter((F.col("name") == F.lit(name))
                              & (F.col("time") >= F.to_timestamp(F.lit(start)))
                              & (F.col("time") < F.to_timestamp(F.lit(end))))
-    return S.global_positions(window.select("time", "value"), ["time"]).select("pos", "time", "value")
+    return (S.number_within(window, ["name"], ["time"], S.time_chunk("time", 3_600_000), out="pos")
+            .select("pos", "time", "value"))
 
 
 def sensor_range_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,8 @@ def cadence_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Draws as the timed, float32-rounded readings the ingest would store."""
-    d = with_level(with_index(walk_steps(spark, folder)))
+    d = S.running_sums(walk_steps(spark, folder), ["name"], ["seq"], S.seq_chunk("seq"),
+                       {"i": F.lit(1), "level": F.col("step") - F.lit(CENTRE)})
     return d.select("name", cadence().alias("time"), F.col("level").cast("float").cast("double").alias("value"))
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators import analytics as A
+from sensorflow.operators.reports import clock_jumps
 from sensorflow.plans import analytics as AP
 from sensorflow.plans import decimals, lines, readings
 from sensorflow.sources.tables import read_table
@@ -152,6 +153,39 @@ def test_forecast_beats_last_mean_on_held_out_hour(spark):
     assert abs(fc - held) < 0.5
 
 
+def test_forecast_follows_lines_and_ignores_a_last_spike(spark):
+    df = _synthetic(spark, {"up": lambda h, j, r: 10 * (h + j / 20), "down": lambda h, j, r: -10 * (h + j / 20),
+                            "flat": lambda h, j, r: 10}, hours=24)
+    spike = spark.createDataFrame([("flat", T0 + dt.timedelta(hours=24), 1000.0)], df.schema)
+    got = {}
+    for r in A.forecast_next_hour(df.unionByName(spike)).collect():
+        got.setdefault(r.name, []).append(((r.time - T0) / dt.timedelta(hours=1), r.forecast))
+    assert all(f == pytest.approx(10 * x, abs=0.1) for x, f in got["up"])
+    assert all(f == pytest.approx(-10 * x, abs=0.1) for x, f in got["down"])
+    assert all(f == pytest.approx(10, abs=0.1) for _, f in got["flat"]) and len(got["flat"]) == 6
+
+
+def test_forecast_reads_history_older_than_a_day(spark):
+    rows = [("rare", T0 + dt.timedelta(days=d), float(d)) for d in range(6)]
+    got = A.forecast_next_hour(spark.createDataFrame(rows, "name string, time timestamp, value double")).collect()
+    assert {r.n_hours for r in got} == {6}
+    assert max(r.forecast for r in got) == pytest.approx(5 + 1 / 24, abs=0.01)
+
+
+def test_clock_jumps_count_rows(spark):
+    # Made-up deliveries: position 1 comes twice, both times stamped before position 0.
+    at = [T0 + dt.timedelta(seconds=s) for s in range(10)]
+    rows = [("a,1", at[5], "g", 0), ("a,2", at[1], "g", 1), ("a,2", at[2], "g", 1), ("a,2", at[2], "g", 1),
+            ("a,3", at[6], "g", 2), ("a,4", at[7], "h", 0), ("a,4", at[3], "g", 70_000)]
+    df = spark.createDataFrame(rows, "line string, arrived timestamp, src string, seq long")
+    assert [tuple(r) for r in clock_jumps(df).collect()] == [("g", 5, 3, 4000)]
+
+
+def test_chart_read_reports_its_row_count(spark, sf001, capsys):
+    n = readings.chart_viewer_read(spark, sf001).count()
+    assert f"{n} rows" in capsys.readouterr().out
+
+
 def test_export_round_trip(spark, sf001):
     from sensorflow.operators import parse as P
     exported = readings.export_wire_lines(spark, sf001)
