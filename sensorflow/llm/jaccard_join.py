@@ -372,6 +372,12 @@ def similarity_components(docs: DataFrame) -> DataFrame:
                     .select("doc_id", "digest").distinct(), "set-copies")
     key = {"doc_id": F.col("doc_id"), "digest": F.col("digest")}
     texts = filter_by_keys(_with_digest(docs), copies, key, keep=False)
+    # A row that comes several times would be as many members of each of its regions, so it is kept once.
+    repeated = stored(rows.filter("node IS NOT NULL").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+                      .filter("n > 1").select("doc_id", "digest"), "repeated-rows")
+    if not repeated.isEmpty():
+        once = stored(filter_by_keys(texts, repeated, key, keep=True).dropDuplicates(["doc_id", "digest"]), "single-texts")
+        texts = filter_by_keys(texts, repeated, key, keep=False).unionByName(once)
 
     levels = shingle_levels(texts)
     picked = rare_shingles(texts, levels, repeated_hashes(rare_shingles(texts, levels).select("hash")))
