@@ -3,6 +3,9 @@
 Two generative models over hashed word n-grams are estimated, one from target texts and one from all
 raw texts.  A document's log importance weight is its log-likelihood ratio under the two; adding Gumbel
 noise and keeping the largest keys draws a sample without replacement in proportion to the weights.
+
+The number of hash buckets follows the amount of raw text, so that an n-gram shares its weight with about
+as many others in a large corpus as in a small one.
 """
 
 from __future__ import annotations
@@ -14,63 +17,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import filter_by_keys, map_batches, stored
+from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored
 from sensorflow.llm.words import Words, text_blocks
 from sensorflow.operators.scans import global_positions
-from sensorflow.session import checkpoint_root, ship_package
+from sensorflow.session import checkpoint_root
 from sensorflow.sources.tables import read_table
 
-BUCKETS = 10_000
+# Raw text to a bucket, which holds some hundred n-grams: with many more, unlike n-grams share a weight;
+# with a few, the model only knows the target texts themselves again.
+BUCKET_BYTES = 2048
+LEAST_BUCKETS = 10_000
 NGRAMS = (1, 2)
 SHARE = 0.8
+# Weights are added up as whole multiples of 1 / UNIT, so their sum does not depend on the order.
+UNIT = 1 << 30
+
 
+def bucket_count(texts: DataFrame) -> int:
+    """How many buckets the n-grams of all of ``text`` are hashed to."""
+    size = texts.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
+    return max(LEAST_BUCKETS, -(-size // BUCKET_BYTES))
 
-def _buckets(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _buckets(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket, and position of the first word, of every n-gram."""
-    for n in NGRAMS:
-        grams, at = words.grams(n)
-        yield (grams % np.uint64(BUCKETS)).astype(np.int64), at
+    grams, at = map(np.concatenate, zip(*(words.grams(n) for n in NGRAMS)))
+    return (grams % np.uint64(buckets)).astype(np.int64), at
 
 
-def ngram_counts(texts: DataFrame) -> np.ndarray:
-    """How often each of the ``BUCKETS`` hashed n-grams occurs in all of ``text``.
+def ngram_counts(texts: DataFrame, buckets: int) -> DataFrame:
+    """``bucket, n``: how often the n-grams of each bucket occur in all of ``text``."""
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for words in text_blocks(batch.column(0), punctuation=True):
+            found, n = np.unique(_buckets(words, buckets)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["bucket", "n"])
 
-    Every task adds up its own counts, so the shuffle holds at most one row per bucket and task.
-    """
-    ship_package(texts.sparkSession)
+    return map_batches(texts.select("text"), count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for words in text_blocks(batch.column(0), punctuation=True):
-                for buckets, _ in _buckets(words):
-                    total += np.bincount(buckets, minlength=BUCKETS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
 
-    rows = (texts.select("text").mapInArrow(count, "bucket long, n long")
-            .groupBy("bucket").agg(F.sum("n").alias("n")).collect())
-    out = np.zeros(BUCKETS, np.int64)
-    for bucket, n in rows:
-        out[bucket] = n
-    return out
+def text_ngrams(docs: DataFrame, buckets: int) -> DataFrame:
+    """``row, doc_id, bucket, n``: how often the n-grams of each bucket occur in each row's text.
+
+    A text without n-grams has one row, of a negative bucket.
+    """
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for words in text_blocks(batch.column(2), punctuation=True):
+            found, at = _buckets(words, buckets)
+            keys, n = np.unique(words.text_of()[at] * buckets + found, return_counts=True)
+            text, bucket = np.divmod(keys, buckets)
+            blank = np.flatnonzero(np.diff(words.bounds) == 0)
+            of = pa.array(np.concatenate([text, blank]) + words.first)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(of), batch.column(1).take(of), pa.array(np.concatenate([bucket, -1 - blank])),
+                 pa.array(np.concatenate([n, np.zeros(len(blank), np.int64)]))], names=["row", "doc_id", "bucket", "n"])
+
+    return map_batches(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"),
+                       count, "row long, doc_id long, bucket long, n long")
 
 
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id, log_weight`` of every row of ``docs``; a null or empty text has the weight 0."""
-    raw, wanted = ngram_counts(docs), ngram_counts(target)
-    ratio = np.log((wanted + 1) / (wanted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
-
-    def weigh(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(batch.num_rows)
-        for words in text_blocks(batch.column(1), punctuation=True):
-            text_of = words.text_of()
-            for buckets, at in _buckets(words):
-                weights[words.first:words.first + words.n_texts] += np.bincount(
-                    text_of[at], ratio[buckets], minlength=words.n_texts)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)], names=["doc_id", "log_weight"])
-
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), weigh, "doc_id long, log_weight double")
+    buckets = bucket_count(docs)
+    none = F.lit(0).cast("long")
+    counts = stored(ngram_counts(docs, buckets).select("bucket", F.col("n").alias("raw"), none.alias("wanted"))
+                    .unionByName(ngram_counts(target, buckets).select("bucket", none.alias("raw"), F.col("n").alias("wanted")))
+                    .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("wanted").alias("wanted")), "ngram-counts")
+    total = counts.agg(F.sum("raw").alias("raw"), F.sum("wanted").alias("wanted")).first()
+    ratio = (F.log((F.col("wanted") + 1) / F.lit(float((total["wanted"] or 0) + buckets)))
+             - F.log((F.col("raw") + 1) / F.lit(float((total["raw"] or 0) + buckets))))
+    ratios = sized(counts).select("bucket", F.round(ratio * UNIT).cast("long").alias("ratio"))
+    weight = F.sum(F.col("n") * F.coalesce("ratio", none)) / F.lit(float(UNIT))
+    return (text_ngrams(docs, buckets).join(ratios, "bucket", "left").groupBy("row", "doc_id")
+            .agg(weight.alias("log_weight")).select("doc_id", "log_weight"))
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float = SHARE, seed: int = 0) -> DataFrame:
