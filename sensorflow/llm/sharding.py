@@ -1,7 +1,7 @@
 """Shards whose mixture of sources matches that of the whole table.
 
 Rows are put in a seeded random order within each source.  A row's rank divided by its source's size
-spreads every source evenly over 0 to 1; sorting all rows by that fraction interleaves the sources in
+spreads every source evenly over 0 to 1, from a random offset so that small sources don't meet; sorting all rows by that fraction interleaves the sources in
 proportion, and cutting the sorted rows into equal runs gives shards of one mixture.
 """
 
@@ -38,7 +38,8 @@ def interleave(docs: DataFrame, shards: int, seed: int = 0, source: str = "sourc
     run_of = F.floor((F.col("_order") / F.lit(_HASHES) + 0.5) * runs).cast("long")
     ranked = number_within(rows, ["_stratum"], order, run_of, out="_rank")
     sizes = rows.groupBy("_stratum").agg(F.count(F.lit(1)).alias("_size"))
-    placed = stored(ranked.join(sizes, "_stratum").withColumn("_fraction", (F.col("_rank") - 0.5) / F.col("_size"))
+    offset = F.xxhash64(F.lit(seed), "_stratum") / F.lit(_HASHES) + 0.5
+    placed = stored(ranked.join(sizes, "_stratum").withColumn("_fraction", (F.col("_rank") - offset) / F.col("_size"))
                     .drop("_size"), "shard-ranks")
     mixed = number_within(placed.withColumn("_all", F.lit(0)), ["_all"], ["_fraction", "_stratum", "_rank"],
                           F.floor(F.col("_fraction") * runs).cast("long"), out="_place")
