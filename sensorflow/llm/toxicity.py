@@ -37,9 +37,10 @@ NEGATION_REACH = 3
 STEM_LENGTHS = (4, 5)
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[^.!?;:,\n]+")
-# Bounds of what is learned from labels: labelled texts read, and stems kept.
+# Labelled texts read, which bounds the stems that can be learned.
 SAMPLE_ROWS = 20_000
-MOST_STEMS = 500
+# Pairs of neighbouring words in toxic texts between which a stem must be seen.
+LEAST_CONTEXTS = 4
 THRESHOLD = 0.3
 CONTEXTS = ("plain", "aimed", "negated", "reported")
 
@@ -114,9 +115,8 @@ def insult_stems(labelled: DataFrame) -> tuple[str, ...]:
     if not total["bad"]:
         return ()
     share = (F.col("bad") + 0.5) / total["bad"] / ((F.col("good") + 0.5) / ((total["good"] or 0) + 1))
-    least = max(4, total["bad"] // 20_000)
-    return tuple(r["stem"] for r in counts.filter((F.col("bad") >= least) & (share >= 30))
-                 .orderBy(F.desc("bad"), "stem").limit(MOST_STEMS).collect())
+    return tuple(r["stem"] for r in counts.filter((F.col("bad") >= LEAST_CONTEXTS) & (share >= 30))
+                 .orderBy(F.desc("bad"), "stem").collect())
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
