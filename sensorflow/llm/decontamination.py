@@ -9,7 +9,8 @@ repetition draws a new walk and samples a few places; a window that agrees with
 in any repetition, is verified exactly.
 
 Windows are opened only where document and item share runs of three words, as many as an item keeps when
-a fifth of its words are edited (an edit breaks three runs at most), which loses nothing.
+a fifth of its words are edited (an edit breaks three runs at most), which loses nothing.  Items of five
+words, where one edit can break all runs of three, are looked up by runs of two.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ def most_edits(n_words: int) -> int:
     return int(n_words * MOST_EDITED)
 
 
+def run_length(n_words: int) -> int:
+    """Words to a run: ``RUN``, or one less where the most edits could leave no run of ``RUN`` whole."""
+    return min(n_words, RUN - (n_words - RUN + 1 <= RUN * most_edits(n_words)))
+
+
 def walk(rows: np.ndarray, seed: int, places: np.ndarray) -> np.ndarray:
     """The embedded strings of ``rows`` (word hashes, 0 after the end), at the sorted ``places`` only."""
     at, everywhere = np.zeros(len(rows), np.int64), np.arange(len(rows))
@@ -76,12 +82,12 @@ class ItemSet:
     def __post_init__(self):
         runs: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
         for i, text in enumerate(self.texts()):
-            n = min(RUN, len(self.words[i]))
+            n = run_length(len(self.words[i]))
             if n:
                 grams, at = text.grams(n)
                 runs.setdefault(n, []).append((grams, np.full(len(at), i), at))
-        sizes = np.array([len(w) for w in self.words])
-        self.least_shared = np.maximum(1, sizes - RUN + 1 - RUN * (sizes * MOST_EDITED).astype(np.int64))
+        sizes = [len(w) for w in self.words]
+        self.least_shared = np.array([n - run_length(n) + 1 - run_length(n) * most_edits(n) for n in sizes])
         self.runs = {}
         for n, parts in runs.items():
             grams, items, at = map(np.concatenate, zip(*parts))
