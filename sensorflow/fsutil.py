@@ -5,6 +5,8 @@ Folders are only ever removed if this process created them (see ``made``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 _MADE: set[str] = set()
@@ -58,14 +60,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write (or replace) a small text file."""
-    fs, p = _fs(spark, path)
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, or replace it in one rename: readers see the old or the new text, never a part."""
+    new = f"{path.rpartition('/')[0]}/.{path.rpartition('/')[2]}-{uuid.uuid4().hex[:8]}"
+    fs, p = _fs(spark, new)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    files = hadoop.FileContext.getFileContext(p.toUri(), spark._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(p), fs.makeQualified(hadoop.Path(path)), overwrite)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("name", "time")
+# Rows that may be broadcast: with names of several hundred characters, some 50 MB.
+BROADCAST_ROWS = 100_000
 
 
 def latest_per_key(df: DataFrame, order: Sequence[str | Column], key: Sequence[str] = KEY,
@@ -31,6 +33,40 @@ def latest_per_key(df: DataFrame, order: Sequence[str | Column], key: Sequence[s
     return df.groupBy(*key).agg(*aggs)
 
 
+def latest_rows(df: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order``, which must name all other columns."""
+    last = df.groupBy(*key).agg(F.max(F.struct(*order)).alias("_last"))
+    return last.select(*[c if c in key else F.col("_last")[c].alias(c) for c in df.columns])
+
+
+def _if_small(keys: DataFrame) -> DataFrame:
+    """``keys`` with a broadcast hint if they are counted to be few enough."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The rows whose key is in ``keys``; the rows are not shuffled for few keys."""
+    return rows.join(_if_small(keys.select(*key)), list(key), "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The rows whose key is not in ``keys``; the rows are not shuffled for few keys."""
+    return rows.join(_if_small(keys.select(*key)), list(key), "left_anti")
+
+
+def overlay(base: DataFrame, newer: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:
+    """The latest row per key of both frames, where ``base`` holds no key twice.
+
+    With few newer rows only the base rows of their keys are compared with them, and all others pass
+    through without a shuffle; with many, everything is grouped once.
+    """
+    if newer.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+        return latest_rows(base.unionByName(newer), order, key)
+    keys = F.broadcast(newer.select(*key))
+    touched = base.join(keys, list(key), "left_semi").unionByName(newer)
+    return base.join(keys, list(key), "left_anti").unionByName(latest_rows(touched, order, key))
+
+
 def last_write_wins(log: DataFrame, resolution: str | None = None,
                     order: Sequence[str] = ("batch_id", "src", "seq")) -> DataFrame:
     """The keyed view of a log of readings.

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow import fsutil
 from sensorflow.sources.files import number_lines, stamp_lines
-from sensorflow.store import STREAM_RUN, ReadingsTable
+from sensorflow.store import ReadingsTable
 
 
 # Lines per file of the log, about 10 MB of them.
@@ -25,7 +25,7 @@ ROWS_PER_FILE = 50_000
 
 
 class CheckpointMismatch(RuntimeError):
-    """A fresh checkpoint was given for a table whose log already holds batches."""
+    """A fresh checkpoint was given for a table that a stream has written to."""
 
 
 def _is_fresh(table: ReadingsTable, checkpoint: str) -> bool:
@@ -33,12 +33,12 @@ def _is_fresh(table: ReadingsTable, checkpoint: str) -> bool:
 
 
 def guard_checkpoint(table: ReadingsTable, checkpoint: str) -> None:
-    """Refuse a new checkpoint on a log that a stream has written to: the source would be
-    read again from its start.  Bulk loads before the first stream are fine."""
-    if _is_fresh(table, checkpoint) and any(run.startswith(STREAM_RUN) for run in table.runs()):
+    """Refuse a new checkpoint on a table that a stream has written to, before a compaction too: the source
+    would be read again from its start.  Bulk loads before the first stream are fine."""
+    if _is_fresh(table, checkpoint) and table.streams():
         raise CheckpointMismatch(
-            f"checkpoint {checkpoint} is new but the log of {table.qualified} already holds "
-            f"batches {table.batch_ids()[:5]}...; resume with the table's checkpoint or reset the table")
+            f"checkpoint {checkpoint} is new but a stream has written to {table.qualified} already; "
+            f"resume with the table's checkpoint or reset the table")
 
 
 def spread(batch: DataFrame) -> DataFrame:
@@ -72,10 +72,11 @@ def ingest_stream(source: DataFrame, table: ReadingsTable, checkpoint: str | Non
     checkpoint = checkpoint or table.checkpoint_path
     guard_checkpoint(table, checkpoint)
     run = table.stream_run(checkpoint)
+    generation = table.begin_ingest(run)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         raw = spread(batch) if numbered else stamp_lines(number_lines(batch))
-        table.write_batch(raw, batch_id, on_error, run)
+        table.write_batch(raw, batch_id, on_error, run, generation)
 
     writer = source.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if query_name:

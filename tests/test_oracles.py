@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from sensorflow.plans import decimals, events, ingest, lines, log, readings, walk
+from sensorflow.plans import decimals, events, ingest, lines, log, readings, upkeep, walk
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -67,6 +67,8 @@ CASES = [
     (ingest.ingest_fail_fast, ingest.INGEST_FAIL_FAST_SQL),
     (ingest.decimal_ingest, ingest.DECIMAL_INGEST_SQL),
     (ingest.ingested_hourly_series, ingest.INGESTED_HOURLY_SERIES_SQL),
+    (upkeep.withdraw_faulty_readings, upkeep.WITHDRAW_FAULTY_READINGS_SQL),
+    (upkeep.archive_old_readings, upkeep.ARCHIVE_OLD_READINGS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

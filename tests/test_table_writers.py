@@ -58,14 +58,14 @@ def test_stream_reads_a_late_old_file(spark, tmp_path):
 @pytest.mark.parametrize("compact_between", [False, True])
 def test_compaction_changes_no_winner_and_keeps_rejected_lines(spark, decimal, compact_between):
     table = new_table(spark, "compacted", decimal=decimal).ensure()
-    # The same sensor and arrival: the greater capture wins, whichever batch comes last.
+    # The same sensor and arrival: the later load replaces what the earlier one stored.
     ingest_batch(lines(spark, ("s,1", "z", 0), ("broken", "z", 1)), table)
     if compact_between:
         table.compact()
     ingest_batch(lines(spark, ("s,2", "a", 0), ("tie,5", "a", 2), ("tie,NaN", "a", 2)), table)
     table.compact()
     found = {r.name: r.value for r in table.readings().collect()}
-    assert found["s"] == 1
+    assert found["s"] == 2
     assert found["tie"] is None if decimal else found["tie"] != found["tie"]
     assert [(r.line, r.reason) for r in table.quarantine().collect()] == [("broken", "missing_value")]
 
