@@ -220,13 +220,13 @@ r AS (SELECT name, count(*) AS received FROM good GROUP BY name)
 SELECT CAST(row_number() OVER (ORDER BY received DESC, name) AS INTEGER) AS rank, name, received
 FROM r ORDER BY received DESC, name LIMIT 10"""
 
-_WHITE_SPACE_SQL = " || ".join(f"chr({c})" for c in (
+WHITE_SPACE_SQL = " || ".join(f"chr({c})" for c in (
     0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004,
     0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 
 NAME_VARIANT_REPORT_SQL = f"""WITH {good_lines_cte()},
 c AS (SELECT name, count(*) AS n FROM good GROUP BY name),
-n AS (SELECT name, n, lower(trim(nfc_normalize(name), {_WHITE_SPACE_SQL})) AS norm_name FROM c)
+n AS (SELECT name, n, lower(trim(nfc_normalize(name), {WHITE_SPACE_SQL})) AS norm_name FROM c)
 SELECT norm_name, list(name ORDER BY name) AS spellings, CAST(sum(n) AS BIGINT) AS n_lines
 FROM n GROUP BY norm_name HAVING count(*) >= 2"""
 

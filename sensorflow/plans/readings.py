@@ -112,6 +112,11 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
                              F.floor(gap_us / 1000).cast("long").alias("gap_ms")))
 
 
+def time_weighted_daily_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's daily mean, weighted by how long each value held, so that bursts do not outweigh quiet hours."""
+    return R.time_weighted_means(stored(spark, folder))
+
+
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p95 and p99 of each sensor's finite values (rank error 1e-4 * n)."""
     finite_value = F.when(is_finite("value"), F.col("value"))
@@ -260,3 +265,17 @@ s(name, rn, time, value, smooth) AS (
               ELSE {EWMA_WEIGHT} * o.value + {1 - EWMA_WEIGHT} * s.smooth END
   FROM s JOIN o ON o.name = s.name AND o.rn = s.rn + 1)
 SELECT name, time, value, smooth FROM s"""
+
+TIME_WEIGHTED_DAILY_MEANS_SQL = """
+WITH spans AS (
+  SELECT name, value, time, lead(time) OVER (PARTITION BY name ORDER BY time) AS until
+  FROM stored_readings WHERE isfinite(value)),
+days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', time), until - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+  FROM spans WHERE until IS NOT NULL),
+held AS (
+  SELECT name, CAST(day AS DATE) AS day, value,
+         epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(time, day)) AS us
+  FROM days)
+SELECT name, day, sum(us) / 1e6 AS covered_s, sum(value * (us / 86400e6)) / sum(us / 86400e6) AS mean_value
+FROM held GROUP BY name, day"""

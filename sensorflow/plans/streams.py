@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorflow.operators import parse as P
 from sensorflow.plans.oracle import good_lines_cte, judged_lines_cte
 from sensorflow.session import work_dir
-from sensorflow.sources.tables import stream_table
+from sensorflow.sources.tables import read_table, stream_table
 from sensorflow.streaming import views as V
+from sensorflow.streaming.alerts import raise_alerts
 from sensorflow.streaming.ingest import run_to_end
 from sensorflow.streaming.sinks import all_rows, latest_rows, start_update_sink
 
@@ -90,6 +91,12 @@ def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions_of_stream(spark, _lines(spark, folder), work_dir(spark, "sessions"))
 
 
+def stream_range_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for every streamed reading outside the range its sensor has stored so far, each raised once."""
+    stored = read_table(spark, folder, "stored_readings", ["name", "value"])
+    return raise_alerts(spark, _lines(spark, folder), stored, work_dir(spark, "alerts"))
+
+
 # -- DuckDB statements of the results above, compared with the jobs in tests --
 
 
@@ -135,3 +142,8 @@ g AS (SELECT name, arrived, sum(new) OVER (PARTITION BY name ORDER BY arrived RO
       FROM f)
 SELECT name, min(arrived) AS session_start, max(arrived) + INTERVAL 5 MINUTE AS session_end, count(*) AS n_lines
 FROM g GROUP BY name, gid"""
+
+STREAM_RANGE_ALERTS_SQL = f"""WITH {good_lines_cte()},
+ranges AS (SELECT name, min(value) AS low, max(value) AS high FROM stored_readings WHERE isfinite(value) GROUP BY name)
+SELECT DISTINCT g.src, g.seq, g.name, g.time, g.value, r.low, r.high
+FROM good g JOIN ranges r ON g.name = r.name WHERE g.value < r.low OR g.value > r.high OR isnan(g.value)"""

@@ -7,7 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.operators.audit import differing_ranges, lost_or_outdated
+from sensorflow.operators.keyed import latest_per_key
+from sensorflow.operators.names import elected_names, renamed
 from sensorflow.plans.ingest import new_table
+from sensorflow.plans.lines import WHITE_SPACE_SQL
+from sensorflow.plans.log import LOG_ORDER, reading_log
+from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table, table_path
 from sensorflow.store import EPOCH, ReadingsTable
 
@@ -51,6 +57,29 @@ def archive_old_readings(spark: SparkSession, folder: str) -> DataFrame:
             .unionByName(table.archived().withColumn("place", F.lit("archive"))))
 
 
+def audit_readings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading of the ingest log that the stored readings lack or hold with an outdated value.
+
+    ``batch_id`` names the batch to run again.  Readings without a log row are no problem.
+    """
+    path = work_dir(spark, "expected")
+    # Read by the digests and by the comparison, so it is computed once.
+    latest_per_key(reading_log(spark, folder), LOG_ORDER, values=("value", "batch_id")).write.parquet(path)
+    expected, held = spark.read.parquet(path), read_table(spark, folder, "stored_readings", ["name", "time", "value"])
+    ranges = differing_ranges(expected, held).checkpoint()
+    return lost_or_outdated(expected, held, ranges).select("name", "time", "problem", "expected", "stored", "batch_id")
+
+
+def unify_sensor_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the readings table from the ingest log with one name for all spellings of a sensor."""
+    table, log = new_table(spark, "unified").ensure(), reading_log(spark, folder)
+    names = elected_names(log, ("batch_id", "src", "seq"))
+    path = f"{table.state_path}/unified"
+    table.write_clustered(latest_per_key(renamed(log, names), LOG_ORDER), path)
+    table.set_base(path)
+    return table.readings()
+
+
 # -- DuckDB statements of the results above, compared with the jobs in tests --
 
 WITHDRAW_FAULTY_READINGS_SQL = """
@@ -63,3 +92,18 @@ ARCHIVE_OLD_READINGS_SQL = """
 SELECT name, time, value,
        CASE WHEN time < (SELECT max(time) FROM stored_readings) - INTERVAL 168 HOUR THEN 'archive' ELSE 'live' END AS place
 FROM stored_readings"""
+
+AUDIT_READINGS_TABLE_SQL = """
+WITH l AS (SELECT name, time, value, batch_id FROM reading_log
+           QUALIFY row_number() OVER (PARTITION BY name, time ORDER BY batch_id DESC, src DESC, seq DESC) = 1)
+SELECT l.name, l.time, CASE WHEN s.name IS NULL THEN 'missing' ELSE 'differs' END AS problem,
+       l.value AS expected, s.value AS stored, l.batch_id
+FROM l LEFT JOIN stored_readings s ON l.name = s.name AND l.time = s.time
+WHERE s.name IS NULL OR l.value <> s.value"""
+
+UNIFY_SENSOR_NAMES_SQL = f"""
+WITH n AS (SELECT name, lower(trim(nfc_normalize(name), {WHITE_SPACE_SQL})) AS norm,
+                  count(DISTINCT (batch_id, src, seq)) AS n FROM reading_log GROUP BY name),
+k AS (SELECT name, first_value(name) OVER (PARTITION BY norm ORDER BY n DESC, name) AS kept FROM n)
+SELECT k.kept AS name, l.time, l.value FROM reading_log l JOIN k ON l.name = k.name
+QUALIFY row_number() OVER (PARTITION BY k.kept, l.time ORDER BY batch_id DESC, src DESC, seq DESC) = 1"""

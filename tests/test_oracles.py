@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from sensorflow.plans import decimals, events, ingest, lines, log, readings, upkeep, walk
+from sensorflow.plans import decimals, events, ingest, lines, log, readings, streams, upkeep, walk
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -69,6 +69,10 @@ CASES = [
     (ingest.ingested_hourly_series, ingest.INGESTED_HOURLY_SERIES_SQL),
     (upkeep.withdraw_faulty_readings, upkeep.WITHDRAW_FAULTY_READINGS_SQL),
     (upkeep.archive_old_readings, upkeep.ARCHIVE_OLD_READINGS_SQL),
+    (upkeep.audit_readings_table, upkeep.AUDIT_READINGS_TABLE_SQL),
+    (upkeep.unify_sensor_names, upkeep.UNIFY_SENSOR_NAMES_SQL),
+    (readings.time_weighted_daily_means, readings.TIME_WEIGHTED_DAILY_MEANS_SQL),
+    (streams.stream_range_alerts, streams.STREAM_RANGE_ALERTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
