@@ -27,7 +27,7 @@ def run_view(spark: SparkSession, source: DataFrame, view: Callable[[DataFrame],
     (or every emitted row when ``key`` is None)."""
     work = work or work_dir(spark, purpose)
     agg = view(source)
-    run_to_end(start_update_sink(agg, f"{work}/out", f"{work}/checkpoint", output_mode=output_mode))
+    run_to_end(start_update_sink(agg, f"{work}/out", f"{work}/checkpoint", output_mode=output_mode, key=key))
     if key is None:
         return all_rows(spark, f"{work}/out", agg.schema)
     return latest_rows(spark, f"{work}/out", key, agg.schema)
@@ -72,23 +72,9 @@ def stream_watermark_windows(spark: SparkSession, folder: str) -> DataFrame:
     return run_view(spark, _lines(spark, folder), V.watermark_windows, None, "watermark", output_mode="append")
 
 
-def sessions_of_stream(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:
-    """Run the session view over ``source``: partial sessions per batch, merged on read."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        V.partial_sessions(P.parse_readings(batch)).write.mode("overwrite").parquet(
-            f"{work}/partials/batch_id={batch_id}")
-
-    query = (source.writeStream.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    run_to_end(query)
-    schema = "name string, start timestamp, last timestamp, n long, batch_id long"
-    return V.merge_sessions(spark.read.schema(schema).parquet(f"{work}/partials"))
-
-
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Activity sessions per sensor, separated by five minutes of silence."""
-    return sessions_of_stream(spark, _lines(spark, folder), work_dir(spark, "sessions"))
+    return V.merge_sessions(run_view(spark, _lines(spark, folder), V.session_slots, ["name", "slot"], "sessions"))
 
 
 def stream_range_alerts(spark: SparkSession, folder: str) -> DataFrame:

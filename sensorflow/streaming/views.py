@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.values import is_finite
 from sensorflow.operators import parse as P
-from sensorflow.operators import scans as S
 
 SESSION_GAP = "5 minutes"
 SESSION_GAP_US = 5 * 60 * 1_000_000
@@ -84,35 +83,19 @@ def watermark_windows(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
             .select("name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
 
 
-def partial_sessions(good: DataFrame) -> DataFrame:
-    """Partial sessions of one batch of good readings, as ``name, start, last, n``.
+def session_slots(lines: DataFrame) -> DataFrame:
+    """Good lines per sensor and five-minute slot: ``name, slot, start, last, n``.
 
-    Rows are split by sensor and hour of arrival; within each such chunk, rows
-    less than five minutes apart belong together.  Sessions that continue
-    across an hour boundary (or a batch boundary) come out as several
-    partials, which :func:`merge_sessions` joins again.  Sessions depend only
-    on distinct arrival times, so rows are counted per ``(name, arrived)``
-    first.  The repartition on ``(name, chunk)`` serves the count, the scan
-    and the grouping, so a batch is shuffled once and a large sensor is spread
-    over many chunks.
+    Lines of one slot are less than five minutes apart, so they always belong to one session.  The slots are kept
+    up to date as batches arrive, and their number follows the time a sensor is active, not its lines.
     """
-    chunk = S.time_chunk("arrived", 3_600_000)
-    rows = (good.select("name", "arrived").withColumn(S.CHUNK, chunk)
-                .repartition("name", S.CHUNK)
-                .groupBy("name", S.CHUNK, "arrived").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy("name", S.CHUNK).orderBy("arrived")
-    prev = F.lag("arrived").over(w)
-    new = (prev.isNull() | (F.unix_micros("arrived") - F.unix_micros(prev) >= SESSION_GAP_US)).cast("long")
-    numbered = rows.withColumn("_new", new).withColumn(
-        "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (numbered.groupBy("name", S.CHUNK, "_sid")
-                    .agg(F.min("arrived").alias("start"), F.max("arrived").alias("last"),
-                         F.sum("_c").alias("n"))
-                    .drop(S.CHUNK, "_sid"))
+    slot = F.floor(F.unix_micros("arrived") / F.lit(SESSION_GAP_US)).cast("long")
+    return (P.parse_readings(lines).groupBy("name", slot.alias("slot"))
+            .agg(F.min("arrived").alias("start"), F.max("arrived").alias("last"), F.count(F.lit(1)).alias("n")))
 
 
 def merge_sessions(partials: DataFrame) -> DataFrame:
-    """Merge partial sessions (from several chunks or batches) into final sessions.
+    """Merge partial sessions (``name, start, last, n``) into final sessions.
 
     A partial covers ``[start, last + gap)``; partials of a sensor whose spans
     overlap belong to one session, which is exactly the session the rows

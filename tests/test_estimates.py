@@ -207,3 +207,17 @@ def test_ewma_on_stored_readings(spark, sf001):
     for rows in per.values():
         for r, e in zip(rows, sequential_ewma([r.value for r in rows], 0.2)):
             assert (r.smooth is None) if e is None else r.smooth == pytest.approx(e, rel=1e-9, abs=1e-12)
+
+
+def test_forecast_follows_a_daily_pattern(spark):
+    rows = [(name, T0 + dt.timedelta(hours=h, minutes=m), value(h)) for h in range(96) for m in range(0, 60, 10)
+            for name, value in {"square": lambda h: 10.0 if h % 24 < 12 else 50.0, "late": lambda h: 10.0 if h % 24 < 23 else 50.0,
+                                "line": lambda h: h + m / 60}.items()]
+    df = spark.createDataFrame(rows, "name string, time timestamp, value double")
+    got = {}
+    for r in A.forecast_next_hour(df).collect():
+        got.setdefault(r.name, []).append(r)
+    # The history ends just before the pattern begins anew.
+    assert all(r.forecast == pytest.approx(10, abs=4) and r.upper - r.lower < 8 for r in got["square"][1:])
+    assert all(r.forecast == pytest.approx(10, abs=4) for r in got["late"][1:])
+    assert all(r.forecast == pytest.approx((r.time - T0) / dt.timedelta(hours=1), abs=0.1) for r in got["line"])

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from sensorflow.plans import streams
+from sensorflow.streaming import sinks
 from sensorflow.streaming import views as V
 from tests.compare import assert_same, duck
 
@@ -50,10 +51,13 @@ def test_view_is_independent_of_batches(spark, sf001, tmp_path, view, key, sql):
     assert_same(result, duck(sf001), sql)
 
 
-def test_sessions_are_independent_of_batches(spark, sf001, tmp_path):
+def test_sessions_are_independent_of_batches(spark, sf001, tmp_path, monkeypatch):
     folder = str(tmp_path / "lines")
     spark.read.parquet(os.path.join(sf001, "wire_lines.parquet")).repartition(5).write.parquet(folder)
     source = (spark.readStream.schema("line string, arrived timestamp, src string, seq long")
               .option("maxFilesPerTrigger", 1).parquet(folder))
-    result = streams.sessions_of_stream(spark, source, str(tmp_path / "work"))
-    assert_same(result, duck(sf001), streams.STREAM_SESSIONS_SQL)
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    slots = streams.run_view(spark, source, V.session_slots, ["name", "slot"], "test", work=str(tmp_path / "work"))
+    # Five batches: the first four are folded, and a read starts from there.
+    assert sorted(os.listdir(tmp_path / "work" / "out-latest")) == ["upto=1", "upto=3"]
+    assert_same(V.merge_sessions(slots), duck(sf001), streams.STREAM_SESSIONS_SQL)
