@@ -39,19 +39,19 @@ def latest_rows(df: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -
     return last.select(*[c if c in key else F.col("_last")[c].alias(c) for c in df.columns])
 
 
-def _if_small(keys: DataFrame) -> DataFrame:
-    """``keys`` with a broadcast hint if they are counted to be few enough."""
-    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+def if_few(df: DataFrame) -> DataFrame:
+    """``df`` with a broadcast hint if its rows are counted to be few enough."""
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The rows whose key is in ``keys``; the rows are not shuffled for few keys."""
-    return rows.join(_if_small(keys.select(*key)), list(key), "left_semi")
+    return rows.join(if_few(keys.select(*key)), list(key), "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The rows whose key is not in ``keys``; the rows are not shuffled for few keys."""
-    return rows.join(_if_small(keys.select(*key)), list(key), "left_anti")
+    return rows.join(if_few(keys.select(*key)), list(key), "left_anti")
 
 
 def overlay(base: DataFrame, newer: DataFrame, order: Sequence[str], key: Sequence[str] = KEY) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators.keyed import BROADCAST_ROWS, with_keys
+from sensorflow.operators.keyed import if_few, with_keys
 from sensorflow.operators.reports import normal_name_udf
 
 
@@ -41,6 +41,5 @@ def renamed(rows: DataFrame, names: DataFrame) -> DataFrame:
 
     Few names are broadcast; many are joined by a shuffle, in which adaptive execution splits large sensors.
     """
-    few = names.count() <= BROADCAST_ROWS
-    return (rows.join(F.broadcast(names) if few else names, "name", "left")
+    return (rows.join(if_few(names), "name", "left")
             .withColumn("name", F.coalesce("kept", "name")).drop("kept"))

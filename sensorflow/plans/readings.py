@@ -10,11 +10,12 @@ from sensorflow.functions.values import is_finite, wire_value_text
 from sensorflow.operators import reports as R
 from sensorflow.operators import scans as S
 from sensorflow.operators import series as Z
+from sensorflow.operators.asof import correlations, with_latest_reference
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
 
 HOUR_US = 3_600_000_000
-SENSOR_RANGE_NAME = "plant1/boiler-01/temp"
+BOILER = SENSOR_RANGE_NAME = "plant1/boiler-01/temp"
 SENSOR_RANGE_START = "2026-03-05 00:00:00"
 SENSOR_RANGE_END = "2026-03-06 00:00:00"
 ROLLUP_RESOLUTIONS = ("hour", "day")
@@ -117,6 +118,11 @@ def time_weighted_daily_means(spark: SparkSession, folder: str) -> DataFrame:
     return R.time_weighted_means(stored(spark, folder))
 
 
+def sensors_moving_with_boiler(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each sensor's values follow the boiler temperature: what a boiler fault would affect."""
+    return correlations(with_latest_reference(stored(spark, folder), BOILER))
+
+
 def approx_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p95 and p99 of each sensor's finite values (rank error 1e-4 * n)."""
     finite_value = F.when(is_finite("value"), F.col("value"))
@@ -279,3 +285,11 @@ held AS (
   FROM days)
 SELECT name, day, sum(us) / 1e6 AS covered_s, sum(value * (us / 86400e6)) / sum(us / 86400e6) AS mean_value
 FROM held GROUP BY name, day"""
+
+SENSORS_MOVING_WITH_BOILER_SQL = f"""
+WITH r AS (SELECT time, value FROM stored_readings WHERE name = '{BOILER}' AND isfinite(value)),
+p AS (SELECT s.name, s.value, r.value AS reference
+      FROM (SELECT * FROM stored_readings WHERE name <> '{BOILER}' AND isfinite(value)) s ASOF JOIN r ON s.time >= r.time)
+SELECT name, count(*) AS n_pairs,
+       CASE WHEN min(value) < max(value) AND min(reference) < max(reference) THEN corr(value, reference) END AS corr
+FROM p GROUP BY name"""

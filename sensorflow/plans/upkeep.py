@@ -1,4 +1,4 @@
-"""Upkeep of the readings table: withdrawing, archiving, auditing and renaming what it holds."""
+"""Upkeep of the readings table: withdrawing, archiving, auditing, renaming, filling and repairing what it holds."""
 
 from __future__ import annotations
 
@@ -7,17 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.lines import arrival_time, sensor_name
 from sensorflow.operators.audit import differing_ranges, lost_or_outdated
-from sensorflow.operators.keyed import latest_per_key
+from sensorflow.operators.changes import change_feed, undone
+from sensorflow.operators.clocks import kept_and_set_back, repaired_arrivals
+from sensorflow.operators.keyed import KEY, if_few, latest_per_key, with_keys, without_keys
 from sensorflow.operators.names import elected_names, renamed
+from sensorflow.operators.outages import in_outage
+from sensorflow.operators.parse import judge_lines
 from sensorflow.plans.ingest import new_table
-from sensorflow.plans.lines import WHITE_SPACE_SQL
+from sensorflow.plans.lines import WHITE_SPACE_SQL, wire_lines
 from sensorflow.plans.log import LOG_ORDER, reading_log
-from sensorflow.session import work_dir
+from sensorflow.plans.oracle import good_lines_cte
+from sensorflow.session import partitions_for, work_dir
+from sensorflow.sources.files import stamp_lines
 from sensorflow.sources.tables import read_table, table_path
 from sensorflow.store import EPOCH, ReadingsTable
+from sensorflow.streaming.ingest import ingest_batch
 
 RETENTION = dt.timedelta(days=7)
+OUTAGE_REACH = dt.timedelta(minutes=30)
+# First and last batch of each faulty ingest run.
+FAULTY_BATCHES = ((4320, 5759),)
 
 
 def stored_table(spark: SparkSession, folder: str, purpose: str) -> ReadingsTable:
@@ -80,6 +91,71 @@ def unify_sensor_names(spark: SparkSession, folder: str) -> DataFrame:
     return table.readings()
 
 
+def recorded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of recorded files, each stamped from its file's time and its position."""
+    files = if_few(read_table(spark, folder, "line_files", ["src", "modified_at"]))
+    return stamp_lines(read_table(spark, folder, "untimed_lines", ["src", "seq", "line"]).join(files, "src"))
+
+
+def backfill(table: ReadingsTable, lines: DataFrame, reach: dt.timedelta = OUTAGE_REACH) -> None:
+    """Ingest those of ``lines`` whose sensor has no reading in the table within ``reach`` before or after.
+
+    Bad lines go to the table's quarantine.  Only readings held before the run count; another run adds nothing.
+    """
+    judged = (judge_lines(lines).withColumns({"name": sensor_name("line"), "time": arrival_time("arrived")}))
+    wanted = in_outage(judged.filter("ok"), table.readings(), reach // dt.timedelta(microseconds=1))
+    ingest_batch(wanted.unionByName(judged.filter("not ok")).select("line", "arrived", "src", "seq"), table)
+
+
+def backfill_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill outages of the stored readings from recorded files and mark what was added."""
+    table = stored_table(spark, folder, "backfill")
+    backfill(table, recorded_lines(spark, folder))
+    added, held = table.log().select("name", "time"), table.readings()
+    return (without_keys(held, added).withColumn("backfilled", F.lit(False))
+            .unionByName(with_keys(held, added).withColumn("backfilled", F.lit(True))))
+
+
+def undo_ingest_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Undo the batches of a faulty run in the readings table and tell what became of each reading.
+
+    The table is rebuilt without them, and later merges of the log leave them out.
+    """
+    table, path = new_table(spark, "undo").ensure(), work_dir(spark, "undone")
+    stored = read_table(spark, folder, "stored_readings", ["name", "time", "value"])
+    undone(stored, reading_log(spark, folder), FAULTY_BATCHES).write.parquet(path)
+    report = spark.read.parquet(path)
+    table.rebuild(report.filter("outcome != 'removed'"), FAULTY_BATCHES)
+    return report
+
+
+def write_change_feed(log: DataFrame, path: str) -> None:
+    """Write the changes of every batch in order of batches, so that a reader skips the files of those it knows."""
+    feed = change_feed(log)
+    (feed.repartitionByRange(partitions_for(log), "batch_id", *KEY).sortWithinPartitions("batch_id", *KEY).write.parquet(path))
+
+
+def read_change_feed(spark: SparkSession, path: str, after: int | None = None) -> DataFrame:
+    """The changes in ``path``, all or those of batches later than ``after``."""
+    feed = spark.read.parquet(path)
+    return feed if after is None else feed.filter(F.col("batch_id") > after)
+
+
+def readings_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each batch of the ingest log changed in the readings table, for caches and copies that follow it."""
+    path = work_dir(spark, "change-feed")
+    write_change_feed(reading_log(spark, folder), path)
+    return read_change_feed(spark, path)
+
+
+def repair_clock_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the readings table from the wire lines with the stamps of set-back gateway clocks corrected."""
+    table, path = new_table(spark, "repaired").ensure(), work_dir(spark, "judged-stamps")
+    kept_and_set_back(wire_lines(spark, folder)).write.parquet(path)
+    ingest_batch(repaired_arrivals(spark.read.parquet(path)), table)
+    return table.readings()
+
+
 # -- DuckDB statements of the results above, compared with the jobs in tests --
 
 WITHDRAW_FAULTY_READINGS_SQL = """
@@ -107,3 +183,58 @@ WITH n AS (SELECT name, lower(trim(nfc_normalize(name), {WHITE_SPACE_SQL})) AS n
 k AS (SELECT name, first_value(name) OVER (PARTITION BY norm ORDER BY n DESC, name) AS kept FROM n)
 SELECT k.kept AS name, l.time, l.value FROM reading_log l JOIN k ON l.name = k.name
 QUALIFY row_number() OVER (PARTITION BY k.kept, l.time ORDER BY batch_id DESC, src DESC, seq DESC) = 1"""
+
+BACKFILL_OUTAGES_SQL = "WITH timed AS (" + """
+  SELECT u.line, date_trunc('millisecond', f.modified_at) + to_seconds(u.seq) AS arrived, u.src, u.seq
+  FROM untimed_lines u JOIN line_files f ON u.src = f.src),
+""" + good_lines_cte("timed") + """,
+recorded AS (SELECT name, time, value FROM good
+             QUALIFY row_number() OVER (PARTITION BY name, time ORDER BY src DESC, seq DESC, value DESC) = 1)
+SELECT name, time, value, false AS backfilled FROM stored_readings
+UNION ALL
+SELECT name, time, value, true FROM recorded r
+WHERE NOT EXISTS (SELECT 1 FROM stored_readings s WHERE s.name = r.name
+                  AND s.time BETWEEN r.time - INTERVAL 30 MINUTE AND r.time + INTERVAL 30 MINUTE)"""
+
+UNDO_INGEST_BATCHES_SQL = """
+WITH a AS (
+  SELECT name, time, value, 0 AS logged, NULL AS batch_id, NULL AS src, NULL AS seq, false AS gone FROM stored_readings
+  UNION ALL
+  SELECT name, time, value, 1, batch_id, src, seq, batch_id BETWEEN 4320 AND 5759 FROM reading_log),
+held AS (SELECT * FROM a QUALIFY row_number() OVER (
+  PARTITION BY name, time ORDER BY logged DESC, batch_id DESC, src DESC, seq DESC) = 1),
+remaining AS (SELECT * FROM a WHERE NOT gone QUALIFY row_number() OVER (
+  PARTITION BY name, time ORDER BY logged DESC, batch_id DESC, src DESC, seq DESC) = 1)
+SELECT h.name, h.time, l.value,
+       CASE WHEN NOT h.gone THEN 'kept' WHEN l.name IS NULL THEN 'removed' ELSE 'restored' END AS outcome
+FROM held h LEFT JOIN remaining l ON h.name = l.name AND h.time = l.time"""
+
+READINGS_CHANGE_FEED_SQL = """
+WITH w AS (SELECT DISTINCT batch_id, name, time, value, src, seq FROM reading_log
+           QUALIFY row_number() OVER (PARTITION BY batch_id, name, time ORDER BY src DESC, seq DESC) = 1),
+b AS (SELECT *, lag(value) OVER k AS old_value, row_number() OVER k AS i FROM w
+      WINDOW k AS (PARTITION BY name, time ORDER BY batch_id))
+SELECT batch_id, name, time, CASE WHEN i = 1 THEN 'insert' ELSE 'update' END AS change, value, old_value
+FROM b WHERE i = 1 OR value <> old_value"""
+
+REPAIR_CLOCK_JUMPS_SQL = """WITH d AS (
+  SELECT src, seq, line, arrived FROM wire_lines
+  QUALIFY row_number() OVER (PARTITION BY src, seq ORDER BY arrived, line) = 1),
+k AS (
+  SELECT *, row_number() OVER (PARTITION BY src ORDER BY seq) AS i,
+         coalesce(arrived >= max(arrived) OVER (PARTITION BY src ORDER BY seq
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS kept
+  FROM d),
+n AS (
+  SELECT *, epoch_us(max(arrived) FILTER (WHERE kept) OVER earlier) AS a, max(i) FILTER (WHERE kept) OVER earlier AS ia,
+         epoch_us(min(arrived) FILTER (WHERE kept) OVER later) AS b, min(i) FILTER (WHERE kept) OVER later AS ib
+  FROM k WINDOW earlier AS (PARTITION BY src ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                later AS (PARTITION BY src ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+repaired AS (
+  SELECT line, src, seq, CASE WHEN kept THEN arrived
+                              ELSE arrived + to_microseconds(coalesce(a + (b - a) * (i - ia) // (ib - ia), a + (i - ia) * 1000)
+                                                             - epoch_us(arrived)) END AS arrived
+  FROM n),
+""" + good_lines_cte("repaired") + """
+SELECT name, time, value FROM good
+QUALIFY row_number() OVER (PARTITION BY name, time ORDER BY src DESC, seq DESC, arrived DESC, value DESC) = 1"""

@@ -42,7 +42,8 @@ from pyspark.sql import types as T
 from sensorflow import fsutil
 from sensorflow.functions.lines import arrival_time, float32_value, sensor_name, value_text
 from sensorflow.functions.values import decimal_value
-from sensorflow.operators.keyed import KEY, latest_rows, overlay, with_keys, without_keys
+from sensorflow.operators.changes import in_batches
+from sensorflow.operators.keyed import KEY, latest_rows, overlay, upsert, with_keys, without_keys
 from sensorflow.operators.parse import judge_lines
 from sensorflow.schemas import DECIMAL_TYPE, log_schema, quarantine_schema
 from sensorflow.session import partitions_for
@@ -75,6 +76,7 @@ class Version:
     archive: tuple[str, ...] = ()     # no key twice
     late: tuple[str, ...] = ()        # came when their time was archived already; may replace archived rows
     archived_before: int | None = None
+    undone: tuple = ()                # first and last number of batches that merges of a log leave out
 
     def folders(self) -> set[str]:
         return {p for p in (self.base, self.state, self.checkpoint, self.withdrawn, *self.returned, *self.archive, *self.late) if p}
@@ -374,6 +376,19 @@ class ReadingsTable:
         """Point the table at the base in ``path``, also for processes that open it later."""
         self._commit(replace(self.version, base=path))
 
+    def rebuild(self, rows: DataFrame, undone: tuple = ()) -> None:
+        """Make ``rows`` (``name, time, value``, no key twice) the table's base, clustered.  From now on
+        :meth:`merge_log` leaves out the batches in ``undone``, each a first and last number."""
+        base = self._new_folder("base")
+        self.write_clustered(rows.select(*KEY, "value"), base)
+        version = self.version
+        self._commit(replace(version, base=base, undone=(*version.undone, *undone)))
+
+    def merge_log(self, log: DataFrame) -> None:
+        """Merge readings logged elsewhere (with ``batch_id, src, seq``, the order of writing) into the table."""
+        log = log.filter(~in_batches(self.version.undone))
+        self.rebuild(upsert(self.readings(), log, ("batch_id", "src", "seq")))
+
     def _without_log(self) -> dict:
         """The fields of a version whose base holds all that the log held; the quarantine is kept."""
         state = self._new_state_folder()

@@ -71,6 +71,11 @@ CASES = [
     (upkeep.archive_old_readings, upkeep.ARCHIVE_OLD_READINGS_SQL),
     (upkeep.audit_readings_table, upkeep.AUDIT_READINGS_TABLE_SQL),
     (upkeep.unify_sensor_names, upkeep.UNIFY_SENSOR_NAMES_SQL),
+    (upkeep.backfill_outages, upkeep.BACKFILL_OUTAGES_SQL),
+    (upkeep.undo_ingest_batches, upkeep.UNDO_INGEST_BATCHES_SQL),
+    (upkeep.readings_change_feed, upkeep.READINGS_CHANGE_FEED_SQL),
+    (upkeep.repair_clock_jumps, upkeep.REPAIR_CLOCK_JUMPS_SQL),
+    (readings.sensors_moving_with_boiler, readings.SENSORS_MOVING_WITH_BOILER_SQL),
     (readings.time_weighted_daily_means, readings.TIME_WEIGHTED_DAILY_MEANS_SQL),
     (streams.stream_range_alerts, streams.STREAM_RANGE_ALERTS_SQL),
 ]

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.operators import names
+from sensorflow.operators import keyed, names
 from sensorflow.operators.audit import differing_ranges, lost_or_outdated
 from sensorflow.operators.keyed import latest_per_key
 from sensorflow.operators.reports import normal_name, time_weighted_means
@@ -42,7 +42,7 @@ def test_audit_opens_only_ranges_that_differ(spark):
 
 @pytest.mark.parametrize("few", [0, 100_000])
 def test_sensors_get_the_spelling_with_most_rows(spark, monkeypatch, few):
-    monkeypatch.setattr(names, "BROADCAST_ROWS", few)
+    monkeypatch.setattr(keyed, "BROADCAST_ROWS", few)
     rows = [("S1", 0, 1.0, 0), ("s1", 1, 2.0, 1), ("s1", 2, 3.0, 2), (" s1", 1, 4.0, 3), ("caf\u00e9", 0, 5.0, 4),
             ("cafe\u0301", 0, 6.0, 5), ("", 0, 7.0, 6), (" ", 0, 8.0, 7), ("alone ", 0, 9.0, 8)]
     rows += [rows[0]] * 4     # written again after a crash: counts once
