@@ -1,9 +1,10 @@
 """Toxicity by a weighted grammar over clauses.
 
-A text is cut into clauses, and the words of a clause pass through small finite-state transducers that
-are composed: terminals (insults, threats), and contexts that change what a terminal means (a person it
-is aimed at, a negation shortly before it, reported speech).  Each matched clause adds to one count per
-combination, and a logistic model weighs the counts.  Isolated words have no weight of their own.
+A text is cut into clauses.  Each word of a clause is a symbol (an insult, a threat, a person spoken of, a
+negation, reported speech, or any other word), and the symbols pass through composed finite-state
+transducers, one per rule of ``GRAMMAR``.  The insults and threats that come out are judged by what the rules
+have marked at the end of the clause; a logistic model weighs how often each occurs in each context.
+Isolated words have no weight of their own.  A new rule is an entry of ``LEXICON`` and ``GRAMMAR``.
 
 Insults differ by language and topic, so their stems are learned from labelled texts: a stem counts
 once per pair of neighbouring words, so copies of one toxic text cannot make its harmless words insults.
@@ -24,16 +25,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.tables import filter_by_keys, map_batches, stored
+from sensorflow.llm.transducers import Composition, seen, within_reach
 from sensorflow.sources.tables import read_table
 
-# Stems of threatening verbs, and words for a person spoken to or about, negation and reported speech,
-# in English, German, French and Spanish.
+# Words of each symbol in English, German, French and Spanish; threats are given by their stems.
 THREATS = ("kill", "murder", "strangle", "töten", "umbring", "ermord", "égorg", "tuerai", "matar", "asesin")
-TARGETS = frozenset("you your he she they them him her du dich dein ihr euch tu toi vous ton él ella usted vosotros".split())
-NEGATIONS = frozenset("not never no isn't aren't nicht kein nie niemals pas jamais aucun nunca jamás ni".split())
-REPORTS = frozenset("said says quoted wrote sagte sagt schrieb zitierte dit disait écrit dijo dice escribió".split())
-
+LEXICON = {
+    "person": "you your he she they them him her du dich dein ihr euch tu toi vous ton él ella usted vosotros",
+    "negation": "not never no isn't aren't nicht kein nie niemals pas jamais aucun nunca jamás ni",
+    "report": "said says quoted wrote sagte sagt schrieb zitierte dit disait écrit dijo dice escribió",
+}
+# What a clause can do, and the contexts that change what it means: of several, the last one counts.
+ACTS = ("insult", "threat")
+CONTEXTS = ("plain", "aimed", "negated", "reported")
 NEGATION_REACH = 3
+# Applied in this order: what a rule rewrites reaches the later ones as rewritten.
+GRAMMAR = (
+    within_reach("negation", NEGATION_REACH, {act: f"negated {act}" for act in ACTS}),
+    seen("person", "aimed"),
+    seen("report", "reported"),
+)
+
 STEM_LENGTHS = (4, 5)
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE = re.compile(r"[^.!?;:,\n]+")
@@ -42,7 +54,6 @@ SAMPLE_ROWS = 20_000
 # Pairs of neighbouring words in toxic texts between which a stem must be seen.
 LEAST_CONTEXTS = 4
 THRESHOLD = 0.3
-CONTEXTS = ("plain", "aimed", "negated", "reported")
 
 
 @dataclass(frozen=True)
@@ -52,26 +63,39 @@ class ToxicityModel:
     bias: float
 
 
-def clause_counts(text: str, terminals: re.Pattern, insults: frozenset[str]) -> list[float]:
-    """For insults, then threats: log(1 + matches) in each of ``CONTEXTS``."""
-    counts = [0] * (2 * len(CONTEXTS))
-    for clause in CLAUSE.finditer(text.lower()):
-        if not terminals.search(clause[0]):
-            continue
-        aimed = reported = False
-        negated_until, found = -1, []
-        for at, word in enumerate(WORD.findall(clause[0])):
-            if any(word[:n] in insults for n in STEM_LENGTHS):
-                found.append((0, at <= negated_until))
-            elif word.startswith(THREATS):
-                found.append((1, at <= negated_until))
-            elif word in NEGATIONS:
-                negated_until = at + NEGATION_REACH
-            aimed, reported = aimed or word in TARGETS, reported or word in REPORTS
-        for kind, negated in found:
-            context = 3 if reported else 2 if negated else 1 if aimed else 0
-            counts[kind * len(CONTEXTS) + context] += 1
-    return [math.log1p(c) for c in counts]
+def act_features(marks: frozenset[str]) -> dict[str, int]:
+    """The feature (an act in a context) that each act adds to in a clause with these marks."""
+    found = {}
+    for i, act in enumerate(ACTS):
+        for symbol, contexts in ((act, {"plain"}), (f"negated {act}", {"plain", "negated"})):
+            found[symbol] = i * len(CONTEXTS) + max(k for k, c in enumerate(CONTEXTS) if c in contexts | marks)
+    return found
+
+
+class ClauseGrammar:
+    """The composed rules, with the insults learned from labelled texts."""
+
+    def __init__(self, insults: tuple[str, ...]):
+        self.insults, self.terminals = frozenset(insults), _terminals(insults)
+        self.symbols = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
+        self.rules = Composition(GRAMMAR, [*ACTS, *LEXICON, "word"])
+        self.features = [act_features(marks) for marks in self.rules.marks]
+
+    def symbol(self, word: str) -> str:
+        if any(word[:n] in self.insults for n in STEM_LENGTHS):
+            return "insult"
+        return "threat" if word.startswith(THREATS) else self.symbols.get(word, "word")
+
+    def counts(self, text: str) -> list[float]:
+        """For each act, log(1 + occurrences) in each of ``CONTEXTS``."""
+        counts = [0] * (len(ACTS) * len(CONTEXTS))
+        for clause in CLAUSE.finditer(text.lower()):
+            if self.terminals.search(clause[0]):
+                state, symbols = self.rules.read(map(self.symbol, WORD.findall(clause[0])))
+                for symbol in symbols:
+                    if symbol in self.features[state]:
+                        counts[self.features[state][symbol]] += 1
+        return [math.log1p(c) for c in counts]
 
 
 def _terminals(insults: tuple[str, ...]) -> re.Pattern:
@@ -81,8 +105,8 @@ def _terminals(insults: tuple[str, ...]) -> re.Pattern:
 def _with_counts(docs: DataFrame, insults: tuple[str, ...], keep: str) -> DataFrame:
     """``keep``, the first column, and ``counts`` of the text in the second."""
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        terminals, stems = _terminals(insults), frozenset(insults)
-        counts = [clause_counts(t or "", terminals, stems) for t in batch.column(1).to_pylist()]
+        grammar = ClauseGrammar(insults)
+        counts = [grammar.counts(t or "") for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.list_(pa.float64()))],
                                          names=[keep.split()[0], "counts"])
 
@@ -133,7 +157,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     rows = stored(_with_counts(labelled.select(F.col("toxic").cast("double"), "text"), insults, "label double")
                   .select("label", array_to_vector("counts").alias("features")), "toxicity-counts")
     if rows.select("label").distinct().count() < 2:
-        return ToxicityModel(insults, (0.0,) * 2 * len(CONTEXTS), -500.0)
+        return ToxicityModel(insults, (0.0,) * len(ACTS) * len(CONTEXTS), -500.0)
     fitted = LogisticRegression(regParam=1e-3, maxIter=50).fit(rows)
     return ToxicityModel(insults, tuple(map(float, fitted.coefficients)), float(fitted.intercept))
 
