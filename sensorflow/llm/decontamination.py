@@ -6,7 +6,8 @@ an item's size are first compared by an embedding: a random walk copies the word
 string of fixed length, staying on a word or moving on by a coin that depends on step and word.  Two
 sequences at a small edit distance soon walk in step again, so their strings agree in most places.  Each
 repetition draws a new walk and samples a few places; a window that agrees with the item in all of them,
-in any repetition, is verified exactly.
+in any repetition, is verified exactly.  Walks drift apart over a long item, so it is embedded in parts: of an
+item edited in a fifth of its words, some part is edited in no more than a fifth of its own.
 
 Windows are opened only where document and item share runs of three words, as many as an item keeps when
 a fifth of its words are edited (an edit breaks three runs at most), which loses nothing.  Items of five
@@ -29,9 +30,11 @@ from sensorflow.sources.tables import read_table
 
 MOST_EDITED = 0.2
 RUN = 3
-# With these, items edited in a fifth of their words are found in over 99 of 100 cases.
-REPETITIONS = 24
+# With these, items of any length edited in a fifth of their words are found in over 99 of 100 cases.
+REPETITIONS = 72
 SAMPLED = 2
+# Longer items are embedded in parts of so many words at most.
+PART = 32
 # Items searched for in one pass over the documents.
 BLOCK_ITEMS = 20_000
 
@@ -87,6 +90,7 @@ class ItemSet:
                 grams, at = text.grams(n)
                 runs.setdefault(n, []).append((grams, np.full(len(at), i), at))
         sizes = [len(w) for w in self.words]
+        self.sizes = np.array(sizes, np.int64)
         self.least_shared = np.array([n - run_length(n) + 1 - run_length(n) * most_edits(n) for n in sizes])
         self.runs = {}
         for n, parts in runs.items():
@@ -101,8 +105,13 @@ class ItemSet:
             empty = np.zeros(0, np.int64)
             yield Words(0, np.array([0, len(words)]), words, empty, empty, empty)
 
-    def candidates(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct (text of the block, item, word at which the item would start)."""
+    def part_size(self, items: np.ndarray) -> np.ndarray:
+        """Words to each of the equal parts (but the last) in which the items are embedded."""
+        sizes = np.maximum(self.sizes[items], 1)
+        return -(-sizes // -(-sizes // PART))
+
+    def candidates(self, block: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct (text of the block, item, word at which the item would start, part of the item with a shared run)."""
         found = []
         for n, (grams, items, offsets, present) in self.runs.items():
             runs, at = block.grams(n)
@@ -111,47 +120,59 @@ class ItemSet:
             low, high = np.searchsorted(grams, runs, "left"), np.searchsorted(grams, runs, "right")
             which = np.repeat(np.arange(len(runs)), high - low)
             entry = np.arange(len(which)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + low[which]
-            found.append(np.stack([at[which], items[entry], at[which] - offsets[entry]], 1))
-        rows = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+            found.append(np.stack([at[which], items[entry], at[which] - offsets[entry],
+                                   offsets[entry] // self.part_size(items[entry])], 1))
+        rows = np.concatenate(found) if found else np.zeros((0, 4), np.int64)
         text = np.searchsorted(block.bounds, rows[:, 0], "right") - 1
         _, pair, shared = np.unique(text * len(self.words) + rows[:, 1], return_inverse=True, return_counts=True)
         enough = shared[pair] >= self.least_shared[rows[:, 1]]
         rows, text = rows[enough], text[enough]
-        start = np.maximum(rows[:, 2], block.bounds[text])
-        return tuple(np.unique(np.stack([text, rows[:, 1], start], 1), axis=0).T) if len(rows) else (text, text, text)
+        return tuple(np.unique(np.stack([text, *rows[:, 1:].T], 1), axis=0).T) if len(rows) else (text,) * 4
 
     def matches(self, block: Words) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first word, edits) of the best match of each item in each text of the block."""
-        texts, items, starts = self.candidates(block)
+        texts, items, starts, parts = self.candidates(block)
         if not len(texts):
             return
-        sizes = np.array([len(w) for w in self.words])[items]
-        close = np.zeros(len(texts), bool)
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            at = starts[rows, None] + np.arange(size)
-            inside = at < block.bounds[texts[rows] + 1][:, None]
-            windows = np.where(inside, block.hashes[np.minimum(at, len(block.hashes) - 1)], np.uint64(0))
-            wanted = np.stack([self.words[i] for i in items[rows]])
+        close, size = np.zeros(len(texts), bool), self.part_size(items)
+        for width in np.unique(size):
+            rows = np.flatnonzero(size == width)
+            offset = parts[rows, None] * width + np.arange(width)
+            at = starts[rows, None] + offset
+            inside = (offset < self.sizes[items[rows], None]) & (at >= block.bounds[texts[rows], None]) & (at < block.bounds[texts[rows] + 1, None])
+            windows = np.where(inside, block.hashes[np.clip(at, 0, len(block.hashes) - 1)], np.uint64(0))
+            wanted = np.zeros(windows.shape, np.uint64)
+            for row, (item, part) in enumerate(zip(items[rows].tolist(), parts[rows].tolist())):
+                words = self.words[item][part * width:(part + 1) * width]
+                wanted[row, :len(words)] = words
             for seed in range(REPETITIONS):
-                places = np.sort(np.random.default_rng(seed).choice(max(2 * size, SAMPLED), SAMPLED, replace=False))
+                places = np.sort(np.random.default_rng(seed).choice(max(2 * width, SAMPLED), SAMPLED, replace=False))
                 left = np.flatnonzero(~close[rows])
-                if len(left):
-                    same = walk(windows[left], seed, places) == walk(wanted[left], seed, places)
-                    close[rows[left[same.all(1)]]] = True
+                if not len(left):
+                    break
+                same = walk(windows[left], seed, places) == walk(wanted[left], seed, places)
+                close[rows[left[same.all(1)]]] = True
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for text, item, start in zip(texts[close].tolist(), items[close].tolist(), starts[close].tolist()):
-            if best.get((text, item), (1, 0))[0] == 0:
-                continue
+        for text, item, near in self._places(texts[close], items[close], starts[close]):
             words, spare = self.words[item], most_edits(len(self.words[item]))
-            first = max(int(block.bounds[text]), start - spare)
-            region = block.hashes[first:min(int(block.bounds[text + 1]), start + len(words) + spare)]
-            edits, end = edit_distance(words, region)
+            first = max(int(block.bounds[text]), near[0] - spare)
+            edits, end = edit_distance(words, block.hashes[first:min(int(block.bounds[text + 1]), near[-1] + len(words) + spare)])
+            start = max(int(block.bounds[text]), min(near, key=lambda s: abs(s - (first + end - len(words)))))
             if edits <= spare and (edits, start) < best.get((text, item), (spare + 1, 0)):
                 best[text, item] = edits, start
         for (text, item), (edits, start) in best.items():
             yield text, item, start - int(block.bounds[text]), edits
 
+    def _places(self, texts: np.ndarray, items: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+        """(text, item, possible first words) with starts that edits may have moved apart taken together."""
+        rows = sorted(set(zip(texts.tolist(), items.tolist(), starts.tolist())))
+        near: list[int] = []
+        for row, following in zip(rows, [*rows[1:], None]):
+            near.append(row[2])
+            if following is None or following[:2] != row[:2] or following[2] - row[2] > most_edits(len(self.words[row[1]])):
+                yield row[0], row[1], near
+                near = []
+
 
 def _item_blocks(items: DataFrame) -> Iterator[ItemSet]:
     """The items, at most ``BLOCK_ITEMS`` at a time."""
