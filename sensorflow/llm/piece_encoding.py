@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -53,7 +54,7 @@ class PieceEncoder:
             self.finder.add_word(p, (len(p), i))
         self.finder.make_automaton()
         self.valid_pair = lru_cache(CACHED_PAIRS)(self._valid_pair)
-        self.word_ids = lru_cache(CACHED_WORDS)(self._word_ids)
+        self.known = _KnownWords(self)
 
     @cached_property
     def words(self) -> re.Pattern:
@@ -130,13 +131,23 @@ class PieceEncoder:
         path.reverse()
         return path
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        return tuple(self.stream([word]))
-
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for word in self.words.findall(self.model.normalize(text)):
-            ids += self.word_ids(word) if len(word) <= 4 * self.longest else self.stream([word])
+        return self.encode_exactly(text)[0]
+
+    def encode_exactly(self, text: str) -> tuple[list[int], bool]:
+        """The ids of ``text``, and whether decoding them gives it again.
+
+        Every word's ids were decoded when the word was first met, so only the normalised text is compared here.
+        """
+        normal = self.model.normalize(text)
+        ids = list(chain.from_iterable(map(self.known.__getitem__, self.words.findall(normal))))
+        return ids, normal.replace(SPACE, " ").removeprefix(" ") == text
+
+    def checked_ids(self, word: str) -> tuple[int, ...]:
+        """The ids of one word; they must decode to it."""
+        ids = tuple(self.stream([word]))
+        if b"".join(map(self.byte_values.__getitem__, ids)) != word.replace(SPACE, " ").encode():
+            raise ValueError(f"the ids of {word[:100]!r} decode to something else")
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -145,6 +156,22 @@ class PieceEncoder:
         return text[1:] if text.startswith(" ") else text
 
 
+class _KnownWords(dict):
+    """The ids of the words met so far; very long ones are not kept, and a full table begins anew."""
+
+    def __init__(self, encoder: PieceEncoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.encoder.checked_ids(word)
+        if len(word) <= 4 * self.encoder.longest:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 def read_model(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
     """A model file's bytes, from ``folder`` or the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -165,8 +192,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         for start in range(0, batch.num_rows, TEXTS_PER_BATCH):
             part = batch.slice(start, TEXTS_PER_BATCH)
             texts = [t or "" for t in part.column(1).to_pylist()]
-            ids = [pa.array(encoder.encode(t), pa.int32()) for t in texts]
-            exact = [encoder.decode(i.to_numpy().tolist()) == t for i, t in zip(ids, texts)]
+            found = [encoder.encode_exactly(t) for t in texts]
+            ids, exact = [pa.array(i, pa.int32()) for i, _ in found], [e for _, e in found]
             offsets = pa.array([0, *map(len, ids)]).to_numpy().cumsum()
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays(ids)),
