@@ -1,6 +1,6 @@
-"""A bitmap of fixed size that marks the hashes occurring more than once.
+"""Bitmaps of fixed size that mark hashes, such as those occurring more than once.
 
-A hash that is marked by chance costs its user some work; one that repeats is never missed.
+A hash that is marked by chance costs its user some work; one that should be is never missed.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ BITS = 27
 
 def repeated_hashes(hashes: DataFrame) -> np.ndarray:
     """The bitmap of the values of column ``hash`` (long) that more than one row has."""
-    repeated = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return present_hashes(hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
+
+
+def present_hashes(hashes: DataFrame) -> np.ndarray:
+    """The bitmap of all values of column ``hash`` (long)."""
     bit = F.col("hash").bitwiseAND((1 << BITS) - 1)
-    filled = (repeated.groupBy(F.shiftright(bit, 5).alias("at"))
+    filled = (hashes.groupBy(F.shiftright(bit, 5).alias("at"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 31 as int))")).alias("bits"))).toArrow()
     bitmap = np.zeros(1 << (BITS - 5), np.uint32)
     bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy()

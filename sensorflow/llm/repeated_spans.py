@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorflow.llm.bitmaps import marked, repeated_hashes
+from sensorflow.llm.bitmaps import marked, present_hashes, repeated_hashes
 from sensorflow.llm.tables import filter_by_keys, map_batches, stored
 from sensorflow.llm.words import Words, mix, text_blocks
 from sensorflow.sources.tables import read_table
@@ -107,6 +108,15 @@ def repeated_spans(edges: DataFrame) -> DataFrame:
         F.min_by("source_doc", "start").alias("source_doc"), F.min("source_start").alias("source_start")).drop("_path")
 
 
+def _is_marked(hashes: Column, bitmap: Broadcast) -> Column:
+    """Whether ``bitmap`` has the hash.  Only hashes are sent to Python, no texts."""
+    @F.arrow_udf("boolean")
+    def is_marked(hashes: pa.Array) -> pa.Array:
+        return pa.array(marked(bitmap.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return is_marked(hashes)
+
+
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """Remove from every text of ``docs`` (``doc_id``, ``text``) the words of windows that start earlier too.
 
@@ -127,7 +137,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(edges).groupBy("doc", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.lit(LAST_ID).alias("end")))
     spans = stored(spans.unionByName(copies.withColumn("spans", whole)), "removed-spans")
-    joined = texts.join(spans, ["doc", "digest"], "left").select("doc", "text", "spans")
+    # Texts that lose nothing are told by their hash and stay where they are; only the others meet their spans.
+    name = F.xxhash64("doc", "digest")
+    losing = present_hashes(spans.select(name.alias("hash")))
+    held = texts.sparkSession.sparkContext.broadcast(losing)
+    joined = texts.filter(_is_marked(name, held)).join(spans, ["doc", "digest"], "left").select("doc", "text", "spans")
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(1)):
@@ -145,7 +159,13 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                 names=["doc_id", "n_words", "n_removed", "text", "kept_sha256"])
 
-    return map_batches(joined, cut, RESULT)
+    def pass_on(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        whole = ~marked(held.value, batch.column(2).to_numpy().view(np.uint64))
+        if whole.any():
+            kept = batch.select([0, 1]).filter(pa.array(whole))
+            yield from cut(kept.append_column("spans", pa.nulls(kept.num_rows)))
+
+    return map_batches(joined, cut, RESULT).unionByName(map_batches(texts.select("doc", "text", name), pass_on, RESULT))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
