@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import filter_by_keys, stored
+from sensorflow.llm.tables import filter_by_keys, fresh_name, stored
 from sensorflow.session import work_dir
 from sensorflow.sources.tables import read_table
 
@@ -81,9 +81,10 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     repeated = verdicts.filter(F.col("kept") & (F.col("n_rows") > 1)).select(*key)
     if repeated.isEmpty():
         return left
-    once = filter_by_keys(left, repeated, key, keep=True).withColumn("_digest_", key["digest"])
+    digest = fresh_name(docs, "_digest")
+    once = filter_by_keys(left, repeated, key, keep=True).withColumn(digest, key["digest"])
     return (filter_by_keys(left, repeated, key, keep=False)
-            .unionByName(once.dropDuplicates(["doc_id", "_digest_"]).drop("_digest_")))
+            .unionByName(once.dropDuplicates(["doc_id", digest]).drop(digest)))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
+from sensorflow.llm import exact_dedup
 
 
 def test_each_stage_keeps_the_right_documents(spark, tmp_path):
@@ -46,3 +49,9 @@ def test_each_stage_keeps_the_right_documents(spark, tmp_path):
             kept.write.parquet(path)
             frame = spark.read.parquet(path)
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == left
+
+
+def test_exact_dedup_keeps_the_columns_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "doc_id long, text string").withColumn("_digest", F.lit("own"))
+    kept = exact_dedup.drop_exact_duplicates(docs, exact_dedup.new_index(spark))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [(1, "a", "own"), (2, "b", "own")]
