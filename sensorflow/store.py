@@ -311,7 +311,9 @@ class ReadingsTable:
         """The latest row per key, with its order columns, without withdrawn keys."""
         rows, newer = self._rows(self.version.base), self._newer()
         if newer is not None:
-            rows = self._converted(overlay(rows, newer, (*WRITE_ORDER, "value")))
+            order = (*WRITE_ORDER, "value")
+            filled = any(not n.startswith(("_", ".")) for n in fsutil.child_names(self.spark, self.version.base))
+            rows = self._converted(overlay(rows, newer, order) if filled else latest_rows(newer, order))
         return without_keys(rows, self._set_aside()) if self.version.withdrawn else rows
 
     # -- writes --------------------------------------------------------------
