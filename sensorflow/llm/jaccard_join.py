@@ -4,10 +4,13 @@ Two documents are linked when their shingle sets are at a distance of at most 1
 component is what links reach.  The distance is a metric, so a pivot narrows the search: two documents
 within 0.2 of each other differ by at most 0.2 in their distance to any pivot.
 
-1. Documents with equal sets are one node, represented by one text.
+1. Documents with equal sets are one node, represented by one text.  A set can only be linked if four
+   fifths of its shingles are in other sets as well; all other nodes are left out from here on.
 2. Unrelated documents are all at distance 1, where no pivot can tell them apart.  So the first regions
    are opened around single shingles: taken from the rarest up, linked sets share a shingle among their
-   first fifth, and differ in size by a fifth at most.
+   first fifth, and differ in size by a fifth at most.  Regions are opened in turns, first around the
+   rarest shared shingle of each node, which links most near copies.  Of the later ones, only those that
+   still hold several components are searched.
 3. Regions of up to ``REGION_NODES`` nodes are searched as they are.  Larger ones are cut: their most
    central node is the pivot, whose distance to the others is computed exactly, which links the near ones,
    and cuts the region into rings as wide as the threshold.  A node is put into its own ring and the next
@@ -22,14 +25,14 @@ within 0.2 of each other differ by at most 0.2 in their distance to any pivot.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.bitmaps import marked, repeated_hashes
+from sensorflow.llm.bitmaps import dealt_hashes, marked, repeated_dealt
 from sensorflow.llm.components import merge_components
 from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored
 from sensorflow.llm.words import Words, mix, text_blocks
@@ -46,6 +49,9 @@ PAIRS_AT_ONCE = 200
 # Candidates tried of each node in the first search of a region; every later search tries four times as many.
 FIRST_CANDIDATES = 4
 SEARCH_BYTES = 8 << 20
+# Shared shingles of each node around which regions are opened, turn by turn; at last around all.
+TURNS = (1, 6, None)
+HASHES_AT_ONCE = 4 << 20
 
 
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +68,11 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray]:
             grams, first = words.grams(n)
             hashes = np.concatenate([hashes, grams[np.searchsorted(first, words.bounds[short])]])
             text = np.concatenate([text, short])
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
+            order = np.argsort(text, kind="stable")
+            hashes, text = hashes[order], text[order]
+    bounds = np.searchsorted(text, np.arange(words.n_texts + 1)).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        hashes[start:end].sort()
     new = np.ones(len(text), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     return text[new], hashes[new]
@@ -94,19 +103,58 @@ def _with_digest(docs: DataFrame) -> DataFrame:
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, node, n_shingles, sketch`` per row; equal sets are one node, empty sets have none."""
+    """``doc_id, digest, node, n_shingles`` per row; equal sets are one node, empty sets have none."""
     def summarise(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(2), lower=True):
             text, hashes = shingles(words)
             sizes, nodes = _nodes(text, hashes, words.n_texts)
             part = batch.slice(words.first, words.n_texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(nodes, mask=sizes == 0), pa.array(sizes),
-                 pa.array(_sketches(text, hashes, sizes), pa.binary())],
-                names=["doc_id", "digest", "node", "n_shingles", "sketch"])
+                [part.column(0), part.column(1), pa.array(nodes, mask=sizes == 0), pa.array(sizes)],
+                names=["doc_id", "digest", "node", "n_shingles"])
 
-    return map_batches(_with_digest(docs), summarise,
-                       "doc_id long, digest long, node long, n_shingles long, sketch binary")
+    return map_batches(_with_digest(docs), summarise, "doc_id long, digest long, node long, n_shingles long")
+
+
+def repeated_shingles(texts: DataFrame, n_shingles: int) -> np.ndarray:
+    """The bitmap of the shingles that several of ``texts`` have; there are about ``n_shingles`` in all."""
+    ship_package(texts.sparkSession)
+    slice_bits = min(20, max(6, (n_shingles // HASHES_AT_ONCE).bit_length()))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            for words in text_blocks(batch.column(0), lower=True):
+                held.append(shingles(words)[1])
+                n += len(held[-1])
+                if n >= HASHES_AT_ONCE:
+                    yield dealt_hashes(np.concatenate(held), slice_bits)
+                    held, n = [], 0
+        if n:
+            yield dealt_hashes(np.concatenate(held), slice_bits)
+
+    return repeated_dealt(texts.select("text").mapInArrow(deal, "slice int, hashes binary"), slice_bits)
+
+
+def linkable_texts(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
+    """``node, n, sketch, text`` of the texts of whose shingles enough are in the bitmap for a link."""
+    held = texts.sparkSession.sparkContext.broadcast(repeated)
+
+    def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for words in text_blocks(batch.column(0), lower=True):
+            text, hashes = shingles(words)
+            sizes, nodes = _nodes(text, hashes, words.n_texts)
+            shared = np.bincount(text[marked(held.value, hashes)], minlength=words.n_texts)
+            near = (sizes > 0) & (100 * shared >= PERCENT * sizes)
+            at = np.flatnonzero(near)
+            if len(at):
+                of_near = near[text]
+                sketches = _sketches((np.cumsum(near) - 1)[text[of_near]], hashes[of_near], sizes[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes[at]), pa.array(sizes[at].astype(np.int32)), pa.array(sketches, pa.binary()),
+                     batch.column(0).take(pa.array(at + words.first))], names=["node", "n", "sketch", "text"])
+
+    return map_batches(texts.select("text"), pick, "node long, n int, sketch binary, text string")
 
 
 def shingle_levels(texts: DataFrame) -> np.ndarray:
@@ -129,11 +177,9 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
     return np.clip(4 * np.log2(np.maximum(out, 1) / usual), 0, 127).astype(np.int8)
 
 
-def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
-    """For each text, the rarest shingles of which linked sets share one: ``hash, node, place, n``.
-
-    With a bitmap of repeated hashes, only those are returned.
-    """
+def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray) -> DataFrame:
+    """For each text, those of its rarest shingles of which linked sets share one, without the ones that no
+    other text has: ``hash, node, place, n``.  ``place`` counts the shingles of a text from the rarest up."""
     held = texts.sparkSession.sparkContext.broadcast((levels, repeated))
 
     def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -141,14 +187,14 @@ def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray | N
         for words in text_blocks(batch.column(0), lower=True):
             text, hashes = shingles(words)
             sizes, nodes = _nodes(text, hashes, words.n_texts)
-            order = np.lexsort((hashes, levels[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], text))
+            shared = marked(repeated, hashes)
+            level = np.where(shared, levels[(hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], -1)
+            order = np.lexsort((hashes, level, text))
+            alone = np.bincount(text[~shared], minlength=words.n_texts)
             first = np.cumsum(sizes) - sizes
             place = np.arange(len(text)) - first[text]
-            taken = place < (sizes - (PERCENT * sizes + 99) // 100 + 1)[text]
-            hashes, text, place = hashes[order][taken], text[taken], place[taken]
-            if repeated is not None:
-                shared = marked(repeated, hashes)
-                hashes, text, place = hashes[shared], text[shared], place[shared]
+            taken = (place >= alone[text]) & (place < (sizes - (PERCENT * sizes + 99) // 100 + 1)[text])
+            hashes, text, place = hashes[order][taken], text[taken], (place - alone[text])[taken]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(nodes[text]), pa.array(place.astype(np.int32)),
                  pa.array(sizes[text].astype(np.int32))], names=["hash", "node", "place", "n"])
@@ -156,17 +202,6 @@ def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray | N
     return map_batches(texts.select("text"), pick, "hash long, node long, place int, n int")
 
 
-def node_texts(texts: DataFrame) -> DataFrame:
-    """``node, text`` of each text."""
-    def identify(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in text_blocks(batch.column(0), lower=True):
-            nodes = _nodes(*shingles(words), words.n_texts)[1]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), batch.column(0).slice(words.first, words.n_texts)],
-                                             names=["node", "text"])
-
-    return map_batches(texts.select("text"), identify, "node long, text string")
-
-
 def _compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Distances of the pairs of texts in the last two columns, a few pairs at a time."""
     for start in range(0, batch.num_rows, PAIRS_AT_ONCE):
@@ -218,7 +253,7 @@ def _unsolved(placed: DataFrame) -> DataFrame:
     return stored(placed.join(sized(stored(open_, "open-regions")), "region"), "regions")
 
 
-def _cut_regions(regions: DataFrame, labels: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _cut_regions(regions: DataFrame, labels: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Regions (``region, node, n``) of about ``REGION_NODES`` nodes at most in which all linked nodes of
     different components meet, and the components after the links found on the way."""
     few = F.col("size") <= REGION_NODES
@@ -226,7 +261,6 @@ def _cut_regions(regions: DataFrame, labels: DataFrame, texts_of: Callable[[Data
     if many.isEmpty():
         return done, labels
     ring = (100 - PERCENT) / 100
-    texts = texts_of(many.select("node"))
     for _ in range(PIVOT_ROUNDS):
         pivots = many.groupBy("region").agg(F.min(F.struct("place", "node", "n")).alias("_first")).select(
             "region", F.col("_first.node").alias("pivot"), F.col("_first.n").alias("pivot_n"))
@@ -325,24 +359,21 @@ def candidates(regions: DataFrame, tried: int) -> DataFrame:
             .mapInArrow(search, "region long, a long, b long, apart long"))
 
 
-def join_regions(regions: DataFrame, sketches: DataFrame, texts_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components (``node, component``) of all nodes of ``regions``, as ``_unsolved`` returns them.
-
-    ``sketches`` has the ``sketch`` of each node, and ``texts_of`` gets the texts of a column of nodes.
-    """
-    labels = stored(regions.select("node", F.col("node").alias("component")).distinct(), "components")
-    regions, labels = _cut_regions(regions, labels, texts_of)
-    regions = stored(regions.join(sketches, "node"), "sketched-regions")
+def join_regions(regions: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Components (``node, component``) after linking all near nodes within ``regions``, as ``_unsolved``
+    returns them.  ``nodes`` has the ``sketch`` and ``text`` of each node."""
+    if regions.isEmpty():
+        return labels
+    texts = nodes.select("node", "text")
+    regions, labels = _cut_regions(regions, labels, texts)
+    regions = stored(regions.join(nodes.select("node", "sketch"), "node"), "sketched-regions")
     searched = regions.withColumns({"after": F.lit(-1).cast("long"), "after_node": F.lit(0).cast("long")})
-    texts = known = None
+    known = None
     tried = FIRST_CANDIDATES
     while True:
         found = stored(candidates(searched.join(labels, "node"), tried), "candidates")
         if found.isEmpty():
             return labels
-        if texts is None:
-            # Later searches only find nodes that had a candidate in the first.
-            texts = texts_of(found.select(F.explode(F.array("a", "b")).alias("node")))
         pairs = found.select(*_pairs(F.col("a"), F.col("b"))).distinct()
         new = _distances(pairs if known is None else pairs.join(known, ["a", "b"], "left_anti"), texts)
         known = new if known is None else stored(known.unionByName(new), "distances")
@@ -352,11 +383,32 @@ def join_regions(regions: DataFrame, sketches: DataFrame, texts_of: Callable[[Da
                       .agg(F.count(F.lit(1)).alias("_found"), F.max(F.struct("apart", "b")).alias("_last"))
                       .filter(F.col("_found") == tried)
                       .select("region", "node", F.col("_last.apart").alias("after"), F.col("_last.b").alias("after_node")), "unfinished")
-        searched = (regions.join(more.select("region").distinct(), "region", "left_semi")
+        if more.isEmpty():
+            return labels
+        # Regions whose nodes have all come into one component are done.
+        open_ = stored(regions.join(more.select("region").distinct(), "region", "left_semi").join(labels, "node")
+                       .groupBy("region").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+                       .filter("_low <> _high").select("region"), "open-regions")
+        searched = (regions.join(sized(open_), "region", "left_semi")
                     .join(more, ["region", "node"], "left"))
         tried *= 4
 
 
+def _components(texts: DataFrame, n_shingles: int) -> DataFrame:
+    """Components (``node, component``) of those of ``texts``, one per node, that may be linked."""
+    nodes = stored(linkable_texts(texts, repeated_shingles(texts, n_shingles)), "linkable-texts")
+    # Counted anew among the nodes left, fewer shingles are shared.
+    picked = rare_shingles(nodes, shingle_levels(nodes), repeated_shingles(nodes, n_shingles))
+    band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
+    placed = stored(picked.withColumn("_band", F.explode(F.array(band, band + 1)))
+                    .select(F.xxhash64("hash", "_band").alias("region"), "node", "place", "n"), "shared-shingles")
+    labels = stored(nodes.select("node", F.col("node").alias("component")), "components")
+    for turn in TURNS:
+        opened = placed if turn is None else placed.filter(F.col("place") < turn)
+        labels = join_regions(_unsolved(opened.join(labels, "node")), labels, nodes)
+    return labels
+
+
 def similarity_components(docs: DataFrame) -> DataFrame:
     """Link near copies among ``docs`` (``doc_id``, ``text``).
 
@@ -379,20 +431,10 @@ def similarity_components(docs: DataFrame) -> DataFrame:
         once = stored(filter_by_keys(texts, repeated, key, keep=True).dropDuplicates(["doc_id", "digest"]), "single-texts")
         texts = filter_by_keys(texts, repeated, key, keep=False).unionByName(once)
 
-    levels = shingle_levels(texts)
-    picked = rare_shingles(texts, levels, repeated_hashes(rare_shingles(texts, levels).select("hash")))
-    band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    regions = _unsolved(stored(picked.withColumn("_band", F.explode(F.array(band, band + 1))).select(
-        F.xxhash64("hash", "_band").alias("region"), "node", "place", "n", F.col("node").alias("component")), "shared-shingles"))
-
-    def texts_of(nodes: DataFrame) -> DataFrame:
-        near = stored(rows.join(nodes.distinct(), "node").select("doc_id", "digest").distinct(), "near-texts")
-        return stored(node_texts(filter_by_keys(texts, near, key, keep=True)), "near-node-texts")
-
-    sketches = rows.join(regions.select("node").distinct(), "node").groupBy("node").agg(F.first("sketch").alias("sketch"))
-    labels = join_regions(regions, sketches, texts_of)
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    labels = _components(texts, total)
 
-    grouped = stored(rows.drop("sketch").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
+    grouped = stored(rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
     heads = grouped.filter("node IS NOT NULL").groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "digest")).alias("_head"))
     is_head = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "digest") == F.col("_head")
