@@ -8,8 +8,8 @@ within 0.2 of each other differ by at most 0.2 in their distance to any pivot.
    fifths of its shingles are in other sets as well; all other nodes are left out from here on.
 2. Unrelated documents are all at distance 1, where no pivot can tell them apart.  So the first regions
    are opened around single shingles: taken from the rarest up, linked sets share a shingle among their
-   first fifth, and differ in size by a fifth at most.  Regions are opened in turns, first around the
-   rarest shared shingle of each node, which links most near copies.  Of the later ones, only those that
+   first fifth, and differ in size by a fifth at most.  They are opened in two turns: first around the
+   rarest shared shingle of each node only, which links most near copies.  Of the others, only those that
    still hold several components are searched.
 3. Regions of up to ``REGION_NODES`` nodes are searched as they are.  Larger ones are cut: their most
    central node is the pivot, whose distance to the others is computed exactly, which links the near ones,
@@ -43,14 +43,14 @@ SHINGLE_WORDS = 5
 # Links need 100 * shared >= PERCENT * union.
 PERCENT = 80
 SKETCH_BITS = 18
-REGION_NODES = 512
+REGION_NODES = 4096
 PIVOT_ROUNDS = 6
 PAIRS_AT_ONCE = 200
-# Candidates tried of each node in the first search of a region; every later search tries four times as many.
+# Candidates tried of each node in the first search of a region; every later search tries eight times as many.
 FIRST_CANDIDATES = 4
 SEARCH_BYTES = 8 << 20
 # Shared shingles of each node around which regions are opened, turn by turn; at last around all.
-TURNS = (1, 6, None)
+TURNS = (1, None)
 HASHES_AT_ONCE = 4 << 20
 
 
@@ -224,13 +224,11 @@ def _compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` of distinct pairs of nodes, from their whole texts.
+    """``a, b, distance, linked`` of distinct pairs of nodes (a stored table), from their whole texts.
 
     Texts are shuffled rather than shingles: they take less than half the bytes.
     """
-    pairs = stored(pairs, "pairs")
-    ends = stored(pairs.select(F.col("b").alias("node")).distinct(), "pair-ends")
-    right = filter_by_keys(texts, ends, {"node": F.col("node")}, keep=True)
+    right = texts.join(sized(pairs.select(F.col("b").alias("node"))), "node", "left_semi")
     joined = (texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(sized(pairs), "a")
               .join(right.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
               .select("a", "b", "text_a", "text_b"))
@@ -268,7 +266,8 @@ def _cut_regions(regions: DataFrame, labels: DataFrame, texts: DataFrame) -> tup
         # Sets that differ more in size than linked ones can are not compared: their distance is only
         # known to be at least what the sizes say, so they are put into all rings from there on.
         sizes = F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        measured = _distances(others.filter(sizes >= PERCENT / 100 - 1e-9).select(*_pairs(F.col("node"), F.col("pivot"))).distinct(), texts)
+        near = others.filter(sizes >= PERCENT / 100 - 1e-9).select(*_pairs(F.col("node"), F.col("pivot"))).distinct()
+        measured = _distances(stored(near, "pairs"), texts)
         labels = merge_components(labels, measured.filter("linked"))
         inner = F.floor(F.col("distance") / ring + 1e-9)
         rings = (others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(measured, ["a", "b"], "left")
@@ -359,39 +358,39 @@ def candidates(regions: DataFrame, tried: int) -> DataFrame:
             .mapInArrow(search, "region long, a long, b long, apart long"))
 
 
-def join_regions(regions: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+def join_regions(regions: DataFrame, labels: DataFrame, nodes: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Components (``node, component``) after linking all near nodes within ``regions``, as ``_unsolved``
-    returns them.  ``nodes`` has the ``sketch`` and ``text`` of each node."""
+    returns them, and all pairs (``a, b``) compared so far, ``known`` ones included.
+
+    ``nodes`` has the ``sketch`` and ``text`` of each node.
+    """
     if regions.isEmpty():
-        return labels
+        return labels, known
     texts = nodes.select("node", "text")
     regions, labels = _cut_regions(regions, labels, texts)
     regions = stored(regions.join(nodes.select("node", "sketch"), "node"), "sketched-regions")
     searched = regions.withColumns({"after": F.lit(-1).cast("long"), "after_node": F.lit(0).cast("long")})
-    known = None
     tried = FIRST_CANDIDATES
     while True:
         found = stored(candidates(searched.join(labels, "node"), tried), "candidates")
-        if found.isEmpty():
-            return labels
-        pairs = found.select(*_pairs(F.col("a"), F.col("b"))).distinct()
-        new = _distances(pairs if known is None else pairs.join(known, ["a", "b"], "left_anti"), texts)
-        known = new if known is None else stored(known.unionByName(new), "distances")
-        labels = merge_components(labels, new.filter("linked"))
+        pairs = stored(found.select(*_pairs(F.col("a"), F.col("b"))).distinct().join(known, ["a", "b"], "left_anti"), "pairs")
+        if not pairs.isEmpty():
+            known = known.unionByName(pairs)
+            labels = merge_components(labels, _distances(pairs, texts).filter("linked"))
         # A node with fewer candidates than were asked for has no others.
         more = stored(found.groupBy("region", F.col("a").alias("node"))
                       .agg(F.count(F.lit(1)).alias("_found"), F.max(F.struct("apart", "b")).alias("_last"))
                       .filter(F.col("_found") == tried)
                       .select("region", "node", F.col("_last.apart").alias("after"), F.col("_last.b").alias("after_node")), "unfinished")
         if more.isEmpty():
-            return labels
+            return labels, known
         # Regions whose nodes have all come into one component are done.
         open_ = stored(regions.join(more.select("region").distinct(), "region", "left_semi").join(labels, "node")
                        .groupBy("region").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
                        .filter("_low <> _high").select("region"), "open-regions")
         searched = (regions.join(sized(open_), "region", "left_semi")
                     .join(more, ["region", "node"], "left"))
-        tried *= 4
+        tried *= 8
 
 
 def _components(texts: DataFrame, n_shingles: int) -> DataFrame:
@@ -403,9 +402,10 @@ def _components(texts: DataFrame, n_shingles: int) -> DataFrame:
     placed = stored(picked.withColumn("_band", F.explode(F.array(band, band + 1)))
                     .select(F.xxhash64("hash", "_band").alias("region"), "node", "place", "n"), "shared-shingles")
     labels = stored(nodes.select("node", F.col("node").alias("component")), "components")
+    known = stored(labels.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), "pairs")
     for turn in TURNS:
         opened = placed if turn is None else placed.filter(F.col("place") < turn)
-        labels = join_regions(_unsolved(opened.join(labels, "node")), labels, nodes)
+        labels, known = join_regions(_unsolved(opened.join(labels, "node")), labels, nodes, known)
     return labels
 
 
