@@ -53,9 +53,22 @@ def build_session(app_name: str = "sensorflow", master: str | None = None,
     return spark
 
 
+# Settings that a session built elsewhere gets as well, unless it has its own.
+STATE_STORE_SETTINGS = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+)
+
+
 def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set the runtime SQL settings jobs rely on: the UTC session time zone."""
+    """Set what jobs rely on in any session: UTC times, and the RocksDB state store where none is chosen.
+
+    A stream that goes on from a checkpoint keeps the state store it was started with.
+    """
     spark.conf.set("spark.sql.session.timeZone", SESSION_DEFAULTS["spark.sql.session.timeZone"])
+    if spark.conf.get(STATE_STORE_SETTINGS[0], None) is None:
+        for key in STATE_STORE_SETTINGS:
+            spark.conf.set(key, SESSION_DEFAULTS[key])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -1,10 +1,10 @@
-"""Partition sizing from input bytes and the partitions of ingest batches."""
+"""Session settings, partition sizing from input bytes and the partitions of ingest batches."""
 
 from __future__ import annotations
 
 import os
 
-from sensorflow.session import partitions_for
+from sensorflow.session import SESSION_DEFAULTS, STATE_STORE_SETTINGS, apply_runtime_defaults, partitions_for
 from sensorflow.streaming import ingest
 
 
@@ -40,3 +40,19 @@ def test_spread_follows_the_rows_of_a_batch(spark, monkeypatch):
     large = spark.range(0, 10_000, numPartitions=slots * 2)
     assert ingest.spread(large) is large
     assert sorted(r.id for r in ingest.spread(spark.range(0, 1000, numPartitions=1)).collect()) == list(range(1000))
+
+
+def test_sessions_built_elsewhere_get_the_state_store(spark):
+    other = spark.newSession()
+    for key in STATE_STORE_SETTINGS:
+        other.conf.unset(key)
+    apply_runtime_defaults(other)
+    assert all(other.conf.get(key) == SESSION_DEFAULTS[key] for key in STATE_STORE_SETTINGS)
+
+
+def test_a_chosen_state_store_stays(spark):
+    other = spark.newSession()
+    own = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    other.conf.set(STATE_STORE_SETTINGS[0], own)
+    apply_runtime_defaults(other)
+    assert other.conf.get(STATE_STORE_SETTINGS[0]) == own
