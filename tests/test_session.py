@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from sensorflow.session import SESSION_DEFAULTS, STATE_STORE_SETTINGS, apply_runtime_defaults, partitions_for
+from sensorflow.session import (
+    SESSION_DEFAULTS, STATE_STORE_SETTINGS, UNSORTED_WRITE, apply_runtime_defaults, partitions_for, settings,
+)
 from sensorflow.streaming import ingest
 
 
@@ -56,3 +58,12 @@ def test_a_chosen_state_store_stays(spark):
     other.conf.set(STATE_STORE_SETTINGS[0], own)
     apply_runtime_defaults(other)
     assert other.conf.get(STATE_STORE_SETTINGS[0]) == own
+
+
+def test_a_task_need_not_sort_its_rows_by_folder(spark, tmp_path):
+    spark.sql(f"CREATE TABLE unsorted_write (id LONG, kind STRING) USING parquet PARTITIONED BY (kind) LOCATION '{tmp_path}/t'")
+    before = {key: spark.conf.get(key, None) for key in UNSORTED_WRITE}
+    with settings(spark, UNSORTED_WRITE):
+        plan = spark.sql("EXPLAIN INSERT OVERWRITE unsorted_write SELECT id, string(id % 2) FROM range(10)").first()[0]
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert {key: spark.conf.get(key, None) for key in UNSORTED_WRITE} == before
