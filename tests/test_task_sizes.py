@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from sensorflow.operators import keyed
 from sensorflow.operators.keyed import latest_rows
+from sensorflow.streaming import ingest
 
 
 def _plan(df) -> str:
@@ -22,3 +26,22 @@ def test_latest_rows_are_dealt_out_before_they_are_sorted(spark):
     assert plan.rindex("Exchange") > plan.rindex("Sort")
     found = {r.name: r.seq for r in latest.collect()}
     assert len(found) == 11 and found["busy"] == max(i * 7 % 5000 for i in range(4990))
+
+
+def test_more_tasks_compare_the_rows_of_a_larger_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows")
+    spark.range(0, 20_000).select((F.col("id") % 5000).cast("string").alias("name"), F.lit(0).alias("time"),
+                                  F.col("id").alias("seq")).write.parquet(path)
+    monkeypatch.setattr(keyed, "COMPARED_BYTES", 1000)
+    latest = latest_rows(spark.read.parquet(path), ["seq"])
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", _plan(latest))]
+    assert len(tasks) == 2 and min(tasks) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert latest.count() == 5000 and latest.agg(F.min("seq")).first()[0] == 15_000
+
+
+def test_a_large_batch_is_dealt_to_more_tasks_without_a_sort(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 100)
+    lines = spark.range(0, 60_000, numPartitions=1).select(F.col("id").cast("string").alias("line"), F.col("id").alias("seq"))
+    dealt = ingest.spread(lines)
+    assert dealt.rdd.getNumPartitions() == 600 and "RoundRobin" not in _plan(dealt)
+    assert dealt.distinct().count() == 60_000
