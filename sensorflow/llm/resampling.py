@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored
+from sensorflow.llm.tables import filter_by_keys, map_batches, map_partitions, sized, stored
 from sensorflow.llm.words import Words, text_blocks
 from sensorflow.operators.scans import global_positions
 from sensorflow.session import checkpoint_root
@@ -31,6 +31,9 @@ NGRAMS = (1, 2)
 SHARE = 0.8
 # Weights are added up as whole multiples of 1 / UNIT, so their sum does not depend on the order.
 UNIT = 1 << 30
+BATCH_ROWS = 1 << 20
+# Text to a task that counts n-grams, where there is more than the tasks that can run at a time take.
+COUNTED_BYTES = 1 << 30
 
 
 def bucket_count(texts: DataFrame) -> int:
@@ -46,13 +49,24 @@ def _buckets(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ngram_counts(texts: DataFrame, buckets: int) -> DataFrame:
-    """``bucket, n``: how often the n-grams of each bucket occur in all of ``text``."""
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for words in text_blocks(batch.column(0), punctuation=True):
-            found, n = np.unique(_buckets(words, buckets)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["bucket", "n"])
+    """``bucket, n``: how often the n-grams of each bucket occur in all of ``text``.
 
-    return map_batches(texts.select("text"), count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    A task passes on each bucket once, and there are few tasks, each of many file splits: with a task per split,
+    both the tasks and the buckets of each would grow with the text.  A task holds 8 bytes a bucket.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for words in text_blocks(batch.column(0), punctuation=True):
+                np.add.at(total, _buckets(words, buckets)[0], 1)
+        found = np.flatnonzero(total)
+        for at in range(0, len(found), BATCH_ROWS):
+            part = found[at:at + BATCH_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(total[part])], names=["bucket", "n"])
+
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, buckets * BUCKET_BYTES // COUNTED_BYTES)
+    return (map_partitions(texts.select("text").coalesce(tasks), count, "bucket long, n long")
+            .groupBy("bucket").agg(F.sum("n").alias("n")))
 
 
 def text_ngrams(docs: DataFrame, buckets: int) -> DataFrame:

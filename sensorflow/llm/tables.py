@@ -54,13 +54,21 @@ def filter_by_keys(df: DataFrame, keys: DataFrame, on: dict[str, Column], keep:
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
                 schema: str | T.StructType) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; it yields batches of ``schema``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from function(batch)
+
+    return map_partitions(df, run, schema)
+
+
+def map_partitions(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                   schema: str | T.StructType) -> DataFrame:
+    """Apply ``function`` to the Arrow batches of each partition of ``df``; it yields batches of ``schema``."""
     ship_package(df.sparkSession)
     # A batch of very long texts must not outgrow a task's memory.
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from function(batch)
+        yield from function(batch for batch in batches if batch.num_rows)
 
     return df.mapInArrow(run, schema)
