@@ -13,7 +13,8 @@ from sensorflow.session import ship_package, work_dir
 
 # A side of a join is broadcast only when its counted rows fit in this; beyond it, the join shuffles.
 BROADCAST_BYTES = 32 << 20
-BATCH_BYTES = 32 << 20
+# Bytes of one Arrow batch.  A task holds several copies of it, in the JVM and in its Python worker.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
