@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.values import epoch_ms
+from sensorflow.session import partitions_for
 
 
 def collect_series(readings: DataFrame, period: Column, period_name: str,
@@ -21,10 +22,12 @@ def collect_series(readings: DataFrame, period: Column, period_name: str,
     """One row per sensor and period with its values (and times) in ascending ``order``.
 
     The period bounds each array: a sensor's arrays never span more than one
-    period, however long its history.
+    period, however long its history.  A larger table is dealt to more tasks, so that the arrays
+    one task builds do not grow with it.
     """
     item = F.struct(*[F.col(c) for c in order], F.col("value"))
     grouped = (readings.withColumn(period_name, period)
+               .repartition(partitions_for(readings), "name", period_name)
                .groupBy("name", period_name)
                .agg(F.sort_array(F.collect_list(item)).alias("_s")))
     cols = ["name", period_name]

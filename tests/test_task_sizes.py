@@ -6,8 +6,10 @@ import re
 
 from pyspark.sql import functions as F
 
+from sensorflow import session
 from sensorflow.operators import keyed
 from sensorflow.operators.keyed import latest_rows
+from sensorflow.operators.series import collect_series
 from sensorflow.streaming import ingest
 
 
@@ -45,3 +47,18 @@ def test_a_large_batch_is_dealt_to_more_tasks_without_a_sort(spark, monkeypatch)
     dealt = ingest.spread(lines)
     assert dealt.rdd.getNumPartitions() == 600 and "RoundRobin" not in _plan(dealt)
     assert dealt.distinct().count() == 60_000
+
+
+def test_more_tasks_build_the_series_of_a_larger_table(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "rows")
+    spark.range(0, 20_000).select((F.col("id") % 500).cast("string").alias("name"), F.timestamp_seconds("id").alias("time"),
+                                  F.col("id").cast("double").alias("value")).write.parquet(path)
+    monkeypatch.setattr(session, "TARGET_PARTITION_BYTES", 1000)
+    series = collect_series(spark.read.parquet(path), F.date_trunc("hour", "time"), "hour")
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", _plan(series))]
+    assert len(tasks) == 1 and tasks[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert series.agg(F.sum(F.size("values"))).first()[0] == 20_000
+
+
+def test_a_task_that_clusters_rows_sorts_no_more_than_one_that_compares_them():
+    assert session.TARGET_PARTITION_BYTES <= keyed.COMPARED_BYTES
