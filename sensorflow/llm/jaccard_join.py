@@ -29,12 +29,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.llm.bitmaps import dealt_hashes, marked, repeated_dealt
+from sensorflow.llm.bitmaps import BITS, dealt_hashes, marked, repeated_dealt
 from sensorflow.llm.components import merge_components
-from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored
+from sensorflow.llm.tables import filter_by_keys, map_batches, sized, stored, stored_with
 from sensorflow.llm.words import Words, mix, text_blocks
 from sensorflow.session import ship_package
 from sensorflow.sources.tables import read_table
@@ -120,6 +121,7 @@ def repeated_shingles(texts: DataFrame, n_shingles: int) -> np.ndarray:
     """The bitmap of the shingles that several of ``texts`` have; there are about ``n_shingles`` in all."""
     ship_package(texts.sparkSession)
     slice_bits = min(20, max(6, (n_shingles // HASHES_AT_ONCE).bit_length()))
+    bits = min(BITS, max(20, (8 * n_shingles).bit_length()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -128,18 +130,16 @@ def repeated_shingles(texts: DataFrame, n_shingles: int) -> np.ndarray:
                 held.append(shingles(words)[1])
                 n += len(held[-1])
                 if n >= HASHES_AT_ONCE:
-                    yield dealt_hashes(np.concatenate(held), slice_bits)
+                    yield dealt_hashes(np.concatenate(held), slice_bits, bits)
                     held, n = [], 0
         if n:
-            yield dealt_hashes(np.concatenate(held), slice_bits)
+            yield dealt_hashes(np.concatenate(held), slice_bits, bits)
 
-    return repeated_dealt(texts.select("text").mapInArrow(deal, "slice int, hashes binary"), slice_bits)
+    return repeated_dealt(texts.select("text").mapInArrow(deal, "slice int, hashes binary"), slice_bits, bits)
 
 
-def linkable_texts(texts: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """``node, n, sketch, text`` of the texts of whose shingles enough are in the bitmap for a link."""
-    held = texts.sparkSession.sparkContext.broadcast(repeated)
-
+def linkable_texts(texts: DataFrame, held: Broadcast) -> DataFrame:
+    """``node, n, sketch, text`` of the texts of whose shingles enough are in the bitmap ``held`` for a link."""
     def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for words in text_blocks(batch.column(0), lower=True):
             text, hashes = shingles(words)
@@ -177,11 +177,10 @@ def shingle_levels(texts: DataFrame) -> np.ndarray:
     return np.clip(4 * np.log2(np.maximum(out, 1) / usual), 0, 127).astype(np.int8)
 
 
-def rare_shingles(texts: DataFrame, levels: np.ndarray, repeated: np.ndarray) -> DataFrame:
+def rare_shingles(texts: DataFrame, held: Broadcast) -> DataFrame:
     """For each text, those of its rarest shingles of which linked sets share one, without the ones that no
-    other text has: ``hash, node, place, n``.  ``place`` counts the shingles of a text from the rarest up."""
-    held = texts.sparkSession.sparkContext.broadcast((levels, repeated))
-
+    other text has: ``hash, node, place, n``.  ``place`` counts the shingles of a text from the rarest up.
+    ``held`` has the levels of shingles and the bitmap of the shared ones."""
     def pick(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         levels, repeated = held.value
         for words in text_blocks(batch.column(0), lower=True):
@@ -223,41 +222,46 @@ def _compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
              pa.array(100 * shared >= PERCENT * union)], names=["a", "b", "distance", "linked"])
 
 
-def _distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a, b, distance, linked`` of distinct pairs of nodes (a stored table), from their whole texts.
+def _distances(pairs: DataFrame, rows: int, texts: DataFrame) -> tuple[DataFrame, int]:
+    """``a, b, distance, linked`` of distinct pairs of nodes (a stored table of ``rows``), from their whole
+    texts, and how many are linked.
 
     Texts are shuffled rather than shingles: they take less than half the bytes.
     """
-    right = texts.join(sized(pairs.select(F.col("b").alias("node"))), "node", "left_semi")
-    joined = (texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(sized(pairs), "a")
+    right = texts.join(sized(pairs.select(F.col("b").alias("node")), rows=rows), "node", "left_semi")
+    joined = (texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")).join(sized(pairs, rows=rows), "a")
               .join(right.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
               .select("a", "b", "text_a", "text_b"))
-    return stored(map_batches(joined, _compare, "a long, b long, distance double, linked boolean")
-                  .dropDuplicates(["a", "b"]), "distances")
+    return stored_with(map_batches(joined, _compare, "a long, b long, distance double, linked boolean")
+                       .dropDuplicates(["a", "b"]), "distances", F.count_if("linked"))
 
 
 def _pairs(left: F.Column, right: F.Column) -> list[F.Column]:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _unsolved(placed: DataFrame) -> DataFrame:
-    """The rows of the regions that hold more than one ``component``, with the region's ``size``.
+def _unsolved(placed: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of the regions that hold more than one ``component``, with the region's ``size``, and the
+    largest size (0 without any).
 
     Near copies share many shingles, which open regions of the same nodes; one of them is enough.
     """
-    open_ = (placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("_nodes"),
-                                          F.min("component").alias("_low"), F.max("component").alias("_high"))
-             .filter("_low <> _high").groupBy("_nodes", "size").agg(F.min("region").alias("region")).select("region", "size"))
-    return stored(placed.join(sized(stored(open_, "open-regions")), "region"), "regions")
+    open_, n_open = stored_with(
+        placed.groupBy("region").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node")).alias("_nodes"),
+                                     F.min("component").alias("_low"), F.max("component").alias("_high"))
+        .filter("_low <> _high").groupBy("_nodes", "size").agg(F.min("region").alias("region")).select("region", "size"),
+        "open-regions")
+    regions, largest = stored_with(placed.join(sized(open_, rows=n_open), "region"), "regions", F.max("size"))
+    return regions, largest or 0
 
 
-def _cut_regions(regions: DataFrame, labels: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cut_regions(regions: DataFrame, largest: int, labels: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Regions (``region, node, n``) of about ``REGION_NODES`` nodes at most in which all linked nodes of
     different components meet, and the components after the links found on the way."""
+    if largest <= REGION_NODES:
+        return regions.select("region", "node", "n"), labels
     few = F.col("size") <= REGION_NODES
     done, many = regions.filter(few).select("region", "node", "n"), regions.filter(~few)
-    if many.isEmpty():
-        return done, labels
     ring = (100 - PERCENT) / 100
     for _ in range(PIVOT_ROUNDS):
         pivots = many.groupBy("region").agg(F.min(F.struct("place", "node", "n")).alias("_first")).select(
@@ -267,16 +271,17 @@ def _cut_regions(regions: DataFrame, labels: DataFrame, texts: DataFrame) -> tup
         # known to be at least what the sizes say, so they are put into all rings from there on.
         sizes = F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
         near = others.filter(sizes >= PERCENT / 100 - 1e-9).select(*_pairs(F.col("node"), F.col("pivot"))).distinct()
-        measured = _distances(stored(near, "pairs"), texts)
-        labels = merge_components(labels, measured.filter("linked"))
+        measured, linked = _distances(*stored_with(near, "pairs"), texts)
+        if linked:
+            labels = merge_components(labels, measured.filter("linked"))
         inner = F.floor(F.col("distance") / ring + 1e-9)
         rings = (others.withColumns({"a": F.least("node", "pivot"), "b": F.greatest("node", "pivot")}).join(measured, ["a", "b"], "left")
                  .withColumn("_ring", F.explode(F.when(F.col("distance").isNotNull(), F.array(inner, inner + 1)).otherwise(
                      F.sequence(F.floor((1 - sizes) / ring), F.lit(int(1 / ring + 1e-9) + 1).cast("long")))))
                  .select(F.xxhash64("region", "pivot", "_ring").alias("region"), "node", "place", "n"))
-        regions = _unsolved(rings.join(labels, "node"))
+        regions, largest = _unsolved(rings.join(labels, "node"))
         done, many = done.unionByName(regions.filter(few).select("region", "node", "n")), regions.filter(~few)
-        if many.isEmpty():
+        if largest <= REGION_NODES:
             return done, labels
     # What pivots can't cut is dealt into blocks, and each two blocks are a region.
     blocks = F.ceil(F.col("size") * 2 / REGION_NODES)
@@ -358,54 +363,69 @@ def candidates(regions: DataFrame, tried: int) -> DataFrame:
             .mapInArrow(search, "region long, a long, b long, apart long"))
 
 
-def join_regions(regions: DataFrame, labels: DataFrame, nodes: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+def join_regions(regions: DataFrame, largest: int, labels: DataFrame, nodes: DataFrame,
+                 known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Components (``node, component``) after linking all near nodes within ``regions``, as ``_unsolved``
-    returns them, and all pairs (``a, b``) compared so far, ``known`` ones included.
+    returns them with the ``largest`` size, and all pairs (``a, b``) compared so far, ``known`` ones included.
 
     ``nodes`` has the ``sketch`` and ``text`` of each node.
     """
-    if regions.isEmpty():
+    if not largest:
         return labels, known
     texts = nodes.select("node", "text")
-    regions, labels = _cut_regions(regions, labels, texts)
+    regions, labels = _cut_regions(regions, largest, labels, texts)
     regions = stored(regions.join(nodes.select("node", "sketch"), "node"), "sketched-regions")
     searched = regions.withColumns({"after": F.lit(-1).cast("long"), "after_node": F.lit(0).cast("long")})
     tried = FIRST_CANDIDATES
     while True:
-        found = stored(candidates(searched.join(labels, "node"), tried), "candidates")
-        pairs = stored(found.select(*_pairs(F.col("a"), F.col("b"))).distinct().join(known, ["a", "b"], "left_anti"), "pairs")
-        if not pairs.isEmpty():
+        found, n_found = stored_with(candidates(searched.join(labels, "node"), tried), "candidates")
+        if not n_found:
+            return labels, known
+        pairs, n_pairs = stored_with(
+            found.select(*_pairs(F.col("a"), F.col("b"))).distinct().join(known, ["a", "b"], "left_anti"), "pairs")
+        if n_pairs:
             known = known.unionByName(pairs)
-            labels = merge_components(labels, _distances(pairs, texts).filter("linked"))
+            measured, linked = _distances(pairs, n_pairs, texts)
+            if linked:
+                labels = merge_components(labels, measured.filter("linked"))
         # A node with fewer candidates than were asked for has no others.
-        more = stored(found.groupBy("region", F.col("a").alias("node"))
-                      .agg(F.count(F.lit(1)).alias("_found"), F.max(F.struct("apart", "b")).alias("_last"))
-                      .filter(F.col("_found") == tried)
-                      .select("region", "node", F.col("_last.apart").alias("after"), F.col("_last.b").alias("after_node")), "unfinished")
-        if more.isEmpty():
+        more, n_more = stored_with(
+            found.groupBy("region", F.col("a").alias("node"))
+            .agg(F.count(F.lit(1)).alias("_found"), F.max(F.struct("apart", "b")).alias("_last"))
+            .filter(F.col("_found") == tried)
+            .select("region", "node", F.col("_last.apart").alias("after"), F.col("_last.b").alias("after_node")), "unfinished")
+        if not n_more:
             return labels, known
         # Regions whose nodes have all come into one component are done.
-        open_ = stored(regions.join(more.select("region").distinct(), "region", "left_semi").join(labels, "node")
-                       .groupBy("region").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
-                       .filter("_low <> _high").select("region"), "open-regions")
-        searched = (regions.join(sized(open_), "region", "left_semi")
+        open_, n_open = stored_with(
+            regions.join(more.select("region").distinct(), "region", "left_semi").join(labels, "node")
+            .groupBy("region").agg(F.min("component").alias("_low"), F.max("component").alias("_high"))
+            .filter("_low <> _high").select("region"), "open-regions")
+        if not n_open:
+            return labels, known
+        searched = (regions.join(sized(open_, rows=n_open), "region", "left_semi")
                     .join(more, ["region", "node"], "left"))
         tried *= 8
 
 
 def _components(texts: DataFrame, n_shingles: int) -> DataFrame:
     """Components (``node, component``) of those of ``texts``, one per node, that may be linked."""
-    nodes = stored(linkable_texts(texts, repeated_shingles(texts, n_shingles)), "linkable-texts")
+    context = texts.sparkSession.sparkContext
+    held = context.broadcast(repeated_shingles(texts, n_shingles))
+    nodes = stored(linkable_texts(texts, held), "linkable-texts")
+    held.destroy()
     # Counted anew among the nodes left, fewer shingles are shared.
-    picked = rare_shingles(nodes, shingle_levels(nodes), repeated_shingles(nodes, n_shingles))
+    held = context.broadcast((shingle_levels(nodes), repeated_shingles(nodes, n_shingles)))
+    picked = rare_shingles(nodes, held)
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9)
     placed = stored(picked.withColumn("_band", F.explode(F.array(band, band + 1)))
                     .select(F.xxhash64("hash", "_band").alias("region"), "node", "place", "n"), "shared-shingles")
+    held.destroy()
     labels = stored(nodes.select("node", F.col("node").alias("component")), "components")
-    known = stored(labels.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0), "pairs")
+    known = labels.select(F.col("node").alias("a"), F.col("node").alias("b")).filter(F.lit(False))
     for turn in TURNS:
         opened = placed if turn is None else placed.filter(F.col("place") < turn)
-        labels, known = join_regions(_unsolved(opened.join(labels, "node")), labels, nodes, known)
+        labels, known = join_regions(*_unsolved(opened.join(labels, "node")), labels, nodes, known)
     return labels
 
 
@@ -417,22 +437,21 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     empty and blank texts have no shingles and are linked with nothing, not even each other.  Repeated rows
     are in one component.  Other columns are ignored; no rows give no rows.
     """
-    rows = stored(set_sizes(docs), "shingle-sets")
+    rows, total = stored_with(set_sizes(docs), "shingle-sets", F.sum("n_shingles"))
     first = rows.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc_id", "digest")).alias("_first"))
     # Texts whose set another text represents already are left out from here on.
-    copies = stored(rows.join(first, "node").filter(~F.struct("doc_id", "digest").eqNullSafe(F.col("_first")))
-                    .select("doc_id", "digest").distinct(), "set-copies")
+    copies, n_copies = stored_with(rows.join(first, "node").filter(~F.struct("doc_id", "digest").eqNullSafe(F.col("_first")))
+                                   .select("doc_id", "digest").distinct(), "set-copies")
     key = {"doc_id": F.col("doc_id"), "digest": F.col("digest")}
-    texts = filter_by_keys(_with_digest(docs), copies, key, keep=False)
+    texts = filter_by_keys(_with_digest(docs), copies, key, keep=False, rows=n_copies)
     # A row that comes several times would be as many members of each of its regions, so it is kept once.
-    repeated = stored(rows.filter("node IS NOT NULL").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
-                      .filter("n > 1").select("doc_id", "digest"), "repeated-rows")
-    if not repeated.isEmpty():
-        once = stored(filter_by_keys(texts, repeated, key, keep=True).dropDuplicates(["doc_id", "digest"]), "single-texts")
-        texts = filter_by_keys(texts, repeated, key, keep=False).unionByName(once)
+    repeated, n_repeated = stored_with(rows.filter("node IS NOT NULL").groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("n"))
+                                       .filter("n > 1").select("doc_id", "digest"), "repeated-rows")
+    if n_repeated:
+        once = stored(filter_by_keys(texts, repeated, key, keep=True, rows=n_repeated).dropDuplicates(["doc_id", "digest"]), "single-texts")
+        texts = filter_by_keys(texts, repeated, key, keep=False, rows=n_repeated).unionByName(once)
 
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    labels = _components(texts, total)
+    labels = _components(texts, total or 0)
 
     grouped = stored(rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
     heads = grouped.filter("node IS NOT NULL").groupBy("component").agg(
@@ -446,8 +465,9 @@ def similarity_components(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text stays for its component, with their own columns."""
-    gone = stored(similarity_components(docs).filter("NOT stays").select("doc_id", "digest").distinct(), "near-duplicates")
-    return filter_by_keys(docs, gone, {"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64("text")}, keep=False)
+    gone, n_gone = stored_with(similarity_components(docs).filter("NOT stays").select("doc_id", "digest").distinct(),
+                               "near-duplicates")
+    return filter_by_keys(docs, gone, {"doc_id": F.col("doc_id").cast("long"), "digest": F.xxhash64("text")}, keep=False, rows=n_gone)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

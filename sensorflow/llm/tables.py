@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +26,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(df: DataFrame, row_bytes: int = 64) -> DataFrame:
-    """``df``, a stored table, with a broadcast hint if its rows are proven to fit in ``BROADCAST_BYTES``."""
-    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+def stored_with(df: DataFrame, purpose: str, total: Column | None = None) -> tuple[DataFrame, Any]:
+    """``stored``, and the aggregate ``total`` of its rows (by default their number), taken while they are written.
+
+    Every job costs the driver memory for its plan, threads and broadcasts, however few rows it reads.
+    """
+    seen = Observation()
+    table = stored(df.observe(seen, (F.count(F.lit(1)) if total is None else total).alias("total")), purpose)
+    return table, seen.get["total"]
+
+
+def sized(df: DataFrame, row_bytes: int = 64, rows: int | None = None) -> DataFrame:
+    """``df``, a stored table, with a broadcast hint if its rows are proven to fit in ``BROADCAST_BYTES``.
+
+    They are counted unless their number is given as ``rows``."""
+    return F.broadcast(df) if (df.count() if rows is None else rows) * row_bytes <= BROADCAST_BYTES else df
 
 
 def fresh_name(df: DataFrame, wanted: str) -> str:
@@ -38,14 +51,17 @@ def fresh_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def filter_by_keys(df: DataFrame, keys: DataFrame, on: dict[str, Column], keep: bool) -> DataFrame:
+def filter_by_keys(df: DataFrame, keys: DataFrame, on: dict[str, Column], keep: bool, rows: int | None = None) -> DataFrame:
     """The rows of ``df`` whose key is (``keep``) or isn't in ``keys``, a stored table.
 
     ``on`` gives, for each column of ``keys``, the expression over ``df`` it must equal; nulls are equal.
+    ``rows`` is the number of ``keys``, if known.
     """
+    if rows == 0 and not keep:
+        return df
     names = {c: fresh_name(df, f"_key_{c}") for c in on}
     left = df.withColumns({names[c]: e for c, e in on.items()})
-    right = sized(keys.select(*[F.col(c).alias(f"{n}_") for c, n in names.items()]))
+    right = sized(keys.select(*[F.col(c).alias(f"{n}_") for c, n in names.items()]), rows=rows)
     same = F.lit(True)
     for n in names.values():
         same = same & left[n].eqNullSafe(right[f"{n}_"])
