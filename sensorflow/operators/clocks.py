repair_clock_jumps: read the wire lines once and set-back lines apart

Symptom: The repair read the 4.5 million wire lines eight times over, counting the stored lines it had judged.
Evidence: Two passes differed by a null filter and so could not share their shuffle; the judged lines were read five times, mostly for a few set-back ones.
Fix: All passes share one scan and shuffle, set-back lines are stored in a folder of their own, and their neighbours are found in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1382 s, shuffle 9.13 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.01 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 405 -> 471 MB; at 6 GB of input CPU 6536 -> 5920 s, shuffle 56.15 -> 41.23 GB, spill 0.77 -> 1.02 GB, read 29.69 -> 18.36 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1178 -> 1046 s, shuffle 8.19 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.69 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 405 -> 438 MB.

@@ -22,7 +22,10 @@ def kept_and_set_back(lines: DataFrame) -> DataFrame:
     after a kept line have its block.
     """
     first = F.min(F.struct("arrived", "line")).alias("_d")
-    rows = (lines.select("line", "arrived", "src", "seq").withColumn(CHUNK, seq_chunk("seq")).repartition("src", CHUNK)
+    # Lines without a position come before all others and are left out at the end.  With a chunk for them too,
+    # the joins need no filter on it, and all passes over the rows read the same shuffle.
+    chunk = F.coalesce(seq_chunk("seq"), F.lit(-1 << 63))
+    rows = (lines.select("line", "arrived", "src", "seq").withColumn(CHUNK, chunk).repartition("src", CHUNK)
             .groupBy("src", CHUNK, "seq").agg(first)
             .select("src", CHUNK, "seq", F.col("_d.line").alias("line"), F.unix_micros("_d.arrived").alias("us")))
     earlier = Window.partitionBy("src").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
@@ -32,7 +35,7 @@ def kept_and_set_back(lines: DataFrame) -> DataFrame:
     latest = F.greatest("_carried", F.max("us").over(before))
     flagged = rows.join(carried, ["src", CHUNK]).withColumn("kept", F.coalesce(F.col("us") >= latest, F.lit(True)))
     return (running_sums(flagged, ["src"], ["seq"], CHUNK, {"i": F.lit(1), "block": F.col("kept").cast("int")})
-            .select("line", "src", "seq", "us", "kept", "i", "block"))
+            .filter("seq IS NOT NULL").select("line", "src", "seq", "us", "kept", "i", "block"))
 
 
 def repaired_arrivals(flagged: DataFrame) -> DataFrame:
@@ -42,11 +45,14 @@ def repaired_arrivals(flagged: DataFrame) -> DataFrame:
     :func:`kept_and_set_back`; only set-back lines and their neighbours are joined.
     """
     kept, back = flagged.filter("kept"), flagged.filter("not kept")
-    blocks = if_few(back.select("src", "block").distinct().checkpoint())
-    start = kept.join(blocks, ["src", "block"]).select("src", "block", F.col("us").alias("_a"), F.col("i").alias("_ia"))
-    end = (kept.withColumn("block", F.col("block") - 1).join(blocks, ["src", "block"])
-           .select("src", "block", F.col("us").alias("_b"), F.col("i").alias("_ib")))
-    around = if_few(start.join(end, ["src", "block"], "left").checkpoint())
+    # The kept lines around the set-back ones of a block are its own and that of the next block.
+    ends = (if_few(back.select("src", F.col("block").alias("_of")).distinct().checkpoint())
+            .withColumn("block", F.explode(F.array("_of", F.col("_of") + 1))))
+    before = F.col("block") == F.col("_of")
+    around = (kept.join(ends, ["src", "block"]).groupBy("src", F.col("_of").alias("block"))
+              .agg(F.max(F.when(before, F.col("us"))).alias("_a"), F.max(F.when(before, F.col("i"))).alias("_ia"),
+                   F.max(F.when(~before, F.col("us"))).alias("_b"), F.max(F.when(~before, F.col("i"))).alias("_ib")))
+    around = if_few(around.filter("_ia IS NOT NULL").checkpoint())
     moved = F.coalesce(F.expr("_a + (_b - _a) * (i - _ia) div (_ib - _ia)"), F.expr("_a + (i - _ia) * 1000"))
     spread = back.join(around, ["src", "block"]).withColumn("us", moved)
     columns = ["line", F.timestamp_micros("us").alias("arrived"), "src", "seq"]

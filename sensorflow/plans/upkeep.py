@@ -19,7 +19,7 @@ from sensorflow.plans.ingest import new_table
 from sensorflow.plans.lines import WHITE_SPACE_SQL, wire_lines
 from sensorflow.plans.log import LOG_ORDER, reading_log
 from sensorflow.plans.oracle import good_lines_cte
-from sensorflow.session import partitions_for, work_dir
+from sensorflow.session import UNSORTED_WRITE, partitions_for, settings, work_dir
 from sensorflow.sources.files import stamp_lines
 from sensorflow.sources.tables import read_table, table_path
 from sensorflow.store import EPOCH, ReadingsTable
@@ -151,8 +151,11 @@ def readings_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def repair_clock_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Build the readings table from the wire lines with the stamps of set-back gateway clocks corrected."""
     table, path = new_table(spark, "repaired").ensure(), work_dir(spark, "judged-stamps")
-    kept_and_set_back(wire_lines(spark, folder)).write.parquet(path)
-    ingest_batch(repaired_arrivals(spark.read.parquet(path)), table)
+    flagged = kept_and_set_back(wire_lines(spark, folder))
+    # Set-back lines lie in a folder of their own, so that neither they nor the kept ones are read for the others.
+    with settings(spark, UNSORTED_WRITE):
+        flagged.write.partitionBy("kept").parquet(path)
+    ingest_batch(repaired_arrivals(spark.read.schema(flagged.schema).parquet(path)), table)
     return table.readings()
 
 

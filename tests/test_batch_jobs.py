@@ -15,6 +15,7 @@ from sensorflow.operators.outages import in_outage
 from sensorflow.plans.ingest import new_table
 from sensorflow.plans.upkeep import backfill, read_change_feed, write_change_feed
 from sensorflow.schemas import READING, WIRE_LINE
+from sensorflow.session import settings
 
 T0 = dt.datetime(2026, 3, 2, 22, 0)
 LOG = "name string, time timestamp, value double, src string, seq long, batch_id long"
@@ -132,6 +133,25 @@ def test_repaired_clocks_equal_a_plain_loop(spark, tmp_path, monkeypatch, few):
     assert sorted((r.src, r.seq, r.line, r.arrived) for r in found.collect()) == plain_repair(rows)
 
 
+def test_lines_are_read_once_to_find_set_back_clocks(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([("s,1", at(0), "g", 0)], WIRE_LINE).write.parquet(path)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = clocks.kept_and_set_back(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_clock_repair_of_lines_without_stamp_or_position(spark):
+    rows = [("s,1", at(0), "g", 0), ("s,2", None, "g", 1), ("s,3", at(-5), "g", 2), ("s,4", at(9), "g", 3), ("s,5", at(3), "g", 4),
+            ("s,6", at(1), None, 5), ("s,7", at(1), "g", None), (None, at(10), "g", 6)]
+    found = clocks.repaired_arrivals(clocks.kept_and_set_back(spark.createDataFrame(rows, WIRE_LINE)))
+    # Lines without a position count as earlier ones: the first line is set back and has no kept line before it.
+    # A line without a stamp keeps its place, and set-back ones after it have no stamp to start from.
+    assert sorted((r.seq, r.line, r.arrived) for r in found.collect()) == [
+        (1, "s,2", None), (2, "s,3", None), (3, "s,4", at(9)), (4, "s,5", at(9.5)), (6, None, at(10))]
+    assert clocks.repaired_arrivals(clocks.kept_and_set_back(spark.createDataFrame([], WIRE_LINE))).count() == 0
+
+
 def test_pairs_with_the_latest_reference(spark):
     rng = random.Random(8)
     times = [at(rng.randrange(2000)) for _ in range(400)]
