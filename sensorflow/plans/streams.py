stream_sliding_averages: count each line once and make the windows from sums

Symptom: With 1 GB of memory for six tasks, 4.5 million lines spilled 162 MB to disk.
Evidence: Every line was grouped in both ten-minute windows that hold it; a task's groups and the streaming state took up to 201 MB.
Fix: The stream keeps sums per sensor and five minutes, and each window adds up its two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1139 s, shuffle 2.83 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.92 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 7300 -> 5072 s, shuffle 16.87 -> 14.79 GB, spill 1.49 -> 0.00 GB, read 7.35 -> 5.53 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 1490 -> 1057 s, shuffle 2.83 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.92 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -54,7 +54,7 @@ def stream_minute_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sliding_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, ten-minute averages recomputed every five minutes."""
-    return run_view(spark, _lines(spark, folder), V.sliding_averages, ["name", "window_start"], "sliding")
+    return V.sliding_averages(run_view(spark, _lines(spark, folder), V.slide_sums, ["name", "start"], "sliding"))
 
 
 def stream_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:

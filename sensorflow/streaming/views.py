@@ -17,6 +17,8 @@ from sensorflow.operators import parse as P
 
 SESSION_GAP = "5 minutes"
 SESSION_GAP_US = 5 * 60 * 1_000_000
+# Sliding windows start this far apart and last twice as long.
+SLIDE = "5 minutes"
 
 
 def _finite(col: str = "value"):
@@ -45,13 +47,24 @@ def minute_stats(lines: DataFrame) -> DataFrame:
                     "n", "min_value", "max_value", "avg_value"))
 
 
-def sliding_averages(lines: DataFrame) -> DataFrame:
-    """Per sensor, ten-minute windows starting every five minutes: count and finite mean."""
-    return (P.parse_readings(lines)
-            .groupBy("name", F.window("arrived", "10 minutes", "5 minutes").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(_finite()).alias("avg_value"))
-            .select("name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "n", "avg_value"))
+def slide_sums(lines: DataFrame) -> DataFrame:
+    """Per sensor and five minutes: ``name, start, n, finite, total``, the lines, the finite values and their sum.
+
+    Each line counts once here, not in every sliding window that holds it, so tasks and the streaming state hold
+    half as many groups.  :func:`sliding_averages` makes the windows of them.
+    """
+    return (P.parse_readings(lines).groupBy("name", F.window("arrived", SLIDE).alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count(_finite()).alias("finite"), F.sum(_finite()).alias("total"))
+            .select("name", F.col("w.start").alias("start"), "n", "finite", "total"))
+
+
+def sliding_averages(sums: DataFrame) -> DataFrame:
+    """Per sensor, ten-minute windows starting every five minutes: count and finite mean, from :func:`slide_sums`."""
+    slide = F.expr(f"INTERVAL {SLIDE}")
+    return (sums.withColumn("window_start", F.explode(F.array("start", F.col("start") - slide)))
+            .groupBy("name", "window_start")
+            .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("finite")).alias("avg_value"))
+            .select("name", "window_start", (F.col("window_start") + slide * 2).alias("window_end"), "n", "avg_value"))
 
 
 def quarantine_counts(lines: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@ with the input in one file and cut into several micro-batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from sensorflow.plans import streams
+from sensorflow.schemas import WIRE_LINE
 from sensorflow.streaming import sinks
 from sensorflow.streaming import views as V
 from tests.compare import assert_same, duck
@@ -61,3 +63,28 @@ def test_sessions_are_independent_of_batches(spark, sf001, tmp_path, monkeypatch
     # Five batches: the first four are folded, and a read starts from there.
     assert sorted(os.listdir(tmp_path / "work" / "out-latest")) == ["upto=1", "upto=3"]
     assert_same(V.merge_sessions(slots), duck(sf001), streams.STREAM_SESSIONS_SQL)
+
+
+def test_sliding_averages_are_independent_of_batches(spark, sf001, tmp_path):
+    folder = str(tmp_path / "lines")
+    spark.read.parquet(os.path.join(sf001, "wire_lines.parquet")).repartition(4).write.parquet(folder)
+    source = spark.readStream.schema(WIRE_LINE).option("maxFilesPerTrigger", 1).parquet(folder)
+    sums = streams.run_view(spark, source, V.slide_sums, ["name", "start"], "test", work=str(tmp_path / "work"))
+    assert_same(V.sliding_averages(sums), duck(sf001), streams.STREAM_SLIDING_AVERAGES_SQL)
+
+
+def test_sliding_averages_hold_each_line_once(spark):
+    def at(minute, second=0):
+        return dt.datetime(2026, 3, 2, 12, minute, second)
+
+    # Repeated deliveries count; values that are not finite count but have no mean; lines without a time are left out,
+    # and a line that is null counts for a sensor without a name.
+    rows = [("s,1", at(5), "g", 0), ("s,1", at(5), "g", 0), ("s,4", at(9, 59), "g", 1), ("s,NaN", at(10), "g", 2),
+            ("s,9", None, "g", 3), ("bad", at(5), "g", 4), (None, at(5), "g", 5)]
+    sums = V.slide_sums(spark.createDataFrame(rows, WIRE_LINE))
+    assert "Expand" not in sums._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.start, r.n) for r in sums.collect()) == [(at(5), 1), (at(5), 3), (at(10), 1)]
+    found = sorted((r.name or "", r.window_start, r.window_end, r.n, r.avg_value) for r in V.sliding_averages(sums).collect())
+    assert found == [("", at(0), at(10), 1, None), ("", at(5), at(15), 1, None), ("s", at(0), at(10), 3, 2.0),
+                     ("s", at(5), at(15), 4, 2.0), ("s", at(10), at(20), 1, None)]
+    assert V.sliding_averages(V.slide_sums(spark.createDataFrame([], WIRE_LINE))).count() == 0
