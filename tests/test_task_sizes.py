@@ -49,6 +49,19 @@ def test_a_large_batch_is_dealt_to_more_tasks_without_a_sort(spark, monkeypatch)
     assert dealt.distinct().count() == 60_000
 
 
+def test_a_batch_of_files_is_not_read_to_count_its_lines(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "lines")
+    spark.range(0, 60_000, numPartitions=1).select(F.col("id").cast("string").alias("line"), F.col("id").alias("seq")).write.parquet(path)
+    lines = spark.read.parquet(path)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(lines), "count", None)
+        patch.setattr(ingest, "ROWS_PER_FILE", 1000)
+        dealt = ingest.spread(lines)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and dealt.distinct().count() == 60_000
+    # An input without files has no size.
+    assert ingest.lines_in(spark.sparkContext.parallelize([(1,), (None,), (1,)]).toDF("seq long")) == 3
+
+
 def test_more_tasks_build_the_series_of_a_larger_table(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "rows")
     spark.range(0, 20_000).select((F.col("id") % 500).cast("string").alias("name"), F.timestamp_seconds("id").alias("time"),
